@@ -37,6 +37,7 @@ class CityFlow:
         broadcast_limit_bytes: int = spatial.DEFAULT_BROADCAST_LIMIT_BYTES,
         days=None,
     ):
+        self.days = sorted(set(days)) if days else None
         self.pings = slots.restrict_days(pings, days)
         self.raw_districts = districts
         self.bounds = bounds
