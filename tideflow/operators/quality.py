@@ -108,16 +108,6 @@ def late_ping_report(pings: DataFrame, late_after_seconds: int = LATE_AFTER_SECO
     )
 
 
-def split_late_batch(pings: DataFrame, late_after_seconds: int = LATE_AFTER_SECONDS):
-    """(on-time rows, late rows): late means unreadable device clock or received more
-    than ``late_after_seconds`` after it."""
-    ts = F.col("receive_time")
-    gps = gps_instant()
-    on_time = gps.isNotNull() & (ts <= gps + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(late_after_seconds)))
-    flag = F.coalesce(on_time, F.lit(False))
-    return pings.filter(flag), pings.filter(~flag)
-
-
 def car_daily_activity(pings: DataFrame) -> DataFrame:
     """Per taxi and day: pings, distinct seconds, active half-hours and share of the day's rows.
 
