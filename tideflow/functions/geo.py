@@ -73,6 +73,22 @@ def cell_edges(edges: str, gx: str, gy: str, size: float) -> Column:
     return F.expr(CELL_EDGES_SQL.format(edges=edges, gx=gx, gy=gy, g=f"{size!r}D", eps=f"{eps!r}D"))
 
 
+# True when some edge's bounding box meets cell (gx, gy), widened by eps.  When
+# false, no edge crosses the cell, so every point of it is inside or every one
+# is outside, like the cell's centre.
+CELL_TOUCHED_SQL = """
+exists({edges}, e ->
+  greatest(e.x1, e.x2) >= {gx} * {g} - {eps} AND least(e.x1, e.x2) <= ({gx} + 1) * {g} + {eps}
+  AND greatest(e.y1, e.y2) >= {gy} * {g} - {eps} AND least(e.y1, e.y2) <= ({gy} + 1) * {g} + {eps})
+"""
+
+
+def cell_touched(edges: str, gx: str, gy: str, size: float) -> Column:
+    """True when some polygon edge may pass through cell (gx, gy)."""
+    eps = size * 1e-6
+    return F.expr(CELL_TOUCHED_SQL.format(edges=edges, gx=gx, gy=gy, g=f"{size!r}D", eps=f"{eps!r}D"))
+
+
 def cell_index(coord: Column, size: float) -> Column:
     """Grid index of a coordinate for square cells of ``size`` degrees anchored at 0."""
     return F.floor(coord / F.lit(size))

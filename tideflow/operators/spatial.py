@@ -36,6 +36,7 @@ class DistrictIndex:
     """District polygons cut into grid cells, ready to be joined with points."""
 
     cells: DataFrame
+    attributes: DataFrame
     cell_size: float
     bbox: tuple | None
     cell_rows: int
@@ -68,12 +69,24 @@ def build_index(
         F.array_min(ys).alias("min_y"),
         F.array_max(ys).alias("max_y"),
     )
-    cells = (
+    covered = (
         base.withColumn("gx", F.explode(F.sequence(geo.cell_index(F.col("min_x"), g), geo.cell_index(F.col("max_x"), g))))
         .withColumn("gy", F.explode(F.sequence(geo.cell_index(F.col("min_y"), g), geo.cell_index(F.col("max_y"), g))))
         .withColumn("edges", geo.cell_edges("edges", "gx", "gy", g))
         .filter(F.size("edges") > 0)
-        .select("gx", "gy", *DISTRICT_ATTRIBUTES, "edges")
+        .withColumn("touched", geo.cell_touched("edges", "gx", "gy", g))
+        .withColumn("cx0", (F.col("gx") + 0.5) * F.lit(g))
+        .withColumn("cy0", (F.col("gy") + 0.5) * F.lit(g))
+    )
+    # A cell no edge passes through is wholly inside or wholly outside: keep the
+    # inside ones flagged ``whole`` (their points need no test), drop the others.
+    whole = ~F.col("touched") & geo.contains("edges", "cx0", "cy0")
+    cells = covered.filter(F.col("touched") | whole).select(
+        "gx",
+        "gy",
+        "drow",
+        whole.alias("whole"),
+        F.when(whole, F.array().cast(covered.schema["edges"].dataType)).otherwise(F.col("edges")).alias("edges"),
     )
     stats = cells.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -81,7 +94,7 @@ def build_index(
     ).first()
     box = base.agg(F.min("min_x"), F.min("min_y"), F.max("max_x"), F.max("max_y")).first()
     bbox = None if box[0] is None else (box[0], box[1], box[2], box[3])
-    index = DistrictIndex(cells, g, bbox, int(stats["rows"]), int(stats["edges"]), False)
+    index = DistrictIndex(cells, districts.select(*DISTRICT_ATTRIBUTES), g, bbox, int(stats["rows"]), int(stats["edges"]), False)
     index.broadcast = index.estimated_bytes <= broadcast_limit_bytes
     return index
 
@@ -105,12 +118,15 @@ def tag(points: DataFrame, index: DistrictIndex, x: str = "longitude", y: str =
         geo.cell_index(py, index.cell_size).alias("gy"),
     )
     cells = F.broadcast(index.cells) if index.broadcast else index.cells
-    joined = candidates.join(cells, ["gx", "gy"])
-    return joined.filter(geo.contains("edges", x, y)).drop("gx", "gy", "edges")
+    # The cell table carries only the row id, so rejected candidates copy
+    # nothing else; the district attributes join the survivors by row id.
+    hits = candidates.join(cells, ["gx", "gy"]).filter(F.col("whole") | geo.contains("edges", x, y))
+    hits = hits.drop("gx", "gy", "edges", "whole")
+    return hits.join(F.broadcast(index.attributes), "drow").select(*points.columns, *DISTRICT_ATTRIBUTES)
 
 
 def _empty_tag(points: DataFrame, index: DistrictIndex) -> DataFrame:
     """No polygon at all: no point is contained; keep the output schema."""
-    types = {f.name: f.dataType for f in index.cells.schema.fields}
+    types = {f.name: f.dataType for f in index.attributes.schema.fields}
     nulls = [F.lit(None).cast(types[c]).alias(c) for c in DISTRICT_ATTRIBUTES]
     return points.filter(F.lit(False)).select("*", *nulls)
