@@ -10,14 +10,14 @@ Scale note: the raw tagged pings are first reduced to one row per
 That aggregate combines on the map side, so a runaway device that sends a
 large share of all pings costs a partial-aggregation pass, not one huge task.
 Only the reduced rows (at most one per district a taxi visits in a slot) are
-windowed per taxi.
+gathered per taxi, and origins and destinations come from that one gathered
+row, so the tagged pings are read and aggregated once for both.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tideflow.functions import times
 
@@ -30,48 +30,81 @@ def _tagged_cars(tagged: DataFrame) -> DataFrame:
 
 
 def endpoints(tagged: DataFrame) -> DataFrame:
-    """Per (day, slot, car, district, centre): earliest and latest whole second, and
-    whether that district is among the car's first / last districts of the slot."""
+    """Per (day, slot, car): its first and last second and the districts seen at each.
+
+    Two aggregates: first per (day, slot, car, district, centre) with the
+    earliest and latest second there (map-side combined, so a runaway device
+    costs a partial aggregate), then per (day, slot, car) gathering those few
+    rows (at most one per district of the map) to pick the ones at the car's
+    first and last second.  ``origins`` and ``destinations`` are arrays of
+    (district_id, cx, cy); ties keep every district.
+    """
     per_place = (
         _tagged_cars(tagged)
         .select(*_SLOT, "car_id", *_ENDPOINT, times.epoch_second(F.col("receive_time")).alias("sec"))
         .groupBy(*_SLOT, "car_id", *_ENDPOINT)
         .agg(F.min("sec").alias("first_sec"), F.max("sec").alias("last_sec"))
     )
-    car = Window.partitionBy(*_SLOT, "car_id")
-    return per_place.select(
-        "*",
-        (F.col("first_sec") == F.min("first_sec").over(car)).alias("is_first"),
-        (F.col("last_sec") == F.max("last_sec").over(car)).alias("is_last"),
+    return per_car_endpoints(per_place)
+
+
+def per_car_endpoints(per_place: DataFrame) -> DataFrame:
+    """From (day, slot, car, district, centre, first_sec, last_sec) rows to per-car endpoints."""
+    per_car = per_place.groupBy(*_SLOT, "car_id").agg(
+        F.min("first_sec").alias("first_sec"),
+        F.max("last_sec").alias("last_sec"),
+        F.collect_list(F.struct(*_ENDPOINT, F.col("first_sec").alias("f"), F.col("last_sec").alias("l"))).alias("places"),
+    )
+    return per_car.select(
+        *_SLOT,
+        "car_id",
+        "first_sec",
+        "last_sec",
+        F.transform(F.filter("places", lambda p: p["f"] == F.col("first_sec")), _place).alias("origins"),
+        F.transform(F.filter("places", lambda p: p["l"] == F.col("last_sec")), _place).alias("destinations"),
+    )
+
+
+def _place(p):
+    """(district_id, cx, cy) of a gathered place."""
+    return F.struct(*[p[c].alias(c) for c in _ENDPOINT])
+
+
+def _seen(ep: DataFrame, places: str, sec: str) -> DataFrame:
+    return ep.select(*_SLOT, "car_id", F.explode(places).alias("p"), F.col(sec).alias("sec")).select(
+        *_SLOT, "car_id", *[F.col("p")[c].alias(c) for c in _ENDPOINT], "sec"
     )
 
 
 def first_seen(tagged: DataFrame) -> DataFrame:
     """District(s) where each car was first seen in each slot."""
-    ep = endpoints(tagged)
-    return ep.filter("is_first").select(*_SLOT, "car_id", *_ENDPOINT, F.col("first_sec").alias("sec"))
+    return _seen(endpoints(tagged), "origins", "first_sec")
 
 
 def last_seen(tagged: DataFrame) -> DataFrame:
     """District(s) where each car was last seen in each slot."""
-    ep = endpoints(tagged)
-    return ep.filter("is_last").select(*_SLOT, "car_id", *_ENDPOINT, F.col("last_sec").alias("sec"))
+    return _seen(endpoints(tagged), "destinations", "last_sec")
 
 
 def od_pairs(tagged: DataFrame) -> DataFrame:
-    """Every (first district, last district) pair of every car and slot, with centres.
+    """Every (first district, last district) pair of every car and slot, with centres."""
+    return pairs_from_endpoints(endpoints(tagged))
 
-    Both sides come from the same per-car window output, so the join on
-    (day, slot, car) reuses its partitioning and adds no shuffle.
-    """
-    ep = endpoints(tagged)
-    origin = ep.filter("is_first").select(
-        *_SLOT, "car_id", F.col("district_id").alias("o_id"), F.col("cx").alias("o_cx"), F.col("cy").alias("o_cy")
-    )
-    dest = ep.filter("is_last").select(
-        *_SLOT, "car_id", F.col("district_id").alias("d_id"), F.col("cx").alias("d_cx"), F.col("cy").alias("d_cy")
+
+def pairs_from_endpoints(ep: DataFrame) -> DataFrame:
+    """Explode each car's origins against its destinations (tied districts give several pairs)."""
+    o = ep.select(*_SLOT, "car_id", F.explode("origins").alias("o"), "destinations")
+    d = o.select(*_SLOT, "car_id", "o", F.explode("destinations").alias("d"))
+    return d.select(
+        *_SLOT,
+        "car_id",
+        F.col("o.district_id").alias("o_id"),
+        F.col("o.cx").alias("o_cx"),
+        F.col("o.cy").alias("o_cy"),
+        F.col("d.district_id").alias("d_id"),
+        F.col("d.cx").alias("d_cx"),
+        F.col("d.cy").alias("d_cy"),
     )
-    return origin.join(dest, [*_SLOT, "car_id"])
 
 
 OD_KEYS = ["o_id", "o_cx", "o_cy", "d_id", "d_cx", "d_cy"]

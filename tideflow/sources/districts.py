@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from tideflow.functions import geo
 from tideflow.functions.parsing import int32_id, strip_ws
@@ -97,12 +98,17 @@ def load_districts(districts: DataFrame) -> DataFrame:
 
 
 def with_row_ids(districts: DataFrame) -> DataFrame:
-    """Attach ``drow``, a unique id per district row (rows may repeat ids or polygons).
+    """Attach ``drow``, an id per district row (rows may repeat ids or polygons).
 
-    The district map is a small, fixed-size table, so a per-row id is cheap;
-    it lets products tell apart two features that share an objectid or polygon.
+    The id is a 64-bit hash of the row's content and its position among rows
+    with the same content, so it is deterministic: a plan that uses the
+    district table twice is recognised as the same plan and its exchanges are
+    reused, and a recomputed partition gets the same ids.  Fully identical rows
+    are interchangeable, so numbering them in any order gives the same results.
     """
-    return districts.withColumn("drow", F.monotonically_increasing_id())
+    content = F.xxhash64("objectid", "name", "cx", "cy", "rings")
+    same = Window.partitionBy(content.alias("h")).orderBy(content)
+    return districts.withColumn("drow", F.xxhash64(content, F.row_number().over(same)))
 
 
 def prepared(districts: DataFrame, places: int = ROUND_PLACES) -> DataFrame:

@@ -61,9 +61,8 @@ def _run(query_builder, checkpoint: str, once: bool = True):
 
 
 def _static_districts(districts: DataFrame) -> DataFrame:
-    """Prepared districts, materialised so their row ids are fixed values
-    (streaming plans accept no id generator, even on the static side)."""
-    return district_src.prepared(districts).checkpoint()
+    """Prepared districts, the static side of every stream-static join."""
+    return district_src.prepared(districts)
 
 
 def _tagged_stream(pings: DataFrame, districts: DataFrame) -> DataFrame:
@@ -169,21 +168,7 @@ def od_flow_stream(pings: DataFrame, districts: DataFrame, out: str, checkpoint:
 
 def _pairs_from_extremes(extremes: DataFrame) -> DataFrame:
     """OD pairs from stored (day, slot, car, district, centre, first_sec, last_sec) rows."""
-    from pyspark.sql.window import Window
-
-    car = Window.partitionBy(*_SLOT, "car_id")
-    ep = extremes.select(
-        "*",
-        (F.col("first_sec") == F.min("first_sec").over(car)).alias("is_first"),
-        (F.col("last_sec") == F.max("last_sec").over(car)).alias("is_last"),
-    )
-    origin = ep.filter("is_first").select(
-        *_SLOT, "car_id", F.col("district_id").alias("o_id"), F.col("cx").alias("o_cx"), F.col("cy").alias("o_cy")
-    )
-    dest = ep.filter("is_last").select(
-        *_SLOT, "car_id", F.col("district_id").alias("d_id"), F.col("cx").alias("d_cx"), F.col("cy").alias("d_cy")
-    )
-    return origin.join(dest, [*_SLOT, "car_id"])
+    return flows.pairs_from_endpoints(flows.per_car_endpoints(extremes))
 
 
 def read_flow_table(spark: SparkSession, path: str) -> DataFrame:
