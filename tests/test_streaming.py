@@ -32,6 +32,7 @@ def _stage(spark, src_parts, dest, upto):
 
 
 def _same(a, b):
+    assert a.schema.simpleString() == b.schema.simpleString(), (a.schema.simpleString(), b.schema.simpleString())
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
@@ -62,15 +63,17 @@ def test_streams_with_restart_equal_batch(spark, data_dir, tmp_out):
     run_all()  # nothing new: a no-op
 
     city = CityFlow(pings, districts)
-    assert _same(spark.read.parquet(out["slots"]).select("day", "slot", "c"), city.slot_tagged_counts.filter("c > 0"))
-    assert _same(spark.read.parquet(out["ids"]).select("day", "slot", "i", "c"), city.district_ping_count_by_id)
-    assert _same(
-        spark.read.parquet(out["grid"]).select("day", "slot", "xmin", "ymin", "xmax", "ymax", "c"), city.grid_count(0.01)
-    )
+    slots_cols = ["day", "slot", "c"]
+    assert _same(jobs.read_result(spark, out["slots"], jobs.SLOT_COUNTS_SCHEMA, slots_cols), city.slot_tagged_counts.filter("c > 0"))
+    ids_cols = ["day", "slot", "i", "c"]
+    assert _same(jobs.read_result(spark, out["ids"], jobs.DISTRICT_COUNTS_SCHEMA, ids_cols), city.district_ping_count_by_id)
+    grid_cols = ["day", "slot", "xmin", "ymin", "xmax", "ymax", "c"]
+    assert _same(jobs.read_result(spark, out["grid"], jobs.GRID_COUNTS_SCHEMA, grid_cols), city.grid_count(0.01))
     assert _same(jobs.read_flow_table(spark, out["flow"]), city.od_flow)
     quarantined = queries.quarantine_bad_pings(spark, folder)
     assert _same(spark.read.parquet(out["quar"]).drop("batch_id"), quarantined)
     clean = spark.read.parquet(out["clean"]).drop("batch_id")
+    assert clean.schema.simpleString() == pings.schema.simpleString()
     assert clean.count() + quarantined.count() == pings.count()
 
 

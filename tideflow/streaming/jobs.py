@@ -31,6 +31,13 @@ from tideflow.streaming import sinks
 
 _SLOT = ["day", "slot"]
 
+# Result tables are partitioned by (day, slot); they are always read with their
+# declared schema, since partition discovery would read slot '005' as the number 5.
+SLOT_COUNTS_SCHEMA = "c double, day date, slot string"
+DISTRICT_COUNTS_SCHEMA = "i string, c double, day date, slot string"
+GRID_COUNTS_SCHEMA = "xmin double, ymin double, xmax double, ymax double, c double, day date, slot string"
+FLOW_SCHEMA = "x double, y double, i double, j double, c double, _marker boolean, day date, slot string"
+
 
 def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet file stream over a folder, or over a single file."""
@@ -172,7 +179,12 @@ def _pairs_from_extremes(extremes: DataFrame) -> DataFrame:
 
 
 def read_flow_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).filter(~F.col("_marker")).select(*_SLOT, "x", "y", "i", "j", "c")
+    return spark.read.schema(FLOW_SCHEMA).parquet(path).filter(~F.col("_marker")).select(*_SLOT, "x", "y", "i", "j", "c")
+
+
+def read_result(spark: SparkSession, path: str, schema: str, columns: list[str]) -> DataFrame:
+    """A (day, slot)-partitioned result table with its declared schema."""
+    return spark.read.schema(schema).parquet(path).select(*columns)
 
 
 # -- row routing -------------------------------------------------------------------------
@@ -214,19 +226,19 @@ def _ping_source(spark: SparkSession, folder: str) -> DataFrame:
 def stream_slot_tagged_counts(spark: SparkSession, folder: str) -> DataFrame:
     out, ck = _work(spark, "stream_slot_tagged_counts")
     slot_counts_stream(_ping_source(spark, folder), read_districts(spark, folder), out, ck)
-    return spark.read.parquet(out).select(*_SLOT, "c")
+    return read_result(spark, out, SLOT_COUNTS_SCHEMA, [*_SLOT, "c"])
 
 
 def stream_district_ping_count_by_id(spark: SparkSession, folder: str) -> DataFrame:
     out, ck = _work(spark, "stream_district_ping_count_by_id")
     district_counts_stream(_ping_source(spark, folder), read_districts(spark, folder), out, ck)
-    return spark.read.parquet(out).select(*_SLOT, "i", "c")
+    return read_result(spark, out, DISTRICT_COUNTS_SCHEMA, [*_SLOT, "i", "c"])
 
 
 def stream_grid_count_001(spark: SparkSession, folder: str) -> DataFrame:
     out, ck = _work(spark, "stream_grid_count_001")
     grid_counts_stream(_ping_source(spark, folder), read_districts(spark, folder), out, ck, 0.01)
-    return spark.read.parquet(out).select(*_SLOT, "xmin", "ymin", "xmax", "ymax", "c")
+    return read_result(spark, out, GRID_COUNTS_SCHEMA, [*_SLOT, "xmin", "ymin", "xmax", "ymax", "c"])
 
 
 def stream_od_flow(spark: SparkSession, folder: str) -> DataFrame:
