@@ -127,14 +127,15 @@ def car_daily_activity(pings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("distinct_seconds"),
         F.countDistinct("half").cast("int").alias("active_slots"),
     )
-    day_total = Window.partitionBy("day")
-    return per_car.select(
+    # One row per day: tiny, so it is broadcast back instead of windowing a whole day in one task.
+    day_total = per_car.groupBy("day").agg(F.sum("pings").alias("day_pings"))
+    return per_car.join(F.broadcast(day_total), "day").select(
         "day",
         "car_id",
         F.col("pings").cast("long").alias("pings"),
         F.col("distinct_seconds").cast("long").alias("distinct_seconds"),
         "active_slots",
-        (F.col("pings") / F.sum("pings").over(day_total)).alias("share_of_day"),
+        (F.col("pings") / F.col("day_pings")).alias("share_of_day"),
     )
 
 

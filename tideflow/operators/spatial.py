@@ -81,19 +81,25 @@ def build_index(
     # A cell no edge passes through is wholly inside or wholly outside: keep the
     # inside ones flagged ``whole`` (their points need no test), drop the others.
     whole = ~F.col("touched") & geo.contains("edges", "cx0", "cy0")
-    cells = covered.filter(F.col("touched") | whole).select(
+    kept = covered.filter(F.col("touched") | whole)
+    cells = kept.select(
         "gx",
         "gy",
         "drow",
         whole.alias("whole"),
         F.when(whole, F.array().cast(covered.schema["edges"].dataType)).otherwise(F.col("edges")).alias("edges"),
     )
-    stats = cells.agg(
+    # One small job measures the table and the area it covers (a district with
+    # no kept cell contains no point, so the box of the kept ones suffices).
+    stats = kept.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum(F.size("edges")), F.lit(0)).alias("edges"),
+        F.coalesce(F.sum(F.when(whole, 0).otherwise(F.size("edges"))), F.lit(0)).alias("edges"),
+        F.min("min_x"),
+        F.min("min_y"),
+        F.max("max_x"),
+        F.max("max_y"),
     ).first()
-    box = base.agg(F.min("min_x"), F.min("min_y"), F.max("max_x"), F.max("max_y")).first()
-    bbox = None if box[0] is None else (box[0], box[1], box[2], box[3])
+    bbox = None if stats[2] is None else (stats[2], stats[3], stats[4], stats[5])
     index = DistrictIndex(cells, districts.select(*DISTRICT_ATTRIBUTES), g, bbox, int(stats["rows"]), int(stats["edges"]), False)
     index.broadcast = index.estimated_bytes <= broadcast_limit_bytes
     return index
