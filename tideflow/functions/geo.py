@@ -40,6 +40,13 @@ aggregate({edges}, 0, (acc, e) ->
   END)
 """
 
+# Edges whose latitude range meets the band of grid row gy (widened by eps).
+BAND_EDGES_SQL = """
+filter({edges}, e ->
+  greatest(e.y1, e.y2) >= {gy} * {g} - {eps}
+  AND least(e.y1, e.y2) <= ({gy} + 1) * {g} + {eps})
+"""
+
 # Keep the edges that can matter for a point of grid cell (gx, gy): those whose
 # latitude range meets the cell's band and that reach the cell's left side.
 CELL_EDGES_SQL = """
@@ -67,6 +74,12 @@ def contains(edges: str, x: str, y: str) -> Column:
     return parity % 2 == 1
 
 
+def band_edges(edges: str, gy: str, size: float) -> Column:
+    """Edges of a polygon that meet the latitude band of grid row gy."""
+    eps = size * 1e-6
+    return F.expr(BAND_EDGES_SQL.format(edges=edges, gy=gy, g=f"{size!r}D", eps=f"{eps!r}D"))
+
+
 def cell_edges(edges: str, gx: str, gy: str, size: float) -> Column:
     """Edges of a polygon that can decide containment of points in cell (gx, gy)."""
     eps = size * 1e-6
