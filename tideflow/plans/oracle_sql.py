@@ -469,3 +469,60 @@ SELECT cal.day, cal.slot,
        CASE WHEN d.body IS NULL THEN '[' || chr(10) || ']' ELSE '[' || chr(10) || d.body || ']' END AS document
 FROM cal LEFT JOIN docs d ON d.day = cal.day AND d.slot = cal.slot
 """
+
+
+# -- trips --------------------------------------------------------------------------------
+
+# The same flows over the pings sent with a passenger aboard (is_empty exactly 0).
+_OCCUPIED_FLOWS = _FLOWS.replace(
+    "FROM gps_pings\n  WHERE receive_time IS NOT NULL AND",
+    "FROM gps_pings\n  WHERE is_empty = 0 AND receive_time IS NOT NULL AND",
+    1,
+)
+
+OCCUPIED_OD_COUNTS_SQL = _with(_OCCUPIED_FLOWS, "SELECT * FROM od_id")
+
+# Dwell by a join to each located second's successor (no window).
+DISTRICT_DWELL_MINUTES_SQL = "WITH " + _TAGGED.strip() + """,
+located AS (
+  SELECT DISTINCT day, slot, car_id, epoch_us(receive_time) // 1000000 AS sec
+  FROM slot_pings WHERE car_id IS NOT NULL AND longitude IS NOT NULL AND latitude IS NOT NULL),
+nxt AS (
+  SELECT a.day, a.slot, a.car_id, a.sec, min(b.sec) AS next_sec
+  FROM located a JOIN located b ON a.day = b.day AND a.slot = b.slot AND a.car_id = b.car_id AND b.sec > a.sec
+  GROUP BY a.day, a.slot, a.car_id, a.sec),
+in_d AS (
+  SELECT DISTINCT day, slot, car_id, epoch_us(receive_time) // 1000000 AS sec, district_id
+  FROM tagged WHERE car_id IS NOT NULL AND district_id IS NOT NULL),
+stay AS (
+  SELECT n.day, n.slot, n.car_id, x.district_id, n.next_sec - n.sec AS gap
+  FROM nxt n
+  JOIN in_d x ON x.day = n.day AND x.slot = n.slot AND x.car_id = n.car_id AND x.sec = n.sec
+  JOIN in_d y ON y.day = n.day AND y.slot = n.slot AND y.car_id = n.car_id AND y.sec = n.next_sec
+             AND y.district_id = x.district_id)
+SELECT day, slot, district_id, count(DISTINCT car_id) AS cars, CAST(sum(gap) AS DOUBLE) / 6e1 AS dwell_minutes
+FROM stay GROUP BY day, slot, district_id
+"""
+
+HUB_SHARE_BY_SLOT_SQL = "WITH " + _FLOWS.strip() + """,
+ends AS (
+  SELECT day, o_id AS id, count FROM od_id WHERE o_id IS NOT NULL
+  UNION ALL
+  SELECT day, d_id, count FROM od_id WHERE d_id IS NOT NULL AND (o_id IS NULL OR o_id <> d_id)),
+score AS (SELECT day, id, sum(count) AS trips FROM ends GROUP BY day, id),
+hubs AS (
+  SELECT day, id FROM (
+    SELECT day, id, row_number() OVER (PARTITION BY day ORDER BY trips DESC, id) AS r FROM score)
+  WHERE r <= 5),
+flagged AS (
+  SELECT o.day, o.slot, o.count,
+         EXISTS (SELECT 1 FROM hubs h WHERE h.day = o.day AND (h.id = o.o_id OR h.id = o.d_id)) AS hub
+  FROM od_id o),
+per AS (
+  SELECT day, slot, sum(count) AS trips, sum(CASE WHEN hub THEN count ELSE 0 END) AS hub_trips
+  FROM flagged GROUP BY day, slot)
+SELECT cal.day, cal.slot, CAST(coalesce(per.trips, 0) AS DOUBLE) AS trips,
+       CAST(coalesce(per.hub_trips, 0) AS DOUBLE) AS hub_trips,
+       CASE WHEN coalesce(per.trips, 0) > 0 THEN CAST(per.hub_trips AS DOUBLE) / per.trips END AS share
+FROM cal LEFT JOIN per ON per.day = cal.day AND per.slot = cal.slot
+"""

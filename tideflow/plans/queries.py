@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tideflow.operators import graph, quality, rollups, slots
+from tideflow.operators import graph, quality, rollups, slots, trips
 from tideflow.plans.cityflow import CityFlow
 from tideflow.sinks import writers
 from tideflow.sources import districts as district_src
@@ -254,3 +254,22 @@ def district_flow_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def district_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
     return graph.district_flow_rank(rollups.daily_od_matrix(_city(spark, folder).od_counts_by_id))
+
+
+# -- trips ------------------------------------------------------------------------
+
+
+def occupied_od_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """OD taxi counts per slot by district id, from the pings sent with a passenger aboard."""
+    occupied = CityFlow(trips.occupied(read_pings(spark, folder)), read_districts(spark, folder))
+    return occupied.od_counts_by_id
+
+
+def district_dwell_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    city = _city(spark, folder)
+    return trips.district_dwell(city.slotted, city.tagged)
+
+
+def hub_share_by_slot(spark: SparkSession, folder: str) -> DataFrame:
+    city = _city(spark, folder)
+    return trips.hub_share(city.od_counts_by_id, city.calendar)
