@@ -27,59 +27,73 @@ def pings_per_district_id(tagged: DataFrame) -> DataFrame:
     )
 
 
-def _paired_with_rows(tagged: DataFrame, districts: DataFrame) -> DataFrame:
+def _paired_with_rows(per_id: DataFrame, districts: DataFrame) -> DataFrame:
     """Pair per-id counts with every district row carrying that id."""
-    per_id = pings_per_district_id(tagged)
     rows = districts.filter(F.col("district_id").isNotNull()).select("district_id", "objectid", "shape_key")
     return per_id.join(rows, "district_id")
 
 
-def district_ping_count_keys(tagged: DataFrame, districts: DataFrame) -> DataFrame:
-    """(day, slot, shape_key, c): pings per polygon, summed over the rows sharing it."""
+def district_ping_count_keys(per_id: DataFrame, districts: DataFrame) -> DataFrame:
+    """(day, slot, shape_key, c): pings per polygon, summed over the rows sharing it.
+
+    ``per_id`` holds (day, slot, district_id, n), see ``pings_per_district_id``.
+    """
     return (
-        _paired_with_rows(tagged, districts)
+        _paired_with_rows(per_id, districts)
         .groupBy(*_SLOT, "shape_key")
         .agg(F.sum("n").cast("double").alias("c"))
     )
 
 
-def district_ping_count_by_id(tagged: DataFrame, districts: DataFrame) -> DataFrame:
-    """(day, slot, i = objectid as given, c)."""
+def district_ping_count_by_id(per_id: DataFrame, districts: DataFrame) -> DataFrame:
+    """(day, slot, i = objectid as given, c) from per-id counts."""
     return (
-        _paired_with_rows(tagged, districts)
+        _paired_with_rows(per_id, districts)
         .groupBy(*_SLOT, "objectid")
         .agg(F.sum("n").cast("double").alias("c"))
         .select(*_SLOT, F.col("objectid").alias("i"), "c")
     )
 
 
-def grid_count(tagged: DataFrame, size: float) -> DataFrame:
-    """Tagged pings per square cell of ``size`` degrees anchored at (0, 0)."""
+def cells_of(tagged: DataFrame, size: float) -> DataFrame:
+    """(day, slot, gx, gy, n): tagged pings per square cell of ``size`` degrees anchored at (0, 0)."""
     s = float(size)
-    gx = F.col("gx")
-    gy = F.col("gy")
-    counted = (
+    return (
         tagged.select(
             *_SLOT,
             geo.cell_index(F.col("longitude"), s).alias("gx"),
             geo.cell_index(F.col("latitude"), s).alias("gy"),
         )
         .groupBy(*_SLOT, "gx", "gy")
-        .agg(F.count(F.lit(1)).cast("double").alias("c"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    return counted.select(
+
+
+def grid_from_cells(cells: DataFrame, size: float) -> DataFrame:
+    """Cell rectangles and counts from (day, slot, gx, gy, n) rows."""
+    s = float(size)
+    gx = F.col("gx")
+    gy = F.col("gy")
+    return cells.select(
         *_SLOT,
         (gx * F.lit(s)).alias("xmin"),
         (gy * F.lit(s)).alias("ymin"),
         ((gx + 1) * F.lit(s)).alias("xmax"),
         ((gy + 1) * F.lit(s)).alias("ymax"),
-        "c",
+        F.col("n").cast("double").alias("c"),
     )
 
 
-def slot_counts(tagged: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Tagged pings per slot of the calendar, 0 for empty slots."""
-    per_slot = tagged.groupBy(*_SLOT).agg(F.count(F.lit(1)).alias("n"))
+def grid_count(tagged: DataFrame, size: float) -> DataFrame:
+    """Tagged pings per square cell of ``size`` degrees anchored at (0, 0)."""
+    return grid_from_cells(cells_of(tagged, size), size)
+
+
+def slot_counts(per_slot: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Tagged pings per slot of the calendar, 0 for empty slots.
+
+    ``per_slot`` holds (day, slot, n) for the slots that have tagged pings.
+    """
     return calendar.select(*_SLOT).join(per_slot, _SLOT, "left").select(
         *_SLOT, F.coalesce(F.col("n"), F.lit(0)).cast("double").alias("c")
     )

@@ -76,14 +76,24 @@ def _seen(ep: DataFrame, places: str, sec: str) -> DataFrame:
     )
 
 
+def first_seen_of(ep: DataFrame) -> DataFrame:
+    """District(s) where each car was first seen in each slot, from ``endpoints`` rows."""
+    return _seen(ep, "origins", "first_sec")
+
+
+def last_seen_of(ep: DataFrame) -> DataFrame:
+    """District(s) where each car was last seen in each slot, from ``endpoints`` rows."""
+    return _seen(ep, "destinations", "last_sec")
+
+
 def first_seen(tagged: DataFrame) -> DataFrame:
     """District(s) where each car was first seen in each slot."""
-    return _seen(endpoints(tagged), "origins", "first_sec")
+    return first_seen_of(endpoints(tagged))
 
 
 def last_seen(tagged: DataFrame) -> DataFrame:
     """District(s) where each car was last seen in each slot."""
-    return _seen(endpoints(tagged), "destinations", "last_sec")
+    return last_seen_of(endpoints(tagged))
 
 
 def od_pairs(tagged: DataFrame) -> DataFrame:

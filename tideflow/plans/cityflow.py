@@ -2,14 +2,16 @@
 
 ``CityFlow`` wires the operators together for every day and slot at once:
 
-    pings -> slot_pings -> tag (districts) -> endpoints -> od -> net -> od_flow
-                                         \\-> origin/destination totals -> tide
-                                         \\-> per-district counts, grid counts, slot counts
+    pings -> slot_pings -> tag (districts) -> summary (one grouping-sets aggregate)
+        summary -> endpoints -> od -> net -> od_flow
+                                   \\-> origin/destination totals -> tide
+        summary -> per-district counts, grid counts, slot counts
     all products -> value ranges
 
 Nothing is computed until a product is written or collected; shared
-sub-results are plain DataFrames, so Spark reuses exchanges within one job and
-the caller decides what (if anything) to persist.
+sub-results are plain DataFrames, so Spark reuses exchanges within one job
+(the pings are scanned and tagged once for all products of a plan) and the
+caller decides what (if anything) to persist.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tideflow.operators import counts, flows, slots, spatial
+from tideflow.operators import counts, flows, slots, spatial, summary
 from tideflow.sources import districts as district_src
 from tideflow.sources.tables import read_districts, read_pings
 
@@ -76,16 +78,26 @@ class CityFlow:
             *slots.SLOT_COLUMNS, "district_id", "name", "cx", "cy"
         )
 
+    @cached_property
+    def summary(self) -> DataFrame:
+        """Every per-slot grouping of the tagged pings, from one aggregate."""
+        return summary.slot_summary(self.tagged)
+
     # -- flows ----------------------------------------------------------------
+    @cached_property
+    def endpoints(self) -> DataFrame:
+        """Per (day, slot, car): first and last second and the districts seen at each."""
+        return flows.per_car_endpoints(summary.per_place(self.summary))
+
     @cached_property
     def pairs(self) -> DataFrame:
-        return flows.od_pairs(self.tagged)
+        return flows.pairs_from_endpoints(self.endpoints)
 
     def first_seen(self) -> DataFrame:
-        return flows.first_seen(self.tagged)
+        return flows.first_seen_of(self.endpoints)
 
     def last_seen(self) -> DataFrame:
-        return flows.last_seen(self.tagged)
+        return flows.last_seen_of(self.endpoints)
 
     @cached_property
     def od_counts(self) -> DataFrame:
@@ -131,24 +143,26 @@ class CityFlow:
     # -- counts ---------------------------------------------------------------
     @cached_property
     def ping_count_keys(self) -> DataFrame:
-        return counts.district_ping_count_keys(self.tagged, self.districts)
+        return counts.district_ping_count_keys(summary.per_district_id(self.summary), self.districts)
 
     def district_ping_count(self) -> DataFrame:
         return flows.with_rings(self.ping_count_keys, self.districts)
 
     @cached_property
     def district_ping_count_by_id(self) -> DataFrame:
-        return counts.district_ping_count_by_id(self.tagged, self.districts)
+        return counts.district_ping_count_by_id(summary.per_district_id(self.summary), self.districts)
 
     def district_ping_count_by_name(self) -> DataFrame:
         return flows.by_shape_rows(self.ping_count_keys, self.districts, "name", "name")
 
     def grid_count(self, size: float) -> DataFrame:
+        if size in summary.GRIDS:
+            return counts.grid_from_cells(summary.per_cell(self.summary, size), size)
         return counts.grid_count(self.tagged, size)
 
     @cached_property
     def slot_tagged_counts(self) -> DataFrame:
-        return counts.slot_counts(self.tagged, self.calendar)
+        return counts.slot_counts(summary.per_slot(self.summary), self.calendar)
 
     def product_values(self) -> dict[str, DataFrame]:
         """(day, slot, c) of each legend product, by label."""
