@@ -22,7 +22,7 @@ CHECKED = [
     "clean_feed_lines", "load_ping_csv", "feed_to_ping_table", "feed_line_audit",
     "round_district_coords", "load_districts", "duplicate_district_ids", "shared_shape_districts",
     "district_validation", "district_overlap_pairs", "json_array_packaging",
-    "occupied_od_counts", "district_dwell_minutes", "hub_share_by_slot",
+    "occupied_od_counts", "district_dwell_minutes", "hub_share_by_slot", "od_trip_durations",
 ]
 
 # The small copy with nulls, repeated rows and repeated keys.
@@ -30,7 +30,7 @@ ODD_CHECKED = [
     "tag_pings", "od_counts", "od_flow", "district_tide_by_id", "district_ping_count",
     "product_value_range", "load_ping_csv", "feed_line_audit", "ping_quality_report",
     "district_validation", "district_overlap_pairs", "untagged_ping_share",
-    "occupied_od_counts", "district_dwell_minutes", "hub_share_by_slot",
+    "occupied_od_counts", "district_dwell_minutes", "hub_share_by_slot", "od_trip_durations",
 ]
 
 

@@ -108,3 +108,17 @@ def test_hub_share_per_slot_with_empty_slots(spark):
     got = sorted(tuple(r) for r in trips.hub_share(od, cal, hubs=1).collect())
     # Districts 1, 2 and 5 tie at 3 trips; the smallest id, 1, is the day's one hub.
     assert got == [(D1, "080", 4.0, 3.0, 0.75), (D1, "085", 4.0, 0.0, 0.0), (D1, "090", 0.0, 0.0, None)]
+
+
+def test_od_durations_from_first_to_last_second(spark):
+    pings = [
+        (1.0, ts(7, 0, 0, 400000), *IN_A),  # first second 07:00:00
+        (1.0, ts(7, 6, 0), *IN_B),  # last second 07:06:00: 6 minutes A -> B
+        (2.0, ts(7, 1, 0), *IN_A),
+        (2.0, ts(7, 1, 0), *IN_B),  # tie at the first second: A and B are both origins
+        (2.0, ts(7, 4, 0), *IN_B),  # 3 minutes
+        (3.0, ts(7, 2, 0), *IN_A),  # a single sighting: 0 minutes, A -> A
+    ]
+    c = CityFlow(make_pings(spark, pings), make_districts(spark, AB))
+    got = sorted(tuple(r) for r in trips.od_durations(c.endpoints).select("o_id", "d_id", "cars", "mean_minutes", "max_minutes").collect())
+    assert got == [(1, 1, 1, 0.0, 0.0), (1, 2, 2, 4.5, 6.0), (2, 2, 1, 3.0, 3.0)]

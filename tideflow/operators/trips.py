@@ -1,9 +1,11 @@
-"""Trip-level views of the taxi movement: occupied trips, dwell time and hub share.
+"""Trip-level views of the taxi movement: occupied trips, dwell time, OD durations and hub share.
 
 These complement the half-hour OD products.  ``district_dwell`` tells
 through-traffic from stops by crediting each district with the time a taxi
-stays in it between consecutive pings; ``hub_share`` follows how much of each
-slot's movement starts or ends in the day's busiest districts.
+stays in it between consecutive pings; ``od_durations`` pairs each OD flow
+with how long its taxis took from first to last sighting; ``hub_share``
+follows how much of each slot's movement starts or ends in the day's busiest
+districts.
 
 Scale note: the dwell view never orders raw pings.  Pings are first reduced to
 one row per (day, slot, car, whole second) with the set of districts seen then
@@ -82,6 +84,30 @@ def district_dwell(slotted: DataFrame, tagged: DataFrame) -> DataFrame:
     )
 
 
+def od_durations(endpoints: DataFrame) -> DataFrame:
+    """Per (day, slot, origin id, destination id): cars, mean and longest minutes.
+
+    ``endpoints`` comes from ``flows.per_car_endpoints``.  A car's time is from
+    its first to its last whole second in the slot; a car with tied districts
+    counts once for each pair it forms, as in the OD counts.  O = D included,
+    NULL ids are values.
+    """
+    minutes = ((F.col("last_sec") - F.col("first_sec")) / F.lit(60.0)).alias("minutes")
+    origins = endpoints.select(*_CAR, minutes, F.explode("origins").alias("o"), "destinations")
+    pairs = origins.select(
+        *_CAR, "minutes", F.col("o.district_id").alias("o_id"), F.explode("destinations").alias("d")
+    ).select(*_CAR, "minutes", "o_id", F.col("d.district_id").alias("d_id"))
+    return (
+        pairs.dropDuplicates([*_CAR, "o_id", "d_id"])
+        .groupBy(*_SLOT, "o_id", "d_id")
+        .agg(
+            F.count(F.lit(1)).alias("cars"),
+            F.avg("minutes").alias("mean_minutes"),
+            F.max("minutes").alias("max_minutes"),
+        )
+    )
+
+
 def day_hubs(od_by_id: DataFrame, hubs: int = DEFAULT_HUBS) -> DataFrame:
     """The ``hubs`` busiest district ids of each day: (day, rank, id, trips).
 

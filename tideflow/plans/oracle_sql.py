@@ -526,3 +526,14 @@ SELECT cal.day, cal.slot, CAST(coalesce(per.trips, 0) AS DOUBLE) AS trips,
        CASE WHEN coalesce(per.trips, 0) > 0 THEN CAST(per.hub_trips AS DOUBLE) / per.trips END AS share
 FROM cal LEFT JOIN per ON per.day = cal.day AND per.slot = cal.slot
 """
+
+OD_TRIP_DURATIONS_SQL = "WITH " + _FLOWS.strip() + """,
+car_pairs AS (
+  SELECT DISTINCT f.day, f.slot, f.car_id, f.district_id AS o_id, l.district_id AS d_id,
+         CAST(m.last_sec - m.first_sec AS DOUBLE) / 6e1 AS minutes
+  FROM first_seen f
+  JOIN last_seen l ON f.day = l.day AND f.slot = l.slot AND f.car_id = l.car_id
+  JOIN car_ends m ON m.day = f.day AND m.slot = f.slot AND m.car_id = f.car_id)
+SELECT day, slot, o_id, d_id, count(*) AS cars, avg(minutes) AS mean_minutes, max(minutes) AS max_minutes
+FROM car_pairs GROUP BY day, slot, o_id, d_id
+"""

@@ -273,3 +273,7 @@ def district_dwell_minutes(spark: SparkSession, folder: str) -> DataFrame:
 def hub_share_by_slot(spark: SparkSession, folder: str) -> DataFrame:
     city = _city(spark, folder)
     return trips.hub_share(city.od_counts_by_id, city.calendar)
+
+
+def od_trip_durations(spark: SparkSession, folder: str) -> DataFrame:
+    return trips.od_durations(_city(spark, folder).endpoints)
