@@ -127,9 +127,10 @@ def car_daily_activity(pings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("distinct_seconds"),
         F.countDistinct("half").cast("int").alias("active_slots"),
     )
-    # One row per day: tiny, so it is broadcast back instead of windowing a whole day in one task.
+    # Day totals are joined back instead of windowing a whole day in one task;
+    # at one row per day, adaptive execution broadcasts them on their measured size.
     day_total = per_car.groupBy("day").agg(F.sum("pings").alias("day_pings"))
-    return per_car.join(F.broadcast(day_total), "day").select(
+    return per_car.join(day_total, "day").select(
         "day",
         "car_id",
         F.col("pings").cast("long").alias("pings"),

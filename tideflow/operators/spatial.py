@@ -31,6 +31,8 @@ DEFAULT_BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
 # Rough in-memory bytes per cell row and per kept edge, for the broadcast decision.
 _BYTES_PER_CELL = 160
 _BYTES_PER_EDGE = 48
+# ... and per district row of the attribute table (ids, name, centre, polygon key).
+_BYTES_PER_DISTRICT = 256
 
 DISTRICT_ATTRIBUTES = ["drow", "objectid", "district_id", "name", "cx", "cy", "shape_key"]
 
@@ -45,12 +47,18 @@ class DistrictIndex:
     bbox: tuple | None
     cell_rows: int
     edge_count: int
-    broadcast: bool
+    district_rows: int
+    broadcast: bool = False
+    broadcast_attributes: bool = False
 
     @property
     def estimated_bytes(self) -> int:
         return self.cell_rows * _BYTES_PER_CELL + self.edge_count * _BYTES_PER_EDGE
 
+    @property
+    def attribute_bytes(self) -> int:
+        return self.district_rows * _BYTES_PER_DISTRICT
+
     def release(self) -> None:
         """Drop the persisted cell rows once no more joins will use the index."""
         self.cells.unpersist()
@@ -119,12 +127,18 @@ def build_index(
         F.min("gy"),
         F.max("gx"),
         F.max("gy"),
+        F.count_distinct("drow").alias("districts"),
     ).first()
     bbox = None
     if stats[2] is not None:
         bbox = (stats[2] * g - eps, stats[3] * g - eps, (stats[4] + 1) * g + eps, (stats[5] + 1) * g + eps)
-    index = DistrictIndex(cells, districts.select(*DISTRICT_ATTRIBUTES), g, bbox, int(stats["rows"]), int(stats["edges"]), False)
+    # Only district rows that own a cell can ever be joined back to a hit.
+    attributes = districts.select(*DISTRICT_ATTRIBUTES).join(cells.select("drow").distinct(), "drow", "left_semi")
+    index = DistrictIndex(
+        cells, attributes, g, bbox, int(stats["rows"]), int(stats["edges"]), int(stats["districts"])
+    )
     index.broadcast = index.estimated_bytes <= broadcast_limit_bytes
+    index.broadcast_attributes = index.attribute_bytes <= broadcast_limit_bytes
     return index
 
 
@@ -151,7 +165,8 @@ def tag(points: DataFrame, index: DistrictIndex, x: str = "longitude", y: str =
     # nothing else; the district attributes join the survivors by row id.
     hits = candidates.join(cells, ["gx", "gy"]).filter(F.col("whole") | geo.contains("edges", x, y))
     hits = hits.drop("gx", "gy", "edges", "whole")
-    return hits.join(F.broadcast(index.attributes), "drow").select(*points.columns, *DISTRICT_ATTRIBUTES)
+    attributes = F.broadcast(index.attributes) if index.broadcast_attributes else index.attributes
+    return hits.join(attributes, "drow").select(*points.columns, *DISTRICT_ATTRIBUTES)
 
 
 def _empty_tag(points: DataFrame, index: DistrictIndex) -> DataFrame:
