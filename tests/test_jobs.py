@@ -186,3 +186,16 @@ def test_text_lines_numbered_across_files_and_written_back(spark, tmp_out):
     writers.write_text_lines(feed.clean_feed_lines(lines), os.path.join(tmp_out, "clean"))
     written = sorted(glob.glob(os.path.join(tmp_out, "clean", "source_file=a.txt", "*.txt")))
     assert sum(1 for p in written for _ in open(p)) == 2000
+
+
+def test_stored_summary_scans_pings_once_and_agrees(spark, data_dir):
+    folder = os.path.join(data_dir, "odd")
+    lazy = CityFlow.from_folder(spark, folder)
+    stored = CityFlow.from_folder(spark, folder).store_summary()
+    assert _same(stored.product_value_range(), lazy.product_value_range())
+    assert _same(stored.od_flow, lazy.od_flow)
+    assert _same(stored.grid_count(0.02), lazy.grid_count(0.02))
+    # The products read the written summary; only the calendar still scans the pings (one column).
+    plan = stored.product_value_range()._jdf.queryExecution().executedPlan().toString()
+    ping_scans = [line.split("Batched")[0] for line in plan.splitlines() if "FileScan" in line and "gps_pings" in line]
+    assert ping_scans and not any("longitude" in columns for columns in ping_scans)

@@ -33,6 +33,8 @@ _BYTES_PER_CELL = 160
 _BYTES_PER_EDGE = 48
 # ... and per district row of the attribute table (ids, name, centre, polygon key).
 _BYTES_PER_DISTRICT = 256
+# Upper bound on the tasks that cut the map into cells (the map, not the pings, sets the work).
+_MAX_CUT_TASKS = 256
 
 DISTRICT_ATTRIBUTES = ["drow", "objectid", "district_id", "name", "cx", "cy", "shape_key"]
 
@@ -93,6 +95,9 @@ def build_index(
         base.withColumn("gy", F.explode(F.sequence(geo.cell_index(F.col("min_y"), g), geo.cell_index(F.col("max_y"), g))))
         .withColumn("edges", geo.band_edges("edges", "gy", g))
         .filter(F.size("edges") > 0)
+        # Cutting bands into cells is the costly step and a map has few rows:
+        # spread the bands over the cluster instead of the few tasks that read it.
+        .repartition(_cut_tasks(districts), "drow", "gy")
     )
     # Left of every band edge or right of all of them is outside too, so the
     # band's cells only span its edges' longitudes.
@@ -142,6 +147,11 @@ def build_index(
     return index
 
 
+def _cut_tasks(districts: DataFrame) -> int:
+    """Tasks for cutting bands into cells: the cluster's cores, at most a few hundred."""
+    return max(1, min(_MAX_CUT_TASKS, districts.sparkSession.sparkContext.defaultParallelism))
+
+
 def tag(points: DataFrame, index: DistrictIndex, x: str = "longitude", y: str = "latitude") -> DataFrame:
     """Attach every district row whose polygon strictly contains the point.
 

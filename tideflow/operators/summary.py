@@ -8,11 +8,14 @@ The half-hour products need four groupings of the same tagged pings:
 - per (day, slot, 0.01-degree cell) and per (day, slot, 0.02-degree cell):
   pings, for the two grid products (and the slot totals).
 
-Computed separately, each would scan the pings and run the spatial join
-again.  ``slot_summary`` computes all four with one ``GROUPING SETS``
-aggregate: one scan, one spatial join, a map-side partial aggregate, one
-shuffle.  Every product reads its own grouping back by ``gid``, so a plan
-that writes several products reuses the single exchange.
+``slot_summary`` computes all four with one ``GROUPING SETS`` aggregate:
+one scan, one spatial join, a map-side partial aggregate, one shuffle.  Every
+product reads its own grouping back by ``gid``.  Within one lazy plan Catalyst
+pushes each product's ``gid`` filter below the aggregate and prunes the
+aggregates it does not read, so products built on the lazy summary do not
+share its exchange; a plan that reads several groupings writes the summary
+once and reads it back (``CityFlow.store_summary``, or the persisted
+intermediates of the whole-day run).
 """
 
 from __future__ import annotations

@@ -21,6 +21,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tideflow.operators import counts, flows, slots, spatial, summary
+from tideflow.sinks import fs
 from tideflow.sources import districts as district_src
 from tideflow.sources.tables import read_districts, read_pings
 
@@ -83,6 +84,24 @@ class CityFlow:
         """Every per-slot grouping of the tagged pings, from one aggregate."""
         return summary.slot_summary(self.tagged)
 
+    def store_summary(self) -> "CityFlow":
+        """Write the summary once, as a table in the shared checkpoint folder, for
+        plans that read several of its groupings.
+
+        Catalyst pushes each product's grouping filter below the aggregate and
+        prunes the aggregates it does not read, so products built on the lazy
+        summary each scan and tag the pings again.  The written summary is read
+        instead: one scan and one spatial join, and a lost executor never
+        replays them.  Without a configured checkpoint folder the lazy plan is kept.
+        """
+        spark = self.pings.sparkSession
+        if fs.shared_checkpoint_dir(spark):
+            path = fs.shared_work_dir(spark, "slot_summary")
+            lazy = self.summary
+            lazy.write.parquet(path)
+            self.__dict__["summary"] = spark.read.schema(lazy.schema).parquet(path)
+        return self
+
     # -- flows ----------------------------------------------------------------
     @cached_property
     def endpoints(self) -> DataFrame:

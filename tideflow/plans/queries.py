@@ -214,7 +214,8 @@ def slot_tagged_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_value_range(spark: SparkSession, folder: str) -> DataFrame:
-    return _city(spark, folder).product_value_range()
+    # Five products read four groupings of the summary: compute it once.
+    return _city(spark, folder).store_summary().product_value_range()
 
 
 def approx_district_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,6 +29,24 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
+def shared_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The session's shared checkpoint folder, or None when none is configured.
+
+    ``DataFrame.checkpoint()`` writes under the SparkContext's checkpoint
+    directory; when only ``spark.checkpoint.dir`` is set, it is adopted so
+    both name the same shared folder.
+    """
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        sc.setCheckpointDir(base)
+        return sc.getCheckpointDir()
+    return None
+
+
 def shared_work_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the session's shared checkpoint directory for one job run.
 
