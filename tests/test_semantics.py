@@ -172,6 +172,23 @@ def test_polygon_borders_holes_and_second_parts(spark):
     inside = sorted(r.k for r in spatial.tag(df, index).collect())
     # edge, corner, hole, second part, interior, hole edge, far corner, outside
     assert inside == [3, 4]
+    # The anti join keeps exactly the others, each once, and NULL positions too.
+    nulls = spark.createDataFrame([(8, None, 1.0), (9, 0.5, None)], "k int, longitude double, latitude double")
+    missed = sorted(r.k for r in spatial.outside(df.unionByName(nulls), index).collect())
+    assert missed == [0, 1, 2, 5, 6, 7, 8, 9]
+
+
+def test_outside_keeps_each_point_once_under_overlapping_districts(spark):
+    d = district_src.prepared(make_districts(spark, [
+        ("1", "A", 0.0, 0.0, [square(0.0, 0.0, 2.0)]),
+        ("2", "B", 0.0, 0.0, [square(1.0, 1.0, 2.0)]),
+        ("3", "C", 0.0, 0.0, [square(0.0, 0.0, 2.0)]),
+    ]))
+    index = spatial.build_index(d, cell_size=0.5)
+    pts = [(1.5, 1.5), (0.5, 0.5), (2.5, 2.5), (5.0, 5.0), (5.0, 5.0), (2.0, 2.5)]
+    df = spark.createDataFrame([(k, x, y) for k, (x, y) in enumerate(pts)], "k int, longitude double, latitude double")
+    assert sorted(r.k for r in spatial.outside(df, index).collect()) == [3, 4]
+    assert sorted(r.k for r in spatial.tag(df, index).collect()) == [0, 0, 0, 1, 1, 2, 5]
 
 
 def test_grid_cells_use_floor_so_borders_go_up_and_right(spark):

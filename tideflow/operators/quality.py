@@ -176,17 +176,16 @@ def untagged_share(calendar: DataFrame, slotted: DataFrame, index) -> DataFrame:
     """Per calendar slot: slotted pings, pings in no district, and their share.
 
     Containment depends on the position only, so slotted rows are first
-    reduced to (day, slot, position, rows); only distinct positions go through
-    the spatial join, and a position with no containing district counts all
-    its rows as untagged (NULL positions included).
+    reduced to (day, slot, position, rows); only distinct positions meet the
+    district index, through a left anti join that keeps the positions no
+    district contains (NULL positions included).  Both sums are per-slot
+    partial aggregates over the same reduced positions.
     """
     keys = ["day", "slot", "longitude", "latitude"]
     positions = slotted.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    hits = spatial.tag(positions, index).select(*keys).distinct().withColumn("hit", F.lit(True))
-    flagged = positions.join(hits, keys, "left")
-    per_slot = flagged.groupBy("day", "slot").agg(
-        F.sum("n").alias("pings"), F.sum(F.when(F.col("hit").isNull(), F.col("n")).otherwise(0)).alias("untagged")
-    )
+    total = positions.groupBy("day", "slot").agg(F.sum("n").alias("pings"))
+    missed = spatial.outside(positions, index).groupBy("day", "slot").agg(F.sum("n").alias("untagged"))
+    per_slot = total.join(missed, ["day", "slot"], "left")
     out = calendar.select("day", "slot").join(per_slot, ["day", "slot"], "left")
     pings = F.coalesce(F.col("pings"), F.lit(0)).cast("long")
     untagged = F.coalesce(F.col("untagged"), F.lit(0)).cast("long")

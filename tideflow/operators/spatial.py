@@ -179,6 +179,28 @@ def tag(points: DataFrame, index: DistrictIndex, x: str = "longitude", y: str =
     return hits.join(attributes, "drow").select(*points.columns, *DISTRICT_ATTRIBUTES)
 
 
+def outside(points: DataFrame, index: DistrictIndex, x: str = "longitude", y: str = "latitude") -> DataFrame:
+    """The point rows no district polygon contains (NULL positions included), unchanged.
+
+    A left anti join with the containment test in its join condition: each
+    point row comes out at most once, with no per-district fan-out to
+    deduplicate afterwards and no shuffle of the points when the cell table is
+    broadcast.
+    """
+    if index.bbox is None:
+        return points
+    px, py = F.col(x), F.col(y)
+    candidates = points.select(
+        "*",
+        geo.cell_index(px, index.cell_size).alias("_gx"),
+        geo.cell_index(py, index.cell_size).alias("_gy"),
+    )
+    cells = index.cells.select(F.col("gx").alias("_cgx"), F.col("gy").alias("_cgy"), "whole", "edges")
+    cells = F.broadcast(cells) if index.broadcast else cells
+    inside = (F.col("_gx") == F.col("_cgx")) & (F.col("_gy") == F.col("_cgy")) & (F.col("whole") | geo.contains("edges", x, y))
+    return candidates.join(cells, inside, "left_anti").drop("_gx", "_gy")
+
+
 def _empty_tag(points: DataFrame, index: DistrictIndex) -> DataFrame:
     """No polygon at all: no point is contained; keep the output schema."""
     types = {f.name: f.dataType for f in index.attributes.schema.fields}
