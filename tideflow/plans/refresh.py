@@ -62,8 +62,17 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 
 
 def merge_batch(spark: SparkSession, path: str, counts: DataFrame, batch: str) -> None:
-    """Merge a batch's (day, slot, i, c) counts into the store at ``path``."""
+    """Merge a batch's (day, slot, i, c) counts into the store at ``path``.
+
+    The batch counts are read twice below (the slots they touch, the sums), so
+    they are staged once in the shared checkpoint folder: the batch's pings
+    are scanned and tagged once.
+    """
     name = F.lit(batch)
+    stage = fs.shared_work_dir(spark, "refresh_stage")
+    counts = counts.select(*_SLOT, "i", "c")
+    counts.write.parquet(f"{stage}/batch")
+    counts = spark.read.schema(counts.schema).parquet(f"{stage}/batch")
     touched = counts.select(*_SLOT).distinct()
     existing = read_store_rows(spark, path).join(touched, _SLOT, "left_semi")
     done = existing.filter(F.array_contains("applied", name)).select(*_SLOT).distinct()
@@ -82,8 +91,10 @@ def merge_batch(spark: SparkSession, path: str, counts: DataFrame, batch: str) -
         "c",
         F.array_union(F.coalesce(F.col("applied"), F.array().cast("array<string>")), F.array(name)).alias("applied"),
     )
-    # The partitions are read above and overwritten below: materialise first.
-    _write(merged.checkpoint(), path)
+    # The partitions are read above and overwritten below: stage the merged
+    # rows once in the shared checkpoint folder, then replace the partitions.
+    merged.write.parquet(f"{stage}/merged")
+    _write(spark.read.schema(merged.schema).parquet(f"{stage}/merged"), path)
 
 
 def refresh_slots(
