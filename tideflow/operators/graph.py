@@ -7,7 +7,8 @@ per-day edge count is measured first; while every day is under
 group (a dense linear solve for the random walk, union-find for components),
 days processed in parallel.  Beyond the bound the distributed iterative
 versions run instead: all days in one DataFrame keyed by ``day``, one join +
-aggregate per iteration, lineage cut with ``DataFrame.checkpoint()``.
+aggregate per iteration, lineage cut by writing each iteration's rows to the
+shared checkpoint folder and reading them back.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tideflow.sinks import fs
+
 # The per-day solvers run in Python workers; ship them by value so the
 # workers need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -132,13 +135,9 @@ def district_flow_components(matrix: DataFrame) -> DataFrame:
     return _day_rows(matrix).groupBy("day").applyInPandas(_components_one_day, _COMPONENT_SCHEMA)
 
 
-def _ensure_checkpoint_dir(df: DataFrame) -> None:
-    sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir() is None:
-        conf_dir = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not conf_dir:
-            raise RuntimeError("set spark.checkpoint.dir (a shared folder) before running iterative jobs")
-        sc.setCheckpointDir(conf_dir)
+def _staged(df: DataFrame) -> DataFrame:
+    """One iteration's rows written once to the shared checkpoint folder and read back."""
+    return fs.stage(df, "graph_step")
 
 
 def flow_nodes(matrix: DataFrame) -> DataFrame:
@@ -167,20 +166,19 @@ def connected_components(matrix: DataFrame, check_every: int = 2, max_iterations
     (pointer jumping), which roughly halves path lengths per round.  Stops when
     no label changes.
     """
-    _ensure_checkpoint_dir(matrix)
     links = matrix.filter(F.col("o_id").isNotNull() & F.col("d_id").isNotNull() & (F.col("o_id") != F.col("d_id")))
     edges = (
         links.select("day", F.col("o_id").alias("src"), F.col("d_id").alias("dst"))
         .unionByName(links.select("day", F.col("d_id").alias("src"), F.col("o_id").alias("dst")))
         .distinct()
-        .checkpoint()
+        .transform(_staged)
     )
-    labels = flow_nodes(matrix).select("day", "id", F.col("id").alias("label")).checkpoint()
+    labels = flow_nodes(matrix).select("day", "id", F.col("id").alias("label")).transform(_staged)
     rounds = 0
     while True:
         prev = labels
         for _ in range(check_every):
-            labels = _label_step(edges, labels).checkpoint()
+            labels = _label_step(edges, labels).transform(_staged)
         rounds += check_every
         changed = (
             labels.alias("n")
@@ -211,14 +209,13 @@ def flow_rank(
     uniformly.  Power iteration for all days at once, checked for convergence
     (largest change below ``tolerance``) every ``check_every`` steps.
     """
-    _ensure_checkpoint_dir(matrix)
     links = matrix.filter(F.col("o_id").isNotNull() & F.col("d_id").isNotNull())
     out_w = links.groupBy("day", F.col("o_id").alias("src")).agg(F.sum("trips").alias("w"))
     probs = (
         links.select("day", F.col("o_id").alias("src"), F.col("d_id").alias("dst"), "trips")
         .join(out_w, ["day", "src"])
         .select("day", "src", "dst", (F.col("trips") / F.col("w")).alias("p"))
-        .checkpoint()
+        .transform(_staged)
     )
     nodes = flow_nodes(matrix)
     n_per_day = nodes.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
@@ -226,9 +223,9 @@ def flow_rank(
         nodes.join(n_per_day, "day")
         .join(out_w.select("day", F.col("src").alias("id"), F.lit(False).alias("dangling")), ["day", "id"], "left")
         .select("day", "id", "n", F.coalesce(F.col("dangling"), F.lit(True)).alias("dangling"))
-        .checkpoint()
+        .transform(_staged)
     )
-    rank = node_info.select("day", "id", (F.lit(1.0) / F.col("n")).alias("r")).checkpoint()
+    rank = node_info.select("day", "id", (F.lit(1.0) / F.col("n")).alias("r")).transform(_staged)
     done = 0
     while done < max_iterations:
         prev = rank
@@ -254,7 +251,7 @@ def flow_rank(
                         + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.coalesce(F.col("dm"), F.lit(0.0)) / F.col("n"))
                     ).alias("r"),
                 )
-                .checkpoint()
+                .transform(_staged)
             )
         done += check_every
         delta = (

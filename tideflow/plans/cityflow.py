@@ -94,12 +94,8 @@ class CityFlow:
         instead: one scan and one spatial join, and a lost executor never
         replays them.  Without a configured checkpoint folder the lazy plan is kept.
         """
-        spark = self.pings.sparkSession
-        if fs.shared_checkpoint_dir(spark):
-            path = fs.shared_work_dir(spark, "slot_summary")
-            lazy = self.summary
-            lazy.write.parquet(path)
-            self.__dict__["summary"] = spark.read.schema(lazy.schema).parquet(path)
+        if fs.shared_checkpoint_dir(self.pings.sparkSession):
+            self.__dict__["summary"] = fs.stage(self.summary, "slot_summary")
         return self
 
     # -- flows ----------------------------------------------------------------

@@ -69,10 +69,7 @@ def merge_batch(spark: SparkSession, path: str, counts: DataFrame, batch: str) -
     are scanned and tagged once.
     """
     name = F.lit(batch)
-    stage = fs.shared_work_dir(spark, "refresh_stage")
-    counts = counts.select(*_SLOT, "i", "c")
-    counts.write.parquet(f"{stage}/batch")
-    counts = spark.read.schema(counts.schema).parquet(f"{stage}/batch")
+    counts = fs.stage(counts.select(*_SLOT, "i", "c"), "refresh_batch")
     touched = counts.select(*_SLOT).distinct()
     existing = read_store_rows(spark, path).join(touched, _SLOT, "left_semi")
     done = existing.filter(F.array_contains("applied", name)).select(*_SLOT).distinct()
@@ -93,8 +90,7 @@ def merge_batch(spark: SparkSession, path: str, counts: DataFrame, batch: str) -
     )
     # The partitions are read above and overwritten below: stage the merged
     # rows once in the shared checkpoint folder, then replace the partitions.
-    merged.write.parquet(f"{stage}/merged")
-    _write(spark.read.schema(merged.schema).parquet(f"{stage}/merged"), path)
+    _write(fs.stage(merged, "refresh_merged"), path)
 
 
 def refresh_slots(

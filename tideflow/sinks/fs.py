@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _path(spark: SparkSession, path: str):
@@ -60,3 +60,18 @@ def shared_work_dir(spark: SparkSession, name: str) -> str:
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` once as parquet in a new folder under the shared checkpoint
+    directory and return them read back.
+
+    Cuts the lineage like ``checkpoint()``, but computes the rows once (a
+    reliable RDD checkpoint of an unpersisted plan computes it twice) and
+    stores them columnar.  Use it where a plan reads the same rows several
+    times, or reads a table it is about to overwrite.
+    """
+    spark = rows.sparkSession
+    path = shared_work_dir(spark, name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -164,7 +164,7 @@ def od_flow_stream(pings: DataFrame, districts: DataFrame, out: str, checkpoint:
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         sinks.upsert_partitions(batch, endpoints_path, keys)
-        touched = batch.select(*_SLOT).distinct().checkpoint()
+        touched = fs.stage(batch.select(*_SLOT).distinct(), "touched_slots")
         stored = spark.read.schema(batch.schema).parquet(endpoints_path).join(touched, _SLOT, "left_semi")
         tagged_like = stored.select(*keys, "first_sec", "last_sec")
         flow = flows.od_flow(flows.od_net(flows.od_counts(_pairs_from_extremes(tagged_like))))

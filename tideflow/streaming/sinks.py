@@ -2,8 +2,8 @@
 
 Parquet tables have no MERGE, so an upsert rewrites only the (day, slot)
 partitions a micro-batch touches: existing rows of those partitions whose key
-is not in the batch, plus the batch rows, are materialised with
-``checkpoint()`` (the partitions are read and then overwritten) and written
+is not in the batch, plus the batch rows, are staged once in the shared
+checkpoint folder (the partitions are read and then overwritten) and written
 back with dynamic partition overwrite.  Batches carry absolute values (the
 streaming state holds the running aggregate), so replaying a batch after a
 failure writes the same rows again: the sink is idempotent, and together with
@@ -46,7 +46,7 @@ def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partitions=P
     touched = batch.select(*partitions).distinct()
     in_touched = existing.join(touched, partitions, "left_semi")
     kept = in_touched.join(batch.select(*keys), _null_safe_keys(in_touched, batch, keys), "left_anti")
-    merged = kept.unionByName(batch).checkpoint()
+    merged = fs.stage(kept.unionByName(batch), "upsert_stage")
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -67,7 +67,7 @@ def replace_partitions(rows: DataFrame, touched: DataFrame, path: str, partition
         *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in data_cols],
         F.lit(True).alias("_marker"),
     )
-    out = rows.withColumn("_marker", F.lit(False)).unionByName(markers).checkpoint()
+    out = fs.stage(rows.withColumn("_marker", F.lit(False)).unionByName(markers), "replace_stage")
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
