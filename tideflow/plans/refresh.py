@@ -69,7 +69,7 @@ def merge_batch(spark: SparkSession, path: str, counts: DataFrame, batch: str) -
     are scanned and tagged once.
     """
     name = F.lit(batch)
-    counts = fs.stage(counts.select(*_SLOT, "i", "c"), "refresh_batch")
+    counts, batch_stage = fs.stage_at(counts.select(*_SLOT, "i", "c"), "refresh_batch")
     touched = counts.select(*_SLOT).distinct()
     existing = read_store_rows(spark, path).join(touched, _SLOT, "left_semi")
     done = existing.filter(F.array_contains("applied", name)).select(*_SLOT).distinct()
@@ -90,7 +90,10 @@ def merge_batch(spark: SparkSession, path: str, counts: DataFrame, batch: str) -
     )
     # The partitions are read above and overwritten below: stage the merged
     # rows once in the shared checkpoint folder, then replace the partitions.
-    _write(fs.stage(merged, "refresh_merged"), path)
+    staged, merged_stage = fs.stage_at(merged, "refresh_merged")
+    _write(staged, path)
+    for folder in (batch_stage, merged_stage):
+        fs.remove(spark, folder)
 
 
 def refresh_slots(

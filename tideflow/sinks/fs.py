@@ -71,7 +71,19 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
     stores them columnar.  Use it where a plan reads the same rows several
     times, or reads a table it is about to overwrite.
     """
+    return stage_at(rows, name)[0]
+
+
+def stage_at(rows: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``stage``, also returning the new folder so the caller can ``remove`` it
+    once nothing reads the staged rows any more."""
     spark = rows.sparkSession
     path = shared_work_dir(spark, name)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path), path
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job created itself (a stage folder), recursively."""
+    fs, p = _path(spark, path)
+    fs.delete(p, True)

@@ -164,11 +164,12 @@ def od_flow_stream(pings: DataFrame, districts: DataFrame, out: str, checkpoint:
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         sinks.upsert_partitions(batch, endpoints_path, keys)
-        touched = fs.stage(batch.select(*_SLOT).distinct(), "touched_slots")
+        touched, stage = fs.stage_at(batch.select(*_SLOT).distinct(), "touched_slots")
         stored = spark.read.schema(batch.schema).parquet(endpoints_path).join(touched, _SLOT, "left_semi")
         tagged_like = stored.select(*keys, "first_sec", "last_sec")
         flow = flows.od_flow(flows.od_net(flows.od_counts(_pairs_from_extremes(tagged_like))))
         sinks.replace_partitions(flow.select(*_SLOT, "x", "y", "i", "j", "c"), touched, out)
+        fs.remove(spark, stage)
 
     return _run(extremes.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, once)
 

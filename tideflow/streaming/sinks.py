@@ -46,13 +46,14 @@ def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partitions=P
     touched = batch.select(*partitions).distinct()
     in_touched = existing.join(touched, partitions, "left_semi")
     kept = in_touched.join(batch.select(*keys), _null_safe_keys(in_touched, batch, keys), "left_anti")
-    merged = fs.stage(kept.unionByName(batch), "upsert_stage")
+    merged, stage = fs.stage_at(kept.unionByName(batch), "upsert_stage")
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)
         .parquet(path)
     )
+    fs.remove(spark, stage)
 
 
 def replace_partitions(rows: DataFrame, touched: DataFrame, path: str, partitions=PARTITIONS) -> None:
@@ -67,13 +68,14 @@ def replace_partitions(rows: DataFrame, touched: DataFrame, path: str, partition
         *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in data_cols],
         F.lit(True).alias("_marker"),
     )
-    out = fs.stage(rows.withColumn("_marker", F.lit(False)).unionByName(markers), "replace_stage")
+    out, stage = fs.stage_at(rows.withColumn("_marker", F.lit(False)).unionByName(markers), "replace_stage")
     (
         out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)
         .parquet(path)
     )
+    fs.remove(out.sparkSession, stage)
 
 
 def append_batch(batch: DataFrame, path: str, batch_id: int) -> None:
