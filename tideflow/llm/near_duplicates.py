@@ -13,15 +13,17 @@
 A band's bucket may hold any share of the corpus, so its pairs are never listed.
 Every member is first compared with one hub, the member that shares most
 buckets with others (in a group of edited copies, the original).  The
-confirmed links give components.  Only members that are then still apart from
-others in their bucket are compared with these.  That finds the components
-of all links between sets that share a band; at a similarity of 0.8 a link escapes all
-bands with a probability of 5e-8.
+confirmed links give components.  Members that are then still apart from their hub's
+component are strays.  They are compared with that component and with its other
+strays in tiles of bounded size, which return one link for each component found.
+That gives the components of all links between sets that share a band; at a similarity of 0.8 a
+link escapes all bands with a probability of 5e-8.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,8 @@ BANDS, ROWS = 32, 4
 HASHES = BANDS * ROWS
 #: Bits of an odd sketch.
 SKETCH_BITS = 512
+#: Shingles on either side of a tile, unless one set has more.
+TILE = 400_000
 
 
 def _most_bits() -> int:
@@ -52,7 +56,6 @@ def _most_bits() -> int:
 _MULTIPLIERS = np.random.default_rng(5).integers(1 << 31, 1 << 32, HASHES, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
 _ORDINALS = np.arange(HASHES, dtype=np.uint64) << np.uint64(32)
 _SKETCH = "struct<n: bigint, node: binary, bands: array<bigint>, sketch: array<bigint>>"
-_SET = "struct<node: binary, shingles: binary>"
 
 
 def shingle_sets(texts: pa.Array):
@@ -98,23 +101,28 @@ def _sketched(texts: pa.Array) -> pa.Array:
     )
 
 
-def _full_set(texts: pa.Array) -> pa.Array:
-    sets = [s.tobytes() for s in shingle_sets(texts)]
-    nodes = [xxhash.xxh3_128_digest(s) for s in sets]
-    return pa.StructArray.from_arrays([pa.array(nodes, pa.binary()), pa.array(sets, pa.binary())], names=["node", "shingles"])
+def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The full set of each node, from one document that has it."""
+    for batch in batches:
+        for node, shingles in zip(batch.column("node").to_pylist(), shingle_sets(batch.column("text"))):
+            if xxhash.xxh3_128_digest(shingles.tobytes()) == node:
+                yield pa.RecordBatch.from_arrays([pa.array([node], pa.binary()), pa.array([shingles.tobytes()], pa.binary())], names=["node", "shingles"])
+
+
+def _linked(shared: np.ndarray | int, sizes: np.ndarray | int) -> np.ndarray | bool:
+    """Whether sets with so many ``shared`` shingles and ``sizes`` together are linked."""
+    return 100 * shared >= PERCENT * (sizes - shared)
 
 
 def _alike(left: pa.Array, right: pa.Array) -> pa.Array:
     out = []
     for a, b in zip(left, right):
-        a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-        both = np.sort(np.concatenate([a, b]), kind="stable")
-        shared = int(np.count_nonzero(both[1:] == both[:-1]))
-        out.append(100 * shared >= PERCENT * (len(both) - shared))
+        both = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b)]), kind="stable")
+        out.append(_linked(int(np.count_nonzero(both[1:] == both[:-1])), len(both)))
     return pa.array(out, pa.bool_())
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of nodes that are alike, by sketch and then by full sets."""
     sketches = nodes.select("node", "sketch")
     differing = F.aggregate(
@@ -126,18 +134,64 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame
         .where(differing <= _most_bits())
         .select("a", "b")
     )
-    near = stage(near, "near-pairs")
-    wanted = near.select("a").union(near.select("b")).distinct().join(nodes, F.col("a") == F.col("node")).select("node", "key")
-    sets = stage(
-        docs.join(wanted, "key").select("node", F.arrow_udf(_full_set, _SET)("text").alias("own")).where("own.node = node").select("own.*"),
-        "near-sets",
-    )
     return (
         near.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a")
         .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
         .where(F.arrow_udf(_alike, "boolean")("set_a", "set_b"))
         .select("a", "b")
-        .distinct()
+    )
+
+
+def _compare_tile(tile: pa.Table) -> pa.Table:
+    """Links from strays to the tile's other sets, one for each stray and component."""
+    asks = tile.column("asks").to_numpy()
+    nodes, components = tile.column("node").to_pylist(), tile.column("component").to_pylist()
+    sets = [np.frombuffer(x, np.uint64) for x in tile.column("shingles").to_pylist()]
+    strays, others = np.flatnonzero(asks), np.flatnonzero(~asks)
+    found = []
+    if len(strays) and len(others):
+        sizes = np.array([len(sets[i]) for i in others])
+        starts = np.cumsum(sizes) - sizes
+        known, place = np.unique(np.concatenate([sets[i] for i in others]), return_inverse=True)
+        for stray in strays.tolist():
+            own = np.zeros(len(known) + 1, np.int32)
+            at = np.searchsorted(known, sets[stray])
+            at = at[known[np.minimum(at, len(known) - 1)] == sets[stray]]
+            own[at] = 1
+            shared = np.add.reduceat(own[place], starts)
+            links = {components[i]: nodes[i] for i in others[_linked(shared, sizes + len(sets[stray]))].tolist()}
+            links.pop(components[stray], None)
+            found.extend((nodes[stray], node) for node in links.values())
+    a, b = zip(*found) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary())})
+
+
+def _stray_links(members: DataFrame, hubs: DataFrame, labels: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between strays and the components and strays that they share a hub with."""
+    at_hub = hubs.join(labels.withColumnRenamed("node", "hub"), "hub", "left").select("bucket", F.coalesce("component", "hub").alias("main"))
+    own = nodes.join(members.select("node").distinct(), "node").join(labels, "node", "left")
+    own = stage(own.select("node", "n", F.coalesce("component", "node").alias("component")), "near-labels")
+    strays = members.join(at_hub, "bucket").join(own, "node").where("component <> main").select("main", "node", "n", "component").distinct()
+    strays = stage(strays, "near-strays")
+    core = own.withColumn("main", F.col("component")).select(strays.columns)
+    sides = strays.withColumn("asks", F.lit(True)).union(strays.withColumn("asks", F.lit(False))).union(core.withColumn("asks", F.lit(False)))
+
+    blocks = lambda asks: F.ceil(F.sum(F.when(F.col("asks") == asks, F.col("n"))) / TILE).cast("int")
+    sizes = sides.groupBy("main").agg(blocks(True).alias("rows"), blocks(False).alias("columns"), F.count(F.lit(1)).alias("sides"))
+    # One stray (there on both sides) and one node at its hub have been compared already.
+    sizes = sizes.where("rows > 0 and sides > 3")
+    spread = lambda blocks: F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
+    every = lambda blocks: F.sequence(F.lit(0), F.col(blocks) - 1)
+    tiles = (
+        sides.join(sizes, "main")
+        .withColumn("row", F.explode(F.when(F.col("asks"), F.array(spread("rows"))).otherwise(every("rows"))))
+        .withColumn("column", F.explode(F.when(F.col("asks"), every("columns")).otherwise(F.array(spread("columns")))))
+    )
+    return (
+        tiles.join(sets, "node")
+        .select("main", "row", "column", "asks", "node", "component", "shingles")
+        .groupBy("main", "row", "column")
+        .applyInArrow(_compare_tile, "a binary, b binary")
     )
 
 
@@ -151,7 +205,7 @@ def near_duplicates(docs: DataFrame, key: Column | str = "doc_id", text: str = "
     docs = docs.select((F.col(key) if isinstance(key, str) else key).alias("key"), F.col(text).alias("text"))
     rows = stage(docs.select("key", F.arrow_udf(_sketched, _SKETCH)("text").alias("own")).select("key", "own.*"), "sketches")
     nodes = stage(
-        rows.where("n > 0").groupBy("node").agg(F.min("key").alias("key"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")),
+        rows.where("n > 0").groupBy("node").agg(F.min("key").alias("key"), F.first("n").alias("n"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")),
         "near-nodes",
     )
 
@@ -159,36 +213,15 @@ def near_duplicates(docs: DataFrame, key: Column | str = "doc_id", text: str = "
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stage(members.join(shared, "bucket"), "near-buckets")
+    wanted = members.select("node").distinct().join(nodes, "node").select("node", "key")
+    sets = stage(docs.join(wanted, "key").select("node", "text").mapInArrow(_full_sets, "node binary, shingles binary"), "near-sets")
+
     central = members.groupBy("node").agg(F.sum("size").alias("weight"))
     ranked = members.join(central, "node").select("bucket", F.struct("weight", "node").alias("rank"))
-    hubs = ranked.groupBy("bucket").agg(F.max("rank")["node"].alias("hub"))
-    tested = stage(
-        members.join(hubs, "bucket").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct(),
-        "near-hubs",
-    )
-    links = stage(_confirmed(tested, nodes, docs), "near-links")
-    labels = connected_components(links)
-
-    # Members of a bucket outside its hub's component against all that are not in theirs.
-    labelled = (
-        members.join(labels, "node", "left")
-        .join(hubs, "bucket")
-        .join(labels.select(F.col("node").alias("hub"), F.col("component").alias("hub_component")), "hub", "left")
-        .select("bucket", "node", F.coalesce("component", "node").alias("component"), F.coalesce("hub_component", "hub").alias("main"))
-    )
-    mixed = labelled.where("component <> main").select("bucket").distinct()
-    labelled = stage(labelled.join(mixed, "bucket"), "near-apart")
-    apart = labelled.where("component <> main").select("bucket", F.col("node").alias("a"), F.col("component").alias("component_a"))
-    others = labelled.select("bucket", F.col("node").alias("b"), F.col("component").alias("component_b"), "main")
-    rest = (
-        apart.join(others, "bucket")
-        # Two members outside the main component meet once.
-        .where("component_a <> component_b and (component_b = main or a < b)")
-        .select("a", "b")
-        .distinct()
-        .join(tested.union(tested.select("b", "a")), ["a", "b"], "left_anti")
-    )
-    links = links.union(_confirmed(rest, nodes, docs))
+    hubs = stage(ranked.groupBy("bucket").agg(F.max("rank")["node"].alias("hub")), "near-hubs")
+    first = members.join(hubs, "bucket").where("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+    links = stage(_confirmed(first, nodes, sets), "near-links")
+    links = links.union(_stray_links(members, hubs, connected_components(links), nodes, sets))
     labels = connected_components(links)
 
     alone = F.col("n") == 0
