@@ -12,8 +12,9 @@ gets the same order from two smaller parts:
 * *Parse.*  Phrases whose trigger occurs once in the corpus repeat nothing.
   Phrases that are equal as a whole repeat in all their strings.
 * *Dictionary.*  What is left are different phrases with one trigger: places where a
-  repeat begins or ends.  Only the strings of these phrases, each phrase taken
-  once, are put in order one by one, so copies cost nothing here.
+  repeat begins or ends.  Each of these is taken once, so copies cost nothing
+  here, and cut into runs of ``RUN`` strings.  The strings of a run share a
+  core.  Only runs whose core occurs twice are put in order string by string.
 
 Equality is judged by hashes: 128 bits for phrases and for single strings.  All counts are
 combined before the shuffle, so a passage in a third of all documents is no burden.
@@ -36,12 +37,14 @@ from tideflow.sources.tables import read_table
 LENGTH = 200
 #: Bytes that a trigger's hash covers.
 GRAM = 32
+#: Strings that are looked at together where a repeat begins or ends.
+RUN = 32
 #: Bytes read at once; longer texts are read in parts that overlap.
 PART_BYTES = 2 << 20
 
 _ID = "doc bigint, mark int"
-_PHRASES = f"{_ID}, low int, high int, gram bigint, phrase bigint, copies int"
-_STRINGS = f"{_ID}, at int, gram bigint, string bigint, copies int, open boolean"
+_PHRASES = f"{_ID}, low int, high int, trigger int, gram bigint, phrase bigint, copies int"
+_RUNS = f"{_ID}, low int, core bigint, strings array<bigint>, copies int, open boolean"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _PLACE = np.uint64((1 << 24) - 1)
@@ -96,9 +99,9 @@ def _parts(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray,
 
 
 def phrases(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Phrases of texts that lie in a row: text, first and last string start, hash of the trigger and of the phrase."""
+    """Phrases of texts that lie in a row: text, first and last string start, place of the trigger, hashes of trigger and phrase."""
     if len(data) < LENGTH:
-        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.int64, np.uint64, np.uint64))
     hashed = Hashed(data)
     grams = hashed.of_length(GRAM)
     order = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)
@@ -113,7 +116,7 @@ def phrases(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     high = np.flatnonzero(whole[1:-1] & (new[1:] | ~whole[2:]))
     at = trigger[low]
     shape = ((high - low) * 256 + (at - low)).astype(np.uint64)
-    return text[low], low, high, grams[at], words.mix(hashed.of(low, high + LENGTH) + shape * _BASE)
+    return text[low], low, high, at, grams[at], words.mix(hashed.of(low, high + LENGTH) + shape * _BASE)
 
 
 def _columns(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
@@ -125,7 +128,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         doc, mark = batch.column("doc"), batch.column("mark")
         for data, offsets, numbers, skipped in _parts(*words.utf8(batch.column("text"))):
-            text, low, high, gram, phrase = phrases(data, offsets)
+            text, low, high, trigger, gram, phrase = phrases(data, offsets)
             order = np.lexsort((gram, phrase))
             first = np.ones(len(order), bool)
             first[1:] = (phrase[order[1:]] != phrase[order[:-1]]) | (gram[order[1:]] != gram[order[:-1]])
@@ -136,7 +139,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             joined[1:] = known[1:] & known[:-1] & (low[1:] == high[:-1] + 1)
             begins = np.flatnonzero(~joined)
             ends = np.append(begins[1:], len(order)) - 1 if len(begins) else begins
-            text, low, high, known = text[begins], low[begins], high[ends], known[begins]
+            text, low, high, trigger, known = text[begins], low[begins], high[ends], trigger[begins], known[begins]
             shift = skipped[text] - offsets[text]
             rows = pa.array(numbers[text])
             yield pa.RecordBatch.from_arrays(
@@ -145,42 +148,53 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     mark.take(rows),
                     pa.array((low + shift).astype(np.int32)),
                     pa.array((high + shift).astype(np.int32)),
+                    pa.array((trigger + shift).astype(np.int32)),
                     pa.array(gram[begins].view(np.int64), mask=known),
                     pa.array(phrase[begins].view(np.int64), mask=known),
                     pa.array(copies[begins]),
                 ],
-                names=["doc", "mark", "low", "high", "gram", "phrase", "copies"],
+                names=["doc", "mark", "low", "high", "trigger", "gram", "phrase", "copies"],
             )
 
 
 def _spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every single string of the phrases asked for."""
+    """The runs of the phrases asked for, with the hash of every string in them."""
     for batch in batches:
         data, offsets = words.utf8(batch.column("text"))
         asked = batch.column("asked")
-        bounds = asked.offsets.to_numpy()
+        bounds = asked.offsets.to_numpy() - asked.offsets[0].as_py()
         asked = asked.flatten()
-        low, high, gram, copies, is_open = (asked.field(n).to_numpy(zero_copy_only=False) for n in ("low", "high", "gram", "copies", "open"))
-        bounds = bounds - bounds[0]
+        fields = [asked.field(n).to_numpy(zero_copy_only=False) for n in ("low", "high", "trigger", "gram", "copies", "open")]
         for row in range(len(batch)):
-            mine = slice(bounds[row], bounds[row + 1])
-            first, size = low[mine].astype(np.int64), (high[mine] - low[mine] + 1).astype(np.int64)
-            from_, to = int(first.min()), int((first + size).max()) + LENGTH
-            hashed = Hashed(data[offsets[row] + from_ : min(offsets[row] + to, offsets[row + 1])])
-            at = np.repeat(first - (np.cumsum(size) - size), size) + np.arange(size.sum())
-            string = hashed.of(at - from_, at - from_ + LENGTH)
-            n = len(at)
+            low, high, trigger, gram, copies, is_open = (x[bounds[row] : bounds[row + 1]] for x in fields)
+            low, high, trigger = (x.astype(np.int64) for x in (low, high, trigger))
+            base = int(low.min())
+            hashed = Hashed(data[offsets[row] + base : min(offsets[row] + int(high.max()) + LENGTH, offsets[row + 1])])
+
+            # Runs are counted from the trigger, so that equal strings are in equal runs.
+            nearest = (trigger - high) // RUN
+            runs = (trigger - low) // RUN - nearest + 1
+            of = np.repeat(np.arange(len(low)), runs)
+            number = np.arange(len(of)) - np.repeat(np.cumsum(runs) - runs, runs) + nearest[of]
+            last = trigger[of] - number * RUN
+            core = hashed.of(last - base, last - base + LENGTH - RUN + 1) + gram[of].view(np.uint64) * _BASE + number.astype(np.uint64)
+            first, last = np.maximum(last - RUN + 1, low[of]), np.minimum(last, high[of])
+
+            size = last - first + 1
+            total = np.concatenate([[0], np.cumsum(size)])
+            at = np.arange(total[-1]) + np.repeat(first - base - total[:-1], size)
+            rows = pa.array(np.full(len(of), row))
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc").take(pa.array(np.full(n, row))),
-                    batch.column("mark").take(pa.array(np.full(n, row))),
-                    pa.array(at.astype(np.int32)),
-                    pa.array(np.repeat(gram[mine], size)),
-                    pa.array(string.view(np.int64)),
-                    pa.array(np.repeat(copies[mine], size).astype(np.int32)),
-                    pa.array(np.repeat(is_open[mine], size).astype(bool)),
+                    batch.column("doc").take(rows),
+                    batch.column("mark").take(rows),
+                    pa.array(first.astype(np.int32)),
+                    pa.array(words.mix(core).view(np.int64)),
+                    words.lists(hashed.of(at, at + LENGTH).view(np.int64), total),
+                    pa.array(copies[of].astype(np.int32)),
+                    pa.array(is_open[of].astype(bool)),
                 ],
-                names=["doc", "mark", "at", "gram", "string", "copies", "open"],
+                names=["doc", "mark", "low", "core", "strings", "copies", "open"],
             )
 
 
@@ -231,7 +245,7 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
     parsed = stage(parsed.join(shared, "gram"), "shared-phrases")
     dictionary = stage(
         parsed.groupBy("gram", "phrase").agg(
-            F.sum("copies").cast("int").alias("n"), F.min(F.struct("doc", "mark", "low", "high")).alias("sample")
+            F.sum("copies").cast("int").alias("n"), F.min(F.struct("doc", "mark", "low", "high", "trigger")).alias("sample")
         ),
         "dictionary",
     )
@@ -240,12 +254,20 @@ def repeated_strings(texts: DataFrame) -> DataFrame:
     several = dictionary.groupBy("gram").agg(F.count(F.lit(1)).alias("forms")).where("forms > 1").select("gram")
     asked = (
         dictionary.join(several, "gram")
-        .groupBy("sample.doc", "sample.mark")
-        .agg(F.collect_list(F.struct("sample.low", "sample.high", "gram", F.col("n").alias("copies"), (F.col("n") == 1).alias("open"))).alias("asked"))
+        .select("sample.*", "gram", F.col("n").alias("copies"), (F.col("n") == 1).alias("open"))
+        .groupBy("doc", "mark")
+        .agg(F.collect_list(F.struct("low", "high", "trigger", "gram", "copies", "open")).alias("asked"))
     )
-    strings = stage(_matched(texts, asked).mapInArrow(_spell, _STRINGS), "strings")
-    twice = strings.groupBy("gram", "string").agg(F.sum("copies").alias("n")).where("n > 1").select("gram", "string")
-    single = strings.where("open").join(twice, ["gram", "string"]).select("doc", "mark", F.col("at").alias("low"), F.col("at").alias("high"))
+    runs = stage(_matched(texts, asked).mapInArrow(_spell, _RUNS), "runs")
+    cores = runs.groupBy("core").agg(F.sum("copies").alias("n"), F.bool_or("open").alias("any")).where("n > 1 and any").select("core")
+    strings = stage(
+        runs.join(cores, "core")
+        .select("doc", "mark", "low", "core", "copies", "open", F.posexplode("strings").alias("place", "string"))
+        .select("doc", "mark", (F.col("low") + F.col("place")).alias("low"), "core", "string", "copies", "open"),
+        "strings",
+    )
+    twice = strings.groupBy("core", "string").agg(F.sum("copies").alias("n")).where("n > 1").select("core", "string")
+    single = strings.where("open").join(twice, ["core", "string"]).select("doc", "mark", "low", F.col("low").alias("high"))
     return known.union(alike).union(single)
 
 
