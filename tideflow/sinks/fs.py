@@ -10,6 +10,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Session setting that deletes a query's shuffle files as soon as it has ended.
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -79,7 +82,13 @@ def stage_at(rows: DataFrame, name: str) -> tuple[DataFrame, str]:
     once nothing reads the staged rows any more."""
     spark = rows.sparkSession
     path = shared_work_dir(spark, name)
-    rows.write.parquet(path)
+    # Nothing reads this plan's shuffle files again once its rows are written.
+    before = spark.conf.get(_DROP_SHUFFLES, "false")
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path), path
 
 
