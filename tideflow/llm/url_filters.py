@@ -47,7 +47,7 @@ class Level:
     words: list[int]
 
     def knows(self, key: Column) -> Column:
-        words, size = F.lit(self.words), 64 * len(self.words)
+        words, size = F.lit(self.words).cast("array<bigint>"), 64 * len(self.words)
         known = F.lit(True)
         for bit in _bits(key, self.number, self.hashes, size):
             word = F.get(words, F.shiftright(bit, 6).cast("int"))
