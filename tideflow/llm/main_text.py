@@ -93,7 +93,8 @@ class Page(HTMLParser):
         self.pieces: list[str] = []
         self.linked = self.link = self.article = 0
         self.left_out, self.depth = "", 0  # the element being left out, and how many of its kind are open
-        self.feed(html)
+        comment = html.rfind("<!--")
+        self.feed(html if comment < 0 or html.find("-->", comment) > 0 else html[:comment])
         self.close()
         self.end_block()
 
