@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideflow.llm import words
-from tideflow.sinks.fs import stage
+from tideflow.sinks.fs import remove, stage, stage_at
 from tideflow.sources.tables import read_table
 
 #: Bytes of a string that counts as repeated.
@@ -237,38 +237,48 @@ def _cut(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> pa.Array:
 
 
 def repeated_strings(texts: DataFrame) -> DataFrame:
-    """Where repeated strings start: ``doc``, ``mark``, ``low``, ``high`` (inclusive) for ``texts`` of doc, mark and text."""
-    rows = stage(texts.mapInArrow(_parse, _PHRASES), "phrases")
-    known, parsed = rows.where("gram is null").select("doc", "mark", "low", "high"), rows.where("gram is not null")
+    """Where repeated strings start: ``spans`` of first and last start for each ``doc`` and ``mark`` that has any.
 
+    ``texts`` has the columns doc, mark and text.  Every table is deleted as soon as the next one is written.
+    """
+    spark, place = texts.sparkSession, ("doc", "mark", "low", "high")
+    rows, rows_path = stage_at(texts.mapInArrow(_parse, _PHRASES), "phrases")
+    known = stage(rows.where("gram is null").select(*place), "known-spans")
+    parsed = rows.where("gram is not null")
     shared = parsed.groupBy("gram").agg(F.sum("copies").alias("n")).where("n > 1").select("gram")
-    parsed = stage(parsed.join(shared, "gram"), "shared-phrases")
-    dictionary = stage(
-        parsed.groupBy("gram", "phrase").agg(
-            F.sum("copies").cast("int").alias("n"), F.min(F.struct("doc", "mark", "low", "high", "trigger")).alias("sample")
-        ),
+    parsed, parsed_path = stage_at(parsed.join(shared, "gram"), "shared-phrases")
+    remove(spark, rows_path)
+
+    forms, forms_path = stage_at(
+        parsed.groupBy("gram", "phrase").agg(F.sum("copies").cast("int").alias("n"), F.min(F.struct(*place, "trigger")).alias("sample")),
         "dictionary",
     )
-    alike = parsed.join(dictionary.where("n > 1").select("gram", "phrase"), ["gram", "phrase"]).select("doc", "mark", "low", "high")
+    alike = stage(parsed.join(forms.where("n > 1").select("gram", "phrase"), ["gram", "phrase"]).select(*place), "alike-spans")
+    remove(spark, parsed_path)
 
-    several = dictionary.groupBy("gram").agg(F.count(F.lit(1)).alias("forms")).where("forms > 1").select("gram")
+    several = forms.groupBy("gram").agg(F.count(F.lit(1)).alias("forms")).where("forms > 1").select("gram")
     asked = (
-        dictionary.join(several, "gram")
+        forms.join(several, "gram")
         .select("sample.*", "gram", F.col("n").alias("copies"), (F.col("n") == 1).alias("open"))
         .groupBy("doc", "mark")
         .agg(F.collect_list(F.struct("low", "high", "trigger", "gram", "copies", "open")).alias("asked"))
     )
-    runs = stage(_matched(texts, asked).mapInArrow(_spell, _RUNS), "runs")
+    runs, runs_path = stage_at(_matched(texts, asked).mapInArrow(_spell, _RUNS), "runs")
+    remove(spark, forms_path)
     cores = runs.groupBy("core").agg(F.sum("copies").alias("n"), F.bool_or("open").alias("any")).where("n > 1 and any").select("core")
-    strings = stage(
+    strings, strings_path = stage_at(
         runs.join(cores, "core")
         .select("doc", "mark", "low", "core", "copies", "open", F.posexplode("strings").alias("place", "string"))
         .select("doc", "mark", (F.col("low") + F.col("place")).alias("low"), "core", "string", "copies", "open"),
         "strings",
     )
+    remove(spark, runs_path)
     twice = strings.groupBy("core", "string").agg(F.sum("copies").alias("n")).where("n > 1").select("core", "string")
     single = strings.where("open").join(twice, ["core", "string"]).select("doc", "mark", "low", F.col("low").alias("high"))
-    return known.union(alike).union(single)
+    found = known.union(alike).union(single)
+    spans = stage(found.groupBy("doc", "mark").agg(F.collect_list(F.struct("low", "high")).alias("spans")), "spans")
+    remove(spark, strings_path)
+    return spans
 
 
 def _matched(texts: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
@@ -292,8 +302,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", who
         F.hash(text).alias("mark"),
         F.coalesce(F.col(text), F.lit("")).alias("text"),
     )
-    found = repeated_strings(rows.select("doc", "mark", "text"))
-    spans = found.groupBy("doc", "mark").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
+    spans = repeated_strings(rows.select("doc", "mark", "text"))
 
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return _cut(texts, spans, whole_characters)
