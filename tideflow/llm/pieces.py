@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding by suffix-array matching.
 
 Pieces never reach over the start of a word (a run of spaces and what follows), so each
-different word of a batch is encoded once.  The words' text is indexed by a suffix array, and a
+different word is encoded once.  The text of a batch's new words is indexed by a suffix array, and a
 binary search finds every place of every piece.  These occurrences are the edges of a
 graph over text positions, and relaxing them in order of their ends finds the encoding.
 
@@ -28,9 +28,9 @@ from tideflow.llm import words
 from tideflow.sources.tables import read_table
 
 #: Bytes of text that are encoded together.
-TOGETHER = 8 << 20
-#: Remembered pairs of pieces; the memory is emptied beyond this.
-MOST_PAIRS = 2_000_000
+TOGETHER = 2 << 20
+#: Remembered words, and pairs of pieces; each memory is emptied beyond this.
+MOST_WORDS, MOST_PAIRS = 1_000_000, 1_000_000
 
 #: Size of the table of pairs met lately.
 _SLOT_BITS = 22
@@ -40,6 +40,35 @@ _SPACE = "▁"
 _END = b"\xfe"
 
 
+@dataclass
+class KnownWords:
+    """Words encoded before, by hash; all are forgotten when there are more than ``MOST_WORDS``."""
+
+    hashes: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))  # sorted
+    starts: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    sizes: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    ids: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int32))
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Place of each word, or -1."""
+        if not len(self.hashes):
+            return np.full(len(hashes), -1)
+        place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[place] == hashes, place, -1)
+
+    def add(self, hashes: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> None:
+        every = np.concatenate([self.hashes, hashes])
+        order = np.argsort(every, kind="stable")
+        self.hashes = every[order]
+        self.starts = np.concatenate([self.starts, bounds[:-1] + len(self.ids)])[order]
+        self.sizes = np.concatenate([self.sizes, np.diff(bounds)])[order]
+        self.ids = np.concatenate([self.ids, ids])
+
+    def trim(self) -> None:
+        if len(self.hashes) > MOST_WORDS:
+            self.__init__()
+
+
 @dataclass
 class Pieces:
     """A byte-pair model: the pieces with their scores, and the ids of single bytes."""
@@ -49,6 +78,7 @@ class Pieces:
     byte_ids: list[int] | np.ndarray
     spelled: list[bytes]  # the bytes that each id stands for
     pairs: dict[tuple[int, int], bool] = field(default_factory=dict)
+    known: KnownWords = field(default_factory=KnownWords)
 
     @classmethod
     def load(cls, path: str) -> Pieces:
@@ -178,13 +208,19 @@ class Pieces:
             new[offsets[:-1][np.diff(offsets) > 0]] = True
             starts = np.flatnonzero(new)
             ends = np.append(starts[1:], len(data))
-            _, first, word = np.unique(words.hash_words(data, starts, ends), return_index=True, return_inverse=True)
-            text = np.frombuffer(b"".join(data[a:b].tobytes() + _END for a, b in zip(starts[first], ends[first])), np.uint8)
-            sizes = ends[first] - starts[first] + 1
-            found, bounds = self.encode_words(text, np.cumsum(sizes) - sizes)
-            size = np.diff(bounds)[word]
+            different, first, word = np.unique(words.hash_words(data, starts, ends), return_index=True, return_inverse=True)
+            place = self.known.find(different)
+            new = place < 0
+            if new.any():
+                first = first[new]
+                text = np.frombuffer(b"".join(data[a:b].tobytes() + _END for a, b in zip(starts[first], ends[first])), np.uint8)
+                sizes = ends[first] - starts[first] + 1
+                self.known.add(different[new], *self.encode_words(text, np.cumsum(sizes) - sizes))
+                place = self.known.find(different)
+            size, from_ = self.known.sizes[place][word], self.known.starts[place][word]
             total = np.concatenate([[0], np.cumsum(size)])
-            ids.append(found[np.arange(total[-1]) + np.repeat(bounds[word] - total[:-1], size)])
+            ids.append(self.known.ids[np.arange(total[-1]) + np.repeat(from_ - total[:-1], size)])
+            self.known.trim()
             counts.extend((total[np.searchsorted(starts, offsets[1:])] + counts[-1]).tolist() if len(starts) else [counts[-1]] * (len(offsets) - 1))
         return words.lists(np.concatenate(ids), np.array(counts))
 
