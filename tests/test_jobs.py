@@ -9,9 +9,11 @@ import math
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tideflow.operators import graph, rollups, slots
+from tideflow.operators.components import connected_components
 from tideflow.plans import day_run, queries, refresh
 from tideflow.plans.cityflow import CityFlow
 from tideflow.sinks import writers
@@ -61,6 +63,36 @@ def test_day_run_restart_and_rerun(spark, data_dir, tmp_out):
     assert _mtimes(tmp_out, first_day) != before
 
 
+def test_a_rerun_with_fewer_pings_leaves_no_old_slots(spark, data_dir, tmp_out):
+    folder, day = os.path.join(data_dir, "sf0.001"), dt.date(2015, 4, 1)
+    pings, districts = read_pings(spark, folder), read_districts(spark, folder)
+    day_run.run_days(spark, pings, districts, tmp_out, days=[day])
+    morning = pings.filter(F.hour("receive_time") < 12)
+    day_run.run_days(spark, morning, districts, tmp_out, days=[day], rerun=True)
+    for product in ("district_ping_count_by_id", "od_counts_by_id", "grid_count_001", "district_tide"):
+        slots_left = {p.rsplit("slot=", 1)[1] for p in glob.glob(f"{tmp_out}/{product}/day={day}/slot=*")}
+        assert slots_left and all(int(slot[:2]) < 12 for slot in slots_left)
+
+
+def test_a_stopped_run_goes_on_with_the_missing_days(spark, data_dir, tmp_out, monkeypatch):
+    folder = os.path.join(data_dir, "sf0.001")
+    write, seen = day_run.write_products, []
+
+    def stops_on_the_second_day(city, out_root, day):
+        seen.append(day)
+        if len(seen) == 2:
+            raise RuntimeError("stopped")
+        write(city, out_root, day)
+
+    monkeypatch.setattr(day_run, "write_products", stops_on_the_second_day)
+    with pytest.raises(RuntimeError):
+        day_run.city_flow_day_run(spark, folder, tmp_out)
+    finished = _mtimes(tmp_out, seen[0])
+    ranges = day_run.city_flow_day_run(spark, folder, tmp_out)
+    assert seen[2] == seen[1] and _mtimes(tmp_out, seen[0]) == finished
+    assert _same(ranges, queries.product_value_range(spark, folder))
+
+
 def test_refresh_merges_once_and_only_touched_slots(spark, data_dir, tmp_out):
     folder = os.path.join(data_dir, "sf0.001")
     pings, districts = read_pings(spark, folder), read_districts(spark, folder)
@@ -104,16 +136,43 @@ def test_flow_rank_and_components_against_brute_force(spark):
     )
     expected = _power_iteration([1, 2, 3, 5, 6, 7, 8, 9], [e for e in edges if None not in e[:2]] + [(9, 9, 1.0)])
     exact = {r.district_id: r.rank for r in graph.district_flow_rank(matrix).collect()}
-    iterative = {r.district_id: r.rank for r in graph.flow_rank(matrix, tolerance=1e-13).collect()}
     for k, v in expected.items():
         assert math.isclose(exact[k], v, rel_tol=1e-9)
-        assert math.isclose(iterative[k], v, rel_tol=1e-9)
     assert math.isclose(sum(exact.values()), 1.0)
 
     want = {1: (1, 3), 2: (1, 3), 3: (1, 3), 5: (5, 2), 6: (5, 2), 7: (7, 1), 8: (8, 1), 9: (9, 1)}
-    for fn in (graph.district_flow_components, graph.connected_components):
-        got = {r.district_id: (r.component, r.size) for r in fn(matrix).collect()}
-        assert got == want
+    got = {r.district_id: (r.component, r.size) for r in graph.district_flow_components(matrix).collect()}
+    assert got == want
+
+
+def test_components_of_a_long_chain_and_a_hub(spark):
+    chain = spark.range(200).selectExpr("id as a", "id + 1 as b")
+    hub = spark.range(1000, 3000).selectExpr("id as a", "5000L as b")
+    found = connected_components(chain.union(hub)).groupBy("component").count().collect()
+    assert {(r.component, r["count"]) for r in found} == {(0, 200), (1000, 2000)}
+
+
+def test_samples_do_not_depend_on_how_the_table_is_cut(spark, data_dir):
+    pings = read_pings(spark, os.path.join(data_dir, "sf0.01"))
+    once = slots.sample_pings(pings)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        again = slots.sample_pings(read_pings(spark, os.path.join(data_dir, "sf0.01")))
+        assert _same(once, again)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    n, k = pings.count(), once.count()
+    assert abs(k - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
+
+
+def _position_scans(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return sum("FileScan" in line and "longitude" in line.split("Batched")[0] for line in plan.splitlines())
+
+
+@pytest.mark.parametrize("name", ["od_flow", "od_net_by_id", "district_tide_by_id", "daily_district_tide_by_id"])
+def test_flows_and_tide_read_positions_once(spark, data_dir, name):
+    assert _position_scans(getattr(queries, name)(spark, os.path.join(data_dir, "sf0.001"))) == 1
 
 
 def test_approximations_stay_within_their_bounds(spark, data_dir):

@@ -110,7 +110,7 @@ def test_tide_drops_districts_missing_one_side(spark):
         ("2", "B", 0.0, 0.0, [square(1.0, 0.0, 1.0)]),
         ("3", "C", 0.0, 0.0, [square(2.0, 0.0, 1.0)]),
     ]))
-    keys = flows.district_tide_keys(flows.origin_totals(od), flows.destination_totals(od), d)
+    keys = flows.district_tide_keys(od, d)
     by_id = flows.by_shape_rows(keys, d, "objectid", "i").collect()
     assert [(r.i, r.c) for r in by_id] == [("3", -1.0)]
 

@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 # A base-10 integer with optional sign, surrounded by optional white space.
 INTEGER_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
+# Times end with the text (``\z``); ``$`` would also match before a final line break.
 # 'yyyy-MM-dd HH:mm:ss' with an optional fraction of 1 to 6 digits.
-TIMESTAMP_FRACTION_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+TIMESTAMP_FRACTION_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 # Exactly 'yyyy-MM-dd HH:mm:ss'.
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 _MAX_DOUBLE = sys.float_info.max
 

@@ -96,11 +96,6 @@ def last_seen(tagged: DataFrame) -> DataFrame:
     return last_seen_of(endpoints(tagged))
 
 
-def od_pairs(tagged: DataFrame) -> DataFrame:
-    """Every (first district, last district) pair of every car and slot, with centres."""
-    return pairs_from_endpoints(endpoints(tagged))
-
-
 def pairs_from_endpoints(ep: DataFrame) -> DataFrame:
     """Explode each car's origins against its destinations (tied districts give several pairs)."""
     o = ep.select(*_SLOT, "car_id", F.explode("origins").alias("o"), "destinations")
@@ -136,17 +131,18 @@ def od_counts_by_id(pairs: DataFrame) -> DataFrame:
 
 
 def _net(od: DataFrame, keys: list[str]) -> DataFrame:
-    """count(A->B) - count(B->A) for every pair that has a reverse row (NULL ids never match)."""
-    a = od.alias("a")
-    b = od.select(*_SLOT, F.col("o_id").alias("r_o"), F.col("d_id").alias("r_d"), F.col("count").alias("r_count")).alias("b")
-    cond = (
-        (F.col("a.day") == F.col("b.day"))
-        & (F.col("a.slot") == F.col("b.slot"))
-        & (F.col("b.r_o") == F.col("a.d_id"))
-        & (F.col("b.r_d") == F.col("a.o_id"))
-    )
-    return a.join(b, cond).select(
-        *[F.col(f"a.{k}") for k in _SLOT + keys], (F.col("a.count") - F.col("b.r_count")).alias("c")
+    """count(A->B) - count(B->A) for every pair that has a reverse row (NULL ids never match).
+
+    Both directions of a pair meet in one group: at most a few rows (one per
+    centre of either district), so the OD counts are read once, without a self-join.
+    """
+    both = od.filter(F.col("o_id").isNotNull() & F.col("d_id").isNotNull())
+    ends = [F.least("o_id", "d_id").alias("low"), F.greatest("o_id", "d_id").alias("high")]
+    rows = both.groupBy(*_SLOT, *ends).agg(F.collect_list(F.struct(*keys, "count")).alias("rows"))
+    row = rows.select(*_SLOT, F.explode("rows").alias("a"), "rows")
+    reverse = F.filter("rows", lambda b: (b["o_id"] == F.col("a.d_id")) & (b["d_id"] == F.col("a.o_id")))
+    return row.select(*_SLOT, "a", F.explode(reverse).alias("b")).select(
+        *_SLOT, *[F.col(f"a.{k}") for k in keys], (F.col("a.count") - F.col("b.count")).alias("c")
     )
 
 
@@ -186,17 +182,28 @@ def destination_totals(od: DataFrame) -> DataFrame:
     )
 
 
-def tide_by_district_id(origins: DataFrame, destinations: DataFrame) -> DataFrame:
-    """(day, slot, id, c = leaving - arriving) for ids that have both sides."""
-    o = origins.alias("o")
-    d = destinations.alias("d")
-    cond = (F.col("o.day") == F.col("d.day")) & (F.col("o.slot") == F.col("d.slot")) & (F.col("o.id") == F.col("d.id"))
-    return o.join(d, cond).select("o.day", "o.slot", "o.id", (F.col("o.count") - F.col("d.count")).alias("c"))
+def tide_by_district_id(od: DataFrame) -> DataFrame:
+    """(day, slot, id, c = leaving - arriving) for ids that have both sides.
+
+    Each OD row counts once for its origin and once for its destination, so one
+    aggregate gives both totals.  An id with several centres pairs each centre's
+    leaving total with each centre's arriving total.
+    """
+    side = lambda end, leaving: F.struct(
+        F.col(f"{end}_id").alias("id"), F.col(f"{end}_cx").alias("cx"), F.col(f"{end}_cy").alias("cy"), F.lit(leaving).alias("leaving")
+    )
+    ends = od.select(*_SLOT, "count", F.explode(F.array(side("o", True), side("d", False))).alias("end"))
+    totals = ends.filter(F.col("end.id").isNotNull()).groupBy(*_SLOT, "end").agg(F.sum("count").alias("count"))
+    total = lambda leaving: F.collect_list(F.when(F.col("end.leaving") == leaving, F.col("count")))
+    per_id = totals.groupBy(*_SLOT, F.col("end.id").alias("id")).agg(total(True).alias("left"), total(False).alias("arrived"))
+    return per_id.select(*_SLOT, "id", F.explode("left").alias("left"), "arrived").select(
+        *_SLOT, "id", "left", F.explode("arrived").alias("arrived")
+    ).select(*_SLOT, "id", (F.col("left") - F.col("arrived")).alias("c"))
 
 
-def district_tide_keys(origins: DataFrame, destinations: DataFrame, districts: DataFrame) -> DataFrame:
+def district_tide_keys(od: DataFrame, districts: DataFrame) -> DataFrame:
     """Distinct (day, slot, polygon key, c) of the tide, one polygon per district row of the id."""
-    t = tide_by_district_id(origins, destinations)
+    t = tide_by_district_id(od)
     shapes = districts.select("district_id", "shape_key")
     return t.join(shapes, t["id"] == shapes["district_id"]).select(*_SLOT, "shape_key", "c").distinct()
 

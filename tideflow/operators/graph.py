@@ -1,265 +1,77 @@
 """Graph analytics over the daily origin-destination matrix.
 
-A day's graph has one node per district id and at most one edge per id pair,
-so its size is bounded by the district map, not by the ping volume.  The
-per-day edge count is measured first; while every day is under
-``MAX_EDGES_PER_DAY`` each day is solved exactly in one ``applyInPandas``
-group (a dense linear solve for the random walk, union-find for components),
-days processed in parallel.  Beyond the bound the distributed iterative
-versions run instead: all days in one DataFrame keyed by ``day``, one join +
-aggregate per iteration, lineage cut by writing each iteration's rows to the
-shared checkpoint folder and reading them back.
+All days are worked on together, keyed by ``day``, with joins and aggregates of
+any size.  The matrix is written to the shared checkpoint folder first, so the
+pings behind it are read once, however many rounds follow.
 """
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from tideflow.operators.components import connected_components
 from tideflow.sinks import fs
 
-# The per-day solvers run in Python workers; ship them by value so the
-# workers need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 DAMPING = 0.85
-MAX_EDGES_PER_DAY = 250_000
-MAX_NODES_PER_DAY = 4_000
-
-
-def _largest_day(matrix: DataFrame) -> tuple[int, int]:
-    """(most edges, most nodes) over the days of an OD matrix."""
-    links = matrix.filter(F.col("o_id").isNotNull() & F.col("d_id").isNotNull())
-    edges = links.groupBy("day").agg(F.count(F.lit(1)).alias("e")).agg(F.max("e")).first()[0] or 0
-    nodes = flow_nodes(matrix).groupBy("day").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
-    return int(edges), int(nodes)
-
-
-def _fits_one_group(matrix: DataFrame) -> bool:
-    edges, nodes = _largest_day(matrix)
-    return edges <= MAX_EDGES_PER_DAY and nodes <= MAX_NODES_PER_DAY
-
-
-def _day_rows(matrix: DataFrame) -> DataFrame:
-    """One row per (day, id pair) plus one row per node (dst NULL), for per-day groups."""
-    links = matrix.filter(F.col("o_id").isNotNull() & F.col("d_id").isNotNull()).select(
-        "day", F.col("o_id").alias("src"), F.col("d_id").alias("dst"), F.col("trips").cast("double").alias("w")
-    )
-    nodes = flow_nodes(matrix).select(
-        "day", F.col("id").alias("src"), F.lit(None).cast("int").alias("dst"), F.lit(None).cast("double").alias("w")
-    )
-    return links.unionByName(nodes)
-
-
-def _rank_one_day(pdf: pd.DataFrame, damping: float) -> pd.DataFrame:
-    ids = np.unique(pdf["src"].to_numpy())
-    n = len(ids)
-    pos = {v: k for k, v in enumerate(ids)}
-    e = pdf[pdf["dst"].notna()]
-    src = np.array([pos[v] for v in e["src"]], dtype=np.int64)
-    dst = np.array([pos[int(v)] for v in e["dst"]], dtype=np.int64)
-    w = e["w"].to_numpy(dtype=float)
-    out = np.zeros(n)
-    np.add.at(out, src, w)
-    # G[v, u] = probability of moving u -> v; dangling columns spread uniformly.
-    g = np.zeros((n, n))
-    np.add.at(g, (dst, src), w / out[src])
-    dangling = out == 0
-    g[:, dangling] = 1.0 / n
-    r = np.linalg.solve(np.eye(n) - damping * g, np.full(n, (1.0 - damping) / n))
-    r = r / r.sum()
-    return pd.DataFrame({"day": pdf["day"].iloc[0], "district_id": ids.astype(np.int32), "rank": r})
-
-
-def _components_one_day(pdf: pd.DataFrame) -> pd.DataFrame:
-    ids = np.unique(pdf["src"].to_numpy())
-    parent = {int(v): int(v) for v in ids}
-
-    def find(v):
-        root = v
-        while parent[root] != root:
-            root = parent[root]
-        while parent[v] != root:
-            parent[v], v = root, parent[v]
-        return root
-
-    e = pdf[pdf["dst"].notna()]
-    for a, b in zip(e["src"].astype(int), e["dst"].astype(int)):
-        if a == b:
-            continue
-        ra, rb = find(a), find(b)
-        if ra != rb:
-            parent[max(ra, rb)] = min(ra, rb)
-    roots = np.array([find(int(v)) for v in ids])
-    sizes = pd.Series(roots).value_counts()
-    return pd.DataFrame(
-        {
-            "day": pdf["day"].iloc[0],
-            "district_id": ids.astype(np.int32),
-            "component": roots.astype(np.int32),
-            "size": sizes.loc[roots].to_numpy().astype(np.int32),
-        }
-    )
-
-
-_RANK_SCHEMA = T.StructType(
-    [T.StructField("day", T.DateType()), T.StructField("district_id", T.IntegerType()), T.StructField("rank", T.DoubleType())]
-)
-_COMPONENT_SCHEMA = T.StructType(
-    [
-        T.StructField("day", T.DateType()),
-        T.StructField("district_id", T.IntegerType()),
-        T.StructField("component", T.IntegerType()),
-        T.StructField("size", T.IntegerType()),
-    ]
-)
-
-
-def district_flow_rank(matrix: DataFrame, damping: float = DAMPING) -> DataFrame:
-    """Damped random-walk score per day and district id (exact per day when the day fits)."""
-    if not _fits_one_group(matrix):
-        return flow_rank(matrix, damping)
-    return _day_rows(matrix).groupBy("day").applyInPandas(lambda pdf: _rank_one_day(pdf, damping), _RANK_SCHEMA)
-
-
-def district_flow_components(matrix: DataFrame) -> DataFrame:
-    """Connected components per day (exact per day when the day fits)."""
-    if not _fits_one_group(matrix):
-        return connected_components(matrix)
-    return _day_rows(matrix).groupBy("day").applyInPandas(_components_one_day, _COMPONENT_SCHEMA)
-
-
-def _staged(df: DataFrame) -> DataFrame:
-    """One iteration's rows written once to the shared checkpoint folder and read back."""
-    return fs.stage(df, "graph_step")
+#: Largest change of a score at which the random walk has settled.
+TOLERANCE = 1e-12
+#: Steps of the random walk between two writes.
+STEPS = 4
 
 
 def flow_nodes(matrix: DataFrame) -> DataFrame:
     """(day, id): the non-null district ids of a daily OD matrix."""
-    ids = matrix.select("day", F.col("o_id").alias("id")).unionByName(matrix.select("day", F.col("d_id").alias("id")))
+    ids = matrix.select("day", F.explode(F.array("o_id", "d_id")).alias("id"))
     return ids.filter(F.col("id").isNotNull()).distinct()
 
 
-def _label_step(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """One round: take the smallest neighbour label, then the label of that label."""
-    from_neighbours = edges.join(labels.withColumnRenamed("id", "src"), ["day", "src"]).select(
-        "day", F.col("dst").alias("id"), "label"
-    )
-    step = labels.unionByName(from_neighbours).groupBy("day", "id").agg(F.min("label").alias("label"))
-    hop = step.select("day", F.col("id").alias("label"), F.col("label").alias("label_of_label"))
-    return step.join(hop, ["day", "label"], "left").select(
-        "day", "id", F.least("label", F.coalesce("label_of_label", "label")).alias("label")
-    )
-
-
-def connected_components(matrix: DataFrame, check_every: int = 2, max_iterations: int = 1000) -> DataFrame:
-    """Per day, the smallest id of each node's connected component and its size.
-
-    Minimum-label propagation over undirected edges (O <> D, both non-null),
-    with each node also adopting the label of its current label's node
-    (pointer jumping), which roughly halves path lengths per round.  Stops when
-    no label changes.
-    """
-    links = matrix.filter(F.col("o_id").isNotNull() & F.col("d_id").isNotNull() & (F.col("o_id") != F.col("d_id")))
-    edges = (
-        links.select("day", F.col("o_id").alias("src"), F.col("d_id").alias("dst"))
-        .unionByName(links.select("day", F.col("d_id").alias("src"), F.col("o_id").alias("dst")))
-        .distinct()
-        .transform(_staged)
-    )
-    labels = flow_nodes(matrix).select("day", "id", F.col("id").alias("label")).transform(_staged)
-    rounds = 0
-    while True:
-        prev = labels
-        for _ in range(check_every):
-            labels = _label_step(edges, labels).transform(_staged)
-        rounds += check_every
-        changed = (
-            labels.alias("n")
-            .join(prev.alias("o"), ["day", "id"])
-            .filter(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        if changed == 0 or rounds >= max_iterations:
-            break
-    sizes = labels.groupBy("day", "label").agg(F.count(F.lit(1)).cast("int").alias("size"))
-    return labels.join(sizes, ["day", "label"]).select(
-        "day", F.col("id").alias("district_id"), F.col("label").alias("component"), "size"
+def district_flow_components(matrix: DataFrame) -> DataFrame:
+    """Per day, the smallest id that each district is linked to by any movement, and the size of its group."""
+    matrix = fs.stage(matrix.select("day", "o_id", "d_id"), "od_matrix")
+    node = lambda end: F.when(F.col(end).isNotNull(), F.struct("day", F.col(end).alias("id")))
+    found = connected_components(matrix.select(node("o_id").alias("a"), node("d_id").alias("b")).filter("a IS NOT NULL AND b IS NOT NULL"))
+    labels = (
+        flow_nodes(matrix)
+        .join(found.select("node.day", "node.id", F.col("component.id").alias("component")), ["day", "id"], "left")
+        .select("day", "id", F.coalesce("component", "id").alias("component"))
     )
+    sizes = labels.groupBy("day", "component").agg(F.count(F.lit(1)).cast("int").alias("size"))
+    return labels.join(sizes, ["day", "component"]).select("day", F.col("id").alias("district_id"), "component", "size")
 
 
-def flow_rank(
-    matrix: DataFrame,
-    damping: float = DAMPING,
-    tolerance: float = 1e-12,
-    check_every: int = 10,
-    max_iterations: int = 400,
-) -> DataFrame:
+def district_flow_rank(matrix: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """Per day, the damped random-walk (PageRank) score of each district id.
 
     Transition probabilities are trips(u, v) / trips out of u over non-null
-    ids, O = D pairs included; nodes with no outgoing trips spread their mass
-    uniformly.  Power iteration for all days at once, checked for convergence
-    (largest change below ``tolerance``) every ``check_every`` steps.
+    ids, O = D pairs included; districts with no outgoing trips spread their mass
+    uniformly.  Each step shrinks the distance to the solution at least by the
+    damping factor, so the walk always settles.
     """
+    matrix = fs.stage(matrix.select("day", "o_id", "d_id", "trips"), "od_matrix")
     links = matrix.filter(F.col("o_id").isNotNull() & F.col("d_id").isNotNull())
-    out_w = links.groupBy("day", F.col("o_id").alias("src")).agg(F.sum("trips").alias("w"))
-    probs = (
-        links.select("day", F.col("o_id").alias("src"), F.col("d_id").alias("dst"), "trips")
-        .join(out_w, ["day", "src"])
-        .select("day", "src", "dst", (F.col("trips") / F.col("w")).alias("p"))
-        .transform(_staged)
+    out = links.groupBy("day", F.col("o_id").alias("src")).agg(F.sum("trips").alias("out"))
+    moves = links.join(out.withColumnRenamed("src", "o_id"), ["day", "o_id"]).select(
+        "day", F.col("o_id").alias("src"), F.col("d_id").alias("id"), (F.col("trips") / F.col("out")).alias("p")
     )
     nodes = flow_nodes(matrix)
-    n_per_day = nodes.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
-    node_info = (
-        nodes.join(n_per_day, "day")
-        .join(out_w.select("day", F.col("src").alias("id"), F.lit(False).alias("dangling")), ["day", "id"], "left")
-        .select("day", "id", "n", F.coalesce(F.col("dangling"), F.lit(True)).alias("dangling"))
-        .transform(_staged)
-    )
-    rank = node_info.select("day", "id", (F.lit(1.0) / F.col("n")).alias("r")).transform(_staged)
-    done = 0
-    while done < max_iterations:
-        prev = rank
-        for _ in range(check_every):
-            contrib = (
-                probs.join(rank.withColumnRenamed("id", "src"), ["day", "src"])
-                .groupBy("day", F.col("dst").alias("id"))
-                .agg(F.sum(F.col("p") * F.col("r")).alias("inflow"))
-            )
-            dangling_mass = (
-                rank.join(node_info.filter("dangling").select("day", "id"), ["day", "id"])
-                .groupBy("day")
-                .agg(F.sum("r").alias("dm"))
-            )
-            rank = (
-                node_info.join(contrib, ["day", "id"], "left")
-                .join(dangling_mass, "day", "left")
-                .select(
-                    "day",
-                    "id",
-                    (
-                        F.lit(1.0 - damping) / F.col("n")
-                        + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.coalesce(F.col("dm"), F.lit(0.0)) / F.col("n"))
-                    ).alias("r"),
-                )
-                .transform(_staged)
+    sizes = nodes.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
+    nodes = nodes.join(sizes, "day").join(out.select("day", F.col("src").alias("id"), "out"), ["day", "id"], "left")
+    moves, nodes = fs.stage(moves, "moves"), fs.stage(nodes.select("day", "id", "n", F.isnull("out").alias("stuck")), "nodes")
+
+    rank, path = nodes.select("day", "id", "n", "stuck", (1 / F.col("n")).alias("r"), F.lit(1.0).alias("before")), None
+    while True:
+        for _ in range(STEPS):
+            stuck = rank.filter("stuck").groupBy("day").agg(F.sum("r").alias("spread"))
+            inflow = moves.join(rank.select("day", F.col("id").alias("src"), "r"), ["day", "src"]).groupBy("day", "id").agg(F.sum(F.col("p") * F.col("r")).alias("inflow"))
+            arrived = F.coalesce("inflow", F.lit(0.0)) + F.coalesce("spread", F.lit(0.0)) / F.col("n")
+            rank = rank.join(inflow, ["day", "id"], "left").join(stuck, "day", "left").select(
+                "day", "id", "n", "stuck", ((1 - damping) / F.col("n") + damping * arrived).alias("r"), F.col("r").alias("before")
             )
-        done += check_every
-        delta = (
-            rank.alias("a")
-            .join(prev.alias("b"), ["day", "id"])
-            .agg(F.max(F.abs(F.col("a.r") - F.col("b.r"))).alias("d"))
-            .first()["d"]
-        )
-        if delta is None or delta < tolerance:
-            break
-    return rank.select("day", F.col("id").alias("district_id"), F.col("r").alias("rank"))
+        old = path
+        rank, path = fs.stage_at(rank, "rank")
+        if old:
+            fs.remove(rank.sparkSession, old)
+        change = rank.agg(F.max(F.abs(F.col("r") - F.col("before")))).first()[0]
+        if change is None or change < tolerance:
+            return rank.select("day", F.col("id").alias("district_id"), F.col("r").alias("rank"))

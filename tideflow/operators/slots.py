@@ -65,7 +65,11 @@ def slot_calendar(pings: DataFrame) -> DataFrame:
     The 48 slots are generated with ``explode(sequence(0, 47))`` per day, not by
     joining against a second table.
     """
-    days = ping_days(pings)
+    return calendar_of(ping_days(pings))
+
+
+def calendar_of(days: DataFrame) -> DataFrame:
+    """The 48 half-hours of each ``day``."""
     k = F.col("k")
     start = F.col("day").cast("timestamp_ntz") + F.make_dt_interval(
         F.lit(0), F.lit(0), (k * times.SLOT_MINUTES).cast("int"), F.lit(0)
@@ -78,9 +82,11 @@ def slot_calendar(pings: DataFrame) -> DataFrame:
     )
 
 
-def slot_sample(slotted: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Bernoulli sample of slotted pings: each row kept independently with ``fraction``.
+def sample_pings(pings: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """Bernoulli sample of a ping table read from files: each row is kept independently with ``fraction``.
 
-    A fixed seed over the same input gives the same sample on a rerun.
+    The draw is a hash of the row's file, its place in the file and the seed, so
+    a rerun gives the same sample on any number of cores.
     """
-    return slotted.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    return pings.filter(F.pmod(draw, F.lit(1_000_000)) < round(fraction * 1_000_000))

@@ -9,9 +9,9 @@
     all products -> value ranges
 
 Nothing is computed until a product is written or collected; shared
-sub-results are plain DataFrames, so Spark reuses exchanges within one job
-(the pings are scanned and tagged once for all products of a plan) and the
-caller decides what (if anything) to persist.
+sub-results are plain DataFrames.  A single product scans and tags the pings
+once; a job that reads several products writes the summary first
+(``store_summary``), as separate products would each scan them again.
 """
 
 from __future__ import annotations
@@ -63,6 +63,9 @@ class CityFlow:
 
     @cached_property
     def calendar(self) -> DataFrame:
+        if self.days:  # known days need no look at the pings
+            days = self.pings.sparkSession.createDataFrame([(d,) for d in self.days], "day date")
+            return slots.calendar_of(days)
         return slots.slot_calendar(self.pings)
 
     @cached_property
@@ -92,10 +95,9 @@ class CityFlow:
         prunes the aggregates it does not read, so products built on the lazy
         summary each scan and tag the pings again.  The written summary is read
         instead: one scan and one spatial join, and a lost executor never
-        replays them.  Without a configured checkpoint folder the lazy plan is kept.
+        replays them.
         """
-        if fs.shared_checkpoint_dir(self.pings.sparkSession):
-            self.__dict__["summary"] = fs.stage(self.summary, "slot_summary")
+        self.__dict__["summary"] = fs.stage(self.summary, "slot_summary")
         return self
 
     # -- flows ----------------------------------------------------------------
@@ -143,7 +145,7 @@ class CityFlow:
 
     @cached_property
     def tide_keys(self) -> DataFrame:
-        return flows.district_tide_keys(self.origin_totals, self.destination_totals, self.districts)
+        return flows.district_tide_keys(self.od_counts, self.districts)
 
     def district_tide(self) -> DataFrame:
         return flows.with_rings(self.tide_keys, self.districts)

@@ -105,7 +105,7 @@ def slot_pings_half_open(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def slot_ping_sample(spark: SparkSession, folder: str) -> DataFrame:
-    return slots.slot_sample(slots.slot_pings(read_pings(spark, folder), "open"))
+    return slots.slot_pings(slots.sample_pings(read_pings(spark, folder)), "open")
 
 
 def tag_pings(spark: SparkSession, folder: str) -> DataFrame:
