@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tideflow.operators import quality
 from tideflow.plans import queries
 from tideflow.plans.cityflow import CityFlow
 from tideflow.sources.tables import LINE_SCHEMA, PING_SCHEMA, read_districts, read_pings, read_table
@@ -88,5 +89,13 @@ def test_feed_cleaning_stream_writes_each_line_once(spark, data_dir, tmp_out):
     jobs.feed_cleaning_stream(jobs.file_stream(spark, src, LINE_SCHEMA, 1), out, ck)
     _stage(spark, parts, src, 2)
     jobs.feed_cleaning_stream(jobs.file_stream(spark, src, LINE_SCHEMA, 1), out, ck)
-    got = spark.read.schema(LINE_SCHEMA).json(out)
-    assert _same(got, queries.clean_feed_lines(spark, folder))
+    want = queries.clean_feed_lines(spark, folder)
+    assert _same(spark.read.parquet(f"{out}/lines").select(*want.columns), want)
+    text = spark.read.text(f"{out}/text", lineSep="\n").select("value")
+    assert text.exceptAll(want.select("line")).count() == 0 and text.count() == want.count()
+
+
+def test_a_stream_without_bad_pings_returns_no_rows(spark, data_dir, tmp_out):
+    good = quality.usable(read_pings(spark, os.path.join(data_dir, "sf0.001")))
+    good.write.parquet(os.path.join(tmp_out, "gps_pings.parquet"))
+    assert jobs.stream_ping_quarantine(spark, tmp_out).count() == 0

@@ -17,7 +17,7 @@ DAMPING = 0.85
 #: Largest change of a score at which the random walk has settled.
 TOLERANCE = 1e-12
 #: Steps of the random walk between two writes.
-STEPS = 4
+STEPS = 8
 
 
 def flow_nodes(matrix: DataFrame) -> DataFrame:
@@ -45,33 +45,32 @@ def district_flow_rank(matrix: DataFrame, damping: float = DAMPING, tolerance: f
 
     Transition probabilities are trips(u, v) / trips out of u over non-null
     ids, O = D pairs included; districts with no outgoing trips spread their mass
-    uniformly.  Each step shrinks the distance to the solution at least by the
-    damping factor, so the walk always settles.
+    uniformly.  As walkers also restart uniformly, that is the same as letting this mass
+    go and scaling each day's scores to a sum of 1.  Every step shrinks the distance to the
+    solution at least by the damping factor, so the walk always settles.
     """
+    spark = matrix.sparkSession
     matrix = fs.stage(matrix.select("day", "o_id", "d_id", "trips"), "od_matrix")
     links = matrix.filter(F.col("o_id").isNotNull() & F.col("d_id").isNotNull())
-    out = links.groupBy("day", F.col("o_id").alias("src")).agg(F.sum("trips").alias("out"))
-    moves = links.join(out.withColumnRenamed("src", "o_id"), ["day", "o_id"]).select(
-        "day", F.col("o_id").alias("src"), F.col("d_id").alias("id"), (F.col("trips") / F.col("out")).alias("p")
+    out = links.groupBy("day", "o_id").agg(F.sum("trips").alias("out"))
+    moves = fs.stage(
+        links.join(out, ["day", "o_id"]).select("day", "o_id", "d_id", (damping * F.col("trips") / F.col("out")).alias("p")), "moves"
     )
-    nodes = flow_nodes(matrix)
-    sizes = nodes.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
-    nodes = nodes.join(sizes, "day").join(out.select("day", F.col("src").alias("id"), "out"), ["day", "id"], "left")
-    moves, nodes = fs.stage(moves, "moves"), fs.stage(nodes.select("day", "id", "n", F.isnull("out").alias("stuck")), "nodes")
+    starts = fs.stage(flow_nodes(matrix).select("day", "id", F.lit(1.0).alias("r")), "nodes")
 
-    rank, path = nodes.select("day", "id", "n", "stuck", (1 / F.col("n")).alias("r"), F.lit(1.0).alias("before")), None
+    scores, rank, path = starts, None, None
     while True:
         for _ in range(STEPS):
-            stuck = rank.filter("stuck").groupBy("day").agg(F.sum("r").alias("spread"))
-            inflow = moves.join(rank.select("day", F.col("id").alias("src"), "r"), ["day", "src"]).groupBy("day", "id").agg(F.sum(F.col("p") * F.col("r")).alias("inflow"))
-            arrived = F.coalesce("inflow", F.lit(0.0)) + F.coalesce("spread", F.lit(0.0)) / F.col("n")
-            rank = rank.join(inflow, ["day", "id"], "left").join(stuck, "day", "left").select(
-                "day", "id", "n", "stuck", ((1 - damping) / F.col("n") + damping * arrived).alias("r"), F.col("r").alias("before")
-            )
-        old = path
-        rank, path = fs.stage_at(rank, "rank")
-        if old:
-            fs.remove(rank.sparkSession, old)
-        change = rank.agg(F.max(F.abs(F.col("r") - F.col("before")))).first()[0]
-        if change is None or change < tolerance:
-            return rank.select("day", F.col("id").alias("district_id"), F.col("r").alias("rank"))
+            moved = scores.withColumnRenamed("id", "o_id").join(moves, ["day", "o_id"])
+            moved = moved.select("day", F.col("d_id").alias("id"), (F.col("r") * F.col("p")).alias("r"))
+            scores = starts.union(moved).groupBy("day", "id").agg(F.sum("r").alias("r"))
+        old_rank, old_path = rank, path
+        scores, path = fs.stage_at(scores, "scores")
+        total = scores.groupBy("day").agg(F.sum("r").alias("total"))
+        rank = scores.join(total, "day").select("day", F.col("id").alias("district_id"), (F.col("r") / F.col("total")).alias("rank"))
+        if old_rank is not None:
+            both = rank.join(old_rank.withColumnRenamed("rank", "old"), ["day", "district_id"])
+            change = both.agg(F.max(F.abs(F.col("rank") - F.col("old")))).first()[0]
+            fs.remove(spark, old_path)
+            if change is None or change < tolerance:
+                return rank

@@ -8,10 +8,11 @@ few summary numbers the spatial index and the iterative graph jobs need.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tideflow.operators import graph, quality, rollups, slots, trips
 from tideflow.plans.cityflow import CityFlow
-from tideflow.sinks import writers
+from tideflow.sinks import fs, writers
 from tideflow.sources import districts as district_src
 from tideflow.sources import feed
 from tideflow.sources.tables import PING_COLUMNS, read_districts, read_pings, read_table
@@ -24,20 +25,43 @@ def _city(spark: SparkSession, folder: str, **kwargs) -> CityFlow:
 # -- ingest ---------------------------------------------------------------------
 
 
-def clean_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.clean_feed_lines(read_table(spark, folder, "ping_lines"))
+def clean_feed_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Cleaned lines, also written as text files by source file.
 
+    ``out`` is the folder of the files; this and the other ingest jobs take a new
+    one under the session's checkpoint directory if there is none.
+    """
+    cleaned = fs.stage(feed.clean_feed_lines(read_table(spark, folder, "ping_lines")), "cleaned_lines")
+    writers.write_text_lines(cleaned, out or fs.shared_work_dir(spark, "clean_feed_lines"))
+    return cleaned
 
-def load_ping_csv(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.load_ping_csv(read_table(spark, folder, "ping_csv_lines"))
 
+def _write_ping_table(rows: DataFrame, out: str | None, name: str) -> DataFrame:
+    """Write typed pings partitioned by the day they were received, and read them back."""
+    spark, out = rows.sparkSession, out or fs.shared_work_dir(rows.sparkSession, name)
+    table = rows.withColumn("day", F.to_date("receive_time"))
+    table.write.mode("overwrite").partitionBy("day").parquet(out)
+    return spark.read.schema(table.schema).parquet(out).select(*rows.columns)
 
-def feed_to_ping_table(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.feed_to_ping_table(read_table(spark, folder, "ping_lines"))
 
+def load_ping_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Typed pings of the comma-separated files, written as a table by day."""
+    return _write_ping_table(feed.load_ping_csv(read_table(spark, folder, "ping_csv_lines")), out, "ping_table")
 
-def feed_line_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.feed_line_audit(read_table(spark, folder, "ping_lines"))
+
+def feed_to_ping_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Raw lines to cleaned text files (``out``/text) to the typed ping table by day (``out``/table)."""
+    out = out or fs.shared_work_dir(spark, "feed_to_ping_table")
+    return _write_ping_table(feed.load_ping_csv(clean_feed_lines(spark, folder, f"{out}/text")), f"{out}/table", "ping_table")
+
+
+def feed_line_audit(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Status of every raw line; lines that aren't ok are also written, with their status, to a quarantine folder."""
+    lines = read_table(spark, folder, "ping_lines")
+    n, status = feed.feed_line_status(F.col("line"))
+    bad = lines.withColumn("status", status).filter("status <> 'ok'")
+    bad.write.mode("overwrite").parquet(out or fs.shared_work_dir(spark, "feed_quarantine"))
+    return feed.feed_line_audit(lines)
 
 
 def load_districts(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,8 +79,13 @@ def ping_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.ping_quality_report(read_pings(spark, folder))
 
 
-def quarantine_bad_pings(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quarantined(read_pings(spark, folder)).select(*PING_COLUMNS, "reason")
+def quarantine_bad_pings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write usable pings to ``out``/clean and the others with their reason to ``out``/quarantine; return the latter."""
+    pings, out = read_pings(spark, folder), out or fs.shared_work_dir(spark, "checked_pings")
+    quality.usable(pings).write.mode("overwrite").parquet(f"{out}/clean")
+    bad = quality.quarantined(pings).select(*PING_COLUMNS, "reason")
+    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.schema(bad.schema).parquet(f"{out}/quarantine")
 
 
 def dedup_pings(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,10 +20,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tideflow.functions import geo, times
 from tideflow.operators import flows, quality, slots, spatial
-from tideflow.sinks import fs
+from tideflow.sinks import fs, writers
 from tideflow.sources import districts as district_src
 from tideflow.sources import feed
 from tideflow.sources.tables import LINE_SCHEMA, PING_COLUMNS, PING_SCHEMA, read_districts, table_path
@@ -163,9 +164,10 @@ def od_flow_stream(pings: DataFrame, districts: DataFrame, out: str, checkpoint:
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch, stage = fs.stage_at(batch, "endpoint_batch")
         sinks.upsert_partitions(batch, endpoints_path, keys)
-        touched, stage = fs.stage_at(batch.select(*_SLOT).distinct(), "touched_slots")
-        stored = spark.read.schema(batch.schema).parquet(endpoints_path).join(touched, _SLOT, "left_semi")
+        touched = batch.select(*_SLOT).distinct()
+        stored = sinks.in_partitions(sinks.read_table(spark, endpoints_path, batch.schema), touched.collect())
         tagged_like = stored.select(*keys, "first_sec", "last_sec")
         flow = flows.od_flow(flows.od_net(flows.od_counts(_pairs_from_extremes(tagged_like))))
         sinks.replace_partitions(flow.select(*_SLOT, "x", "y", "i", "j", "c"), touched, out)
@@ -180,12 +182,12 @@ def _pairs_from_extremes(extremes: DataFrame) -> DataFrame:
 
 
 def read_flow_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FLOW_SCHEMA).parquet(path).filter(~F.col("_marker")).select(*_SLOT, "x", "y", "i", "j", "c")
+    return sinks.read_table(spark, path, FLOW_SCHEMA).filter(~F.col("_marker")).select(*_SLOT, "x", "y", "i", "j", "c")
 
 
 def read_result(spark: SparkSession, path: str, schema: str, columns: list[str]) -> DataFrame:
     """A (day, slot)-partitioned result table with its declared schema."""
-    return spark.read.schema(schema).parquet(path).select(*columns)
+    return sinks.read_table(spark, path, schema).select(*columns)
 
 
 # -- row routing -------------------------------------------------------------------------
@@ -196,20 +198,25 @@ def quarantine_stream(pings: DataFrame, clean_out: str, quarantine_out: str, che
     checked = quality.with_quarantine_reason(pings)
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            sinks.append_batch(batch.filter(F.col("reason").isNull()).drop("reason"), clean_out, batch_id)
-            sinks.append_batch(batch.filter(F.col("reason").isNotNull()), quarantine_out, batch_id)
-        finally:
-            batch.unpersist()
+        # Two filters on the source files are cheaper than a stored copy of the batch.
+        sinks.append_batch(batch.filter(F.col("reason").isNull()).drop("reason"), clean_out, batch_id)
+        sinks.append_batch(batch.filter(F.col("reason").isNotNull()), quarantine_out, batch_id)
 
     return _run(checked.writeStream.foreachBatch(route), checkpoint, once)
 
 
 def feed_cleaning_stream(lines: DataFrame, out: str, checkpoint: str, once: bool = True):
-    """Clean raw feed lines as they arrive, written by the exactly-once file sink as JSON lines."""
-    cleaned = feed.clean_feed_lines(lines)
-    return _run(cleaned.writeStream.format("json").option("path", out), checkpoint, once)
+    """Clean raw feed lines as they arrive: text files by batch and source file, and a table with line numbers.
+
+    The text goes to ``out``/text, the table to ``out``/lines.  A replayed batch
+    replaces its own files only.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        writers.write_text_lines(batch, f"{out}/text/batch_id={batch_id}")
+        sinks.append_batch(batch, f"{out}/lines", batch_id)
+
+    return _run(feed.clean_feed_lines(lines).writeStream.foreachBatch(write), checkpoint, once)
 
 
 # -- named jobs over a table folder ------------------------------------------------------
@@ -252,11 +259,12 @@ def stream_ping_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     out, ck = _work(spark, "stream_ping_quarantine")
     clean_out, quarantine_out = out + "_clean", out + "_quarantine"
     quarantine_stream(_ping_source(spark, folder), clean_out, quarantine_out, ck)
-    return spark.read.parquet(quarantine_out).select(*PING_COLUMNS, "reason")
+    schema = StructType([*PING_SCHEMA.fields, StructField("reason", StringType())])
+    return sinks.read_table(spark, quarantine_out, schema).select(*PING_COLUMNS, "reason")
 
 
 def stream_feed_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     out, ck = _work(spark, "stream_feed_cleaning")
     source = file_stream(spark, table_path(folder, "ping_lines"), LINE_SCHEMA, max_files_per_trigger=1)
     feed_cleaning_stream(source, out, ck)
-    return spark.read.schema(LINE_SCHEMA).json(out)
+    return sinks.read_table(spark, f"{out}/lines", LINE_SCHEMA).select(*LINE_SCHEMA.names)

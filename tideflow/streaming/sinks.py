@@ -34,26 +34,37 @@ def read_table(spark, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def in_partitions(table: DataFrame, touched: list, partitions=PARTITIONS) -> DataFrame:
+    """Rows of the ``touched`` partitions.  The values stand in the filter, so other partitions aren't read."""
+    near = [F.col(p).isin(sorted({row[p] for row in touched})) for p in partitions]
+    exact = F.struct(*partitions).isin([F.struct(*[F.lit(row[p]) for p in partitions]) for row in touched])
+    for condition in [*near, exact]:
+        table = table.filter(condition)
+    return table
+
+
 def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partitions=PARTITIONS) -> None:
     """Insert or replace ``batch`` rows in the parquet table at ``path`` by ``keys``.
 
-    Only the partitions present in the batch are read and rewritten.  Key
-    columns may be NULL; NULL keys match NULL keys.
+    Only the partitions present in the batch are read and rewritten; their list
+    is bounded by the calendar.  Key columns may be NULL; NULL keys match NULL
+    keys.  The batch is written once first, so a stateful step behind it runs once.
     """
     spark = batch.sparkSession
-    schema = batch.schema
-    existing = read_table(spark, path, schema)
-    touched = batch.select(*partitions).distinct()
-    in_touched = existing.join(touched, partitions, "left_semi")
-    kept = in_touched.join(batch.select(*keys), _null_safe_keys(in_touched, batch, keys), "left_anti")
-    merged, stage = fs.stage_at(kept.unionByName(batch), "upsert_stage")
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions)
-        .parquet(path)
-    )
-    fs.remove(spark, stage)
+    batch, batch_stage = fs.stage_at(batch, "upsert_batch")
+    touched = batch.select(*partitions).distinct().collect()
+    if touched:
+        in_touched = in_partitions(read_table(spark, path, batch.schema), touched, partitions)
+        kept = in_touched.join(batch.select(*keys), _null_safe_keys(in_touched, batch, keys), "left_anti")
+        merged, stage = fs.stage_at(kept.unionByName(batch), "upsert_stage")
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*partitions)
+            .parquet(path)
+        )
+        fs.remove(spark, stage)
+    fs.remove(spark, batch_stage)
 
 
 def replace_partitions(rows: DataFrame, touched: DataFrame, path: str, partitions=PARTITIONS) -> None:
