@@ -30,10 +30,10 @@ from tideflow.sources.tables import read_table
 #: Bytes of text that are encoded together.
 TOGETHER = 2 << 20
 #: Remembered words, and pairs of pieces; each memory is emptied beyond this.
-MOST_WORDS, MOST_PAIRS = 1_000_000, 1_000_000
+MOST_WORDS, MOST_PAIRS = 500_000, 500_000
 
 #: Size of the table of pairs met lately.
-_SLOT_BITS = 22
+_SLOT_BITS = 20
 #: How models write a space; here a plain space stands for it.
 _SPACE = "▁"
 #: Between words in the indexed text; no UTF-8 text holds this byte.
@@ -227,6 +227,11 @@ class Pieces:
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids; bytes that form no character become U+FFFD."""
         ids = pc.fill_null(ids, pa.scalar([], ids.type)) if ids.null_count else ids
+        bounds = ids.offsets.to_numpy().astype(np.int64)
+        parts = [self._decode(ids.slice(a, b - a)) for a, b in words.slices(bounds - bounds[0], TOGETHER // 4)]
+        return pa.concat_arrays([pa.array([], pa.string()), *parts])
+
+    def _decode(self, ids: pa.Array) -> pa.Array:
         bounds, flat = ids.offsets.to_numpy().astype(np.int64), ids.flatten().to_numpy()
         own = self.sizes[flat]
         total = np.concatenate([[0], np.cumsum(own)])
