@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideflow.operators import graph, quality, rollups, slots, trips
+from tideflow.operators import graph, quality, rollups, slots, tracks, trips
 from tideflow.plans.cityflow import CityFlow
 from tideflow.sinks import fs, writers
 from tideflow.sources import districts as district_src
@@ -307,3 +307,16 @@ def hub_share_by_slot(spark: SparkSession, folder: str) -> DataFrame:
 
 def od_trip_durations(spark: SparkSession, folder: str) -> DataFrame:
     return trips.od_durations(_city(spark, folder).endpoints)
+
+
+# -- tracks -----------------------------------------------------------------------
+
+
+def clean_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """Taxi tracks with one position per moment and no impossible jumps."""
+    return tracks.clean_tracks(read_pings(spark, folder)).drop("occupied", "hour")
+
+
+def taxi_utilisation(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily kilometres and hours of each taxi, and the share driven with a passenger."""
+    return tracks.taxi_utilisation(tracks.clean_tracks(read_pings(spark, folder)))
