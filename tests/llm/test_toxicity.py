@@ -39,6 +39,6 @@ def test_thresholds_are_ordered_and_weights_shared():
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (None, "a b"), (3, "c " * 90_000), (3, "c")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 0), (2, 1), (None, 1), (3, None), (9, 1), (1, 0)], "doc_id long, toxic int")
-    assert [r.grade for r in toxicity.grade_toxicity(docs, labels).collect()] == [0] * 5 or len(toxicity.grade_toxicity(docs, labels).collect()) == 5
+    assert [r.grade for r in toxicity.grade_toxicity(docs, labels).collect()] == [0] * 5
     assert [r.severity for r in toxicity.grade_toxicity(docs, labels.limit(0)).collect()] == [0.0] * 5
     assert toxicity.grade_toxicity(docs.limit(0), labels).count() == 0

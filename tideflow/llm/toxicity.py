@@ -151,7 +151,8 @@ class Grader:
             total = np.bincount(text, self.model.weights[feature] * _value(count), len(offsets) - 1)
             likely = self.model.at_least(total)
             severity.append(likely.sum(axis=1))
-            grade.append((likely >= 0.5).sum(axis=1))
+            speaks = np.bincount(text, minlength=len(offsets) - 1) > 0
+            grade.append((likely >= 0.5).sum(axis=1) * speaks)
         return pa.StructArray.from_arrays(
             [pa.array(np.concatenate([*severity, np.zeros(0)])), pa.array(np.concatenate([*grade, np.zeros(0, int)]).astype(np.int32))],
             names=["severity", "grade"],
@@ -217,8 +218,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
 def grade_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``row`` (the columns of ``docs``), ``severity`` (expected grade) and ``grade`` for every row of ``docs``.
 
-    A text's grade is the highest one that is at least as likely as not.  Null and
-    empty texts have no features.  Without labels of both kinds every text gets severity and grade 0.
+    A text's grade is the highest one that is at least as likely as not.  Texts without
+    any weighted feature, null and empty ones among them, have grade 0.  Without labels of both kinds every text gets severity and grade 0.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"))
     grader = fit_grader(stage(labelled_sample(docs, labels, key, text), "labelled-texts"))
