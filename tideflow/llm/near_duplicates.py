@@ -242,7 +242,8 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
 
     Documents without words all stay.  Repeated rows count as copies.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("at"))
+    # Written once: numbers given anew in a later scan could differ after the loss of an executor.
+    rows = stage(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("at")), "numbered")
     named = rows.select(F.struct(F.col(f"row.{key}").isNull().alias("unnamed"), f"row.{key}", "at").alias("name"), F.col(f"row.{text}").alias("text"))
     kept = near_duplicates(named, "name").where("kept").select(F.col("key.at").alias("at"))
     return rows.join(kept, "at", "left_semi").select("row.*")
