@@ -28,7 +28,7 @@ from tideflow.llm import words
 from tideflow.sources.tables import read_table
 
 #: Bytes of text that are encoded together.
-TOGETHER = 2 << 20
+TOGETHER = 1 << 19
 #: Remembered words, and pairs of pieces; each memory is emptied beyond this.
 MOST_WORDS, MOST_PAIRS = 500_000, 500_000
 
