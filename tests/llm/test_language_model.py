@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -31,3 +32,18 @@ def test_odd_rows(spark):
     assert got[3] == got[4] and got[3][0] == 1 and got[5][0] == 100_000
     assert all(r[1] < 0 for r in got[3:])
     assert language_model.score_texts(docs.limit(0), language_model.fit_scorer(docs.limit(0))).count() == 0
+
+
+def test_rare_words_dont_share_counts(spark):
+    """Words that occur once and end alike are equally likely, however many others there are."""
+    docs = spark.createDataFrame([(" ".join(f"{i}zz" for i in range(at, at + 100)),) for at in range(0, 60_000, 100)], "text string")
+    scorer = language_model.fit_scorer(docs)
+    assert scorer.counts.count() == 60_000
+    each = spark.range(60_000).selectExpr("concat(id, 'zz') text")
+    scores = Counter(round(r[0], 4) for r in language_model.score_texts(each, scorer).select("log_likelihood").collect())
+    # All but the frequent words, which have classes of their own.
+    assert max(scores.values()) >= 60_000 - language_model.LEAST_CLASSES
+
+
+def test_a_larger_vocabulary_has_more_classes():
+    assert language_model.half_of_classes(20_000_000) > language_model.half_of_classes(4_000_000) > language_model.half_of_classes(100)

@@ -3,9 +3,14 @@
 A small network predicts every word from the two words before it and the two
 after it.  The sum of the log-probabilities over all words scores the document.
 
-The corpus gives the vocabulary first: counts of all words in all documents.  Frequent
-words are classes of their own, the others are classed by their ending.  The network predicts
-the class; the word's share of its class comes from the counts.
+The corpus gives the vocabulary first: a table with the count of every word in all
+documents.  The most frequent words are classes of their own, the others are classed by their
+ending, and a larger vocabulary has more classes.  The network predicts the class; the word's share of its
+class comes from the counts.
+
+The table of counts may be larger than any task's memory.  So documents are scored in packs, and each
+pack gets the counts of its own words by a join.  Words go by 64-bit hashes; among a
+hundred million words, any two share one with a probability of 0.0003.
 
 Training runs where the data lies.  All tasks start from the same weights, go
 over all their documents once, and return their weights, which are averaged by
@@ -21,73 +26,88 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tideflow.llm import words
 from tideflow.sinks.fs import stage
 from tideflow.sources.tables import read_table
 
-#: Frequent words with a class of their own, and classes of endings.
-FREQUENT, ENDINGS = 64, 64
-CLASSES = FREQUENT + ENDINGS
+#: Least number of frequent words with a class of their own, and of classes of endings.
+LEAST_CLASSES = 64
 #: Words on either side, and hidden units.
 REACH, HIDDEN = 2, 32
-#: Cells of the table of word counts; words that share a cell share a count.
-CELL_BITS = 20
+#: Bytes of text whose words are counted or looked up together; a longer text is handled alone.
+PACK_BYTES = 8 << 20
 #: Documents that the common start is trained on.
 START = 500
 #: Weights that are averaged together in one task.
 FAN_IN = 64
 
 _BATCH = 4096
-_COUNTS = "cell int, count bigint"
+_COUNTS = "word bigint, ending int, count bigint"
 _WEIGHTS = "part bigint, words double, weights array<float>"
 
 
 def _hashed(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cell and ending class of every word, and the number of words before each text."""
+    """Hash and ending (the last two bytes) of every word, and the number of words before each text."""
     data = words.LOWER[data]
     starts, ends, first = words.find_words(data, offsets, words.NOT_SPACE)
-    cells = (words.hash_words(data, starts, ends) >> np.uint64(64 - CELL_BITS)).astype(np.int64)
-    endings = words.hash_words(data, np.maximum(starts, ends - 2), ends) % np.uint64(ENDINGS)
-    return cells, FREQUENT + endings.astype(np.int64), first
+    endings = data[ends - 1] + 256 * np.where(ends - starts > 1, data[ends - 2], 0).astype(np.int32)
+    return words.hash_words(data, starts, ends).view(np.int64), endings, first
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words of each cell, summed up over the task's documents."""
-    counts = np.zeros(1 << CELL_BITS, np.int64)
+    """Counts of the distinct words of each pack of texts."""
     for batch in batches:
-        for data, offsets in words.batches(batch.column(0)):
-            counts += np.bincount(_hashed(data, offsets)[0], minlength=len(counts))
-    found = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(counts[found])], names=["cell", "count"])
+        for data, offsets in words.batches(batch.column(0), PACK_BYTES):
+            hashes, endings, _ = _hashed(data, offsets)
+            found, at, counts = np.unique(hashes, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(endings[at]), pa.array(counts)], names=["word", "ending", "count"])
+
+
+def half_of_classes(n_words: int) -> int:
+    """Number of frequent words with their own class, and of classes of endings, for so many different words."""
+    return max(LEAST_CLASSES, round(n_words ** (1 / 3) / 2))
 
 
 @dataclass
 class Vocabulary:
-    """Word counts of the corpus by cell, and the classes of the frequent cells."""
+    """The classes of words."""
+
+    frequent: np.ndarray  # hashes in order
+    own_class: np.ndarray  # of each frequent word
+    ending_class: np.ndarray  # of each ending
+    log_rest: float  # mean size of the classes of endings
 
-    counts: np.ndarray
-    own_class: np.ndarray  # -1 for cells without a class of their own
+    @property
+    def classes(self) -> int:
+        return 2 * len(self.frequent)
 
     @classmethod
-    def build(cls, counts: np.ndarray) -> Vocabulary:
-        own = np.full(len(counts), -1, np.int16)
-        top = np.argsort(-counts, kind="stable")[:FREQUENT]
-        own[top] = np.arange(len(top))
-        return cls(counts.astype(np.float32), own)
+    def build(cls, counts: DataFrame) -> Vocabulary:
+        n_words, total = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("count"), F.lit(0))).first()
+        half = half_of_classes(n_words)
+        top = counts.orderBy(F.desc("count"), "word").limit(half).toArrow()
+        # Places that a small vocabulary leaves free never match a word.
+        frequent = np.full(half, np.iinfo(np.int64).max)
+        frequent[: len(top)] = top.column("word").to_numpy()
+        order = np.argsort(frequent, kind="stable")
+        endings = words.mix(np.arange(1, (1 << 16) + 1, dtype=np.uint64)) % np.uint64(half)
+        rest = total - sum(top.column("count").to_pylist())
+        return cls(frequent[order], order, half + endings.astype(np.int64), np.log(max(rest / half, 1)))
 
     def read(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Class, count and context classes of every word, and the number of words before each text."""
-        cells, classes, first = _hashed(data, offsets)
-        own = self.own_class[cells]
-        classes = np.where(own >= 0, own, classes)
+        """Hash, class and context classes of every word, and the number of words before each text."""
+        hashes, endings, first = _hashed(data, offsets)
+        at = np.minimum(np.searchsorted(self.frequent, hashes), len(self.frequent) - 1)
+        classes = np.where(self.frequent[at] == hashes, self.own_class[at], self.ending_class[endings])
         # Texts are kept apart by gaps of a class that stands for "no word".
         text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
         place = np.arange(len(classes)) + REACH * (text + 1)
-        laid = np.full(len(classes) + REACH * len(offsets), CLASSES)
+        laid = np.full(len(classes) + REACH * len(offsets), self.classes)
         laid[place] = classes
         context = np.stack([laid[place + d] for d in range(-REACH, REACH + 1) if d])
-        return classes, self.counts[cells], context, first
+        return hashes, classes, context, first
 
 
 @dataclass
@@ -99,14 +119,14 @@ class Network:
     bias: np.ndarray
 
     @classmethod
-    def fresh(cls) -> Network:
+    def fresh(cls, classes: int) -> Network:
         draw = np.random.default_rng(11).standard_normal
         scaled = lambda *shape: (0.1 * draw(shape)).astype(np.float32)
-        return cls(scaled(2 * REACH, CLASSES + 1, HIDDEN), scaled(HIDDEN, CLASSES), np.zeros(CLASSES, np.float32))
+        return cls(scaled(2 * REACH, classes + 1, HIDDEN), scaled(HIDDEN, classes), np.zeros(classes, np.float32))
 
     @classmethod
-    def unpack(cls, flat: np.ndarray) -> Network:
-        net, at = cls.fresh(), 0
+    def unpack(cls, flat: np.ndarray, classes: int) -> Network:
+        net, at = cls.fresh(classes), 0
         for part in (net.inputs, net.outputs, net.bias):
             part[...] = flat[at : at + part.size].reshape(part.shape)
             at += part.size
@@ -145,7 +165,7 @@ class Network:
         seen = 0
         for own in texts:
             for data, offsets in words.batches(own):
-                classes, _, context, _ = vocabulary.read(data, offsets)
+                _, classes, context, _ = vocabulary.read(data, offsets)
                 # Words in mixed order, so that a step doesn't see a single text.
                 order = np.random.default_rng(len(classes)).permutation(len(classes))
                 for at in range(0, len(order), _BATCH):
@@ -157,32 +177,31 @@ class Network:
 
 @dataclass
 class Scorer:
+    """``counts`` has a row for every word of the corpus."""
+
+    counts: DataFrame
     vocabulary: Vocabulary
     network: Network
 
-    def __post_init__(self):
-        counts, own = self.vocabulary.counts.astype(np.float64), self.vocabulary.own_class
-        self.log_class = np.zeros(CLASSES)
-        self.log_class[own[own >= 0]] = np.log(np.maximum(counts[own >= 0][np.argsort(own[own >= 0])], 1))
-        self.log_rest = np.log(max(counts[own < 0].sum() / ENDINGS, 1))
-
-    def score(self, texts: pa.Array) -> pa.Array:
-        """Number of words and summed log-probability of each text."""
-        sizes, sums = [], []
-        for data, offsets in words.batches(texts):
-            classes, counts, context, first = self.vocabulary.read(data, offsets)
-            total = np.where(classes < FREQUENT, self.log_class[classes], self.log_rest)
-            logs = np.log(np.maximum(counts, 1)) - np.maximum(total, np.log(np.maximum(counts, 1)))
-            for at in range(0, len(classes), _BATCH):
-                part = slice(at, at + _BATCH)
-                likely = self.network.run(context[:, part])[1]
-                logs[part] += np.log(np.maximum(likely[np.arange(len(likely)), classes[part]], 1e-30))
-            total = np.concatenate([[0], np.cumsum(logs, dtype=np.float64)])
-            sizes.append(np.diff(first))
-            sums.append(total[first[1:]] - total[first[:-1]])
-        return pa.StructArray.from_arrays(
-            [pa.array(np.concatenate([*sizes, np.zeros(0, np.int64)])), pa.array(np.concatenate([*sums, np.zeros(0)]))], names=["n_words", "log_likelihood"]
-        )
+
+def _score(texts: pa.Array, known: np.ndarray, counts: np.ndarray, vocabulary: Vocabulary, network: Network) -> tuple[np.ndarray, np.ndarray]:
+    """Number of words and summed log-probability of each text; words that aren't ``known`` count once."""
+    order = np.argsort(known)
+    known, log_counts = np.append(known[order], 0), np.append(np.log(counts[order]), 0)
+    sizes, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
+    for data, offsets in words.batches(texts):
+        hashes, classes, context, first = vocabulary.read(data, offsets)
+        at = np.searchsorted(known[:-1], hashes)
+        own = np.where(known[at] == hashes, log_counts[at], 0)
+        logs = np.where(classes < len(vocabulary.frequent), 0, own - np.maximum(vocabulary.log_rest, own))
+        for start in range(0, len(classes), _BATCH):
+            part = slice(start, start + _BATCH)
+            likely = network.run(context[:, part])[1]
+            logs[part] += np.log(np.maximum(likely[np.arange(len(likely)), classes[part]], 1e-30))
+        total = np.concatenate([[0], np.cumsum(logs, dtype=np.float64)])
+        sizes.append(np.diff(first))
+        sums.append(total[first[1:]] - total[first[:-1]])
+    return np.concatenate(sizes), np.concatenate(sums)
 
 
 def _average(rows: pa.Table) -> pa.Table:
@@ -194,19 +213,17 @@ def _average(rows: pa.Table) -> pa.Table:
 def fit_scorer(docs: DataFrame, text: str = "text", rate: float = 1.0) -> Scorer:
     """Count and train over all of ``docs``."""
     texts = docs.select(F.col(text).alias("text"))
-    table = texts.mapInArrow(_count, _COUNTS).groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(1 << CELL_BITS)
-    counts[table.column("cell").to_numpy()] = table.column("count").to_numpy()
+    counts = stage(texts.mapInArrow(_count, _COUNTS).groupBy("word", "ending").agg(F.sum("count").alias("count")), "word-counts")
     vocabulary = Vocabulary.build(counts)
 
     first = texts.where(F.length("text") > 0).select(F.substring("text", 1, 1 << 16).alias("text")).limit(START).toArrow().column("text")
-    network = Network.fresh()
+    network = Network.fresh(vocabulary.classes)
     network.train(vocabulary, iter([first]), rate)
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, network.pack()))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, start = shared.value
-        own = Network.unpack(start)
+        own = Network.unpack(start, vocabulary.classes)
         seen = own.train(vocabulary, (batch.column(0) for batch in batches), rate)
         if seen:
             part = pa.array([0], pa.int64())
@@ -217,8 +234,28 @@ def fit_scorer(docs: DataFrame, text: str = "text", rate: float = 1.0) -> Scorer
         trained = trained.withColumn("part", F.floor(F.col("part") / FAN_IN) * FAN_IN)
         trained = stage(trained.groupBy("part").applyInArrow(_average, _WEIGHTS), "weights")
     if left:
-        network = Network.unpack(np.array(trained.first()["weights"], np.float32))
-    return Scorer(vocabulary, network)
+        network = Network.unpack(np.array(trained.first()["weights"], np.float32), vocabulary.classes)
+    return Scorer(counts, vocabulary, network)
+
+
+def _packs(texts: pa.Array, at: pa.Array) -> pa.Array:
+    """The pack of each text, named by the number of its first row."""
+    numbers = at.to_numpy()
+    packs = numbers.copy()
+    for a, b in words.slices(words.utf8(texts)[1], PACK_BYTES):
+        packs[a:b] = numbers[a]
+    return pa.array(packs)
+
+
+def _pack_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each pack; a pack that comes in several batches may repeat some."""
+    for batch in batches:
+        packs = batch.column("pack").to_numpy()
+        bounds = [0, *(np.flatnonzero(np.diff(packs)) + 1).tolist(), len(packs)]
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            if a < b:
+                found = np.unique(_hashed(*words.utf8(batch.column("text").slice(a, b - a)))[0])
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), packs[a])), pa.array(found)], names=["pack", "word"])
 
 
 def score_texts(docs: DataFrame, scorer: Scorer, text: str = "text") -> DataFrame:
@@ -226,15 +263,24 @@ def score_texts(docs: DataFrame, scorer: Scorer, text: str = "text") -> DataFram
 
     Null, empty and blank texts have no words, a sum of 0 and no mean.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(scorer)
-
-    def score(texts: pa.Array) -> pa.Array:
-        return shared.value.score(texts)
-
-    scored = F.arrow_udf(score, "struct<n_words: bigint, log_likelihood: double>")(text)
-    return docs.select(F.struct("*").alias("row"), scored.alias("own")).select(
-        "row", "own.*", F.when(F.col("own.n_words") > 0, F.col("own.log_likelihood") / F.col("own.n_words")).alias("mean_log_likelihood")
-    )
+    shared = docs.sparkSession.sparkContext.broadcast((scorer.vocabulary, scorer.network))
+    rows = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("at"))
+    # Written once: numbers given anew in a later scan could differ after the loss of an executor.
+    rows = stage(rows.select("row", F.arrow_udf(_packs, "bigint")(F.col(f"row.{text}"), "at").alias("pack")), "packs")
+    own = rows.select("pack", F.col(f"row.{text}").alias("text")).mapInArrow(_pack_words, "pack bigint, word bigint")
+    # A word without a match counts once.
+    found = own.join(scorer.counts.where("count > 1"), "word").select("pack", "word", "count")
+
+    def score(pack: pa.Table, found: pa.Table) -> pa.Table:
+        own = pack.column("row").combine_chunks()
+        own = own.chunk(0) if isinstance(own, pa.ChunkedArray) else own
+        n_words, sums = _score(own.field(text), found.column("word").to_numpy(), found.column("count").to_numpy(), *shared.value)
+        return pa.table({"row": own, "n_words": n_words, "log_likelihood": sums})
+
+    schema = StructType([rows.schema["row"], StructField("n_words", LongType()), StructField("log_likelihood", DoubleType())])
+    # Every pack in ``found`` is also in ``rows``.
+    scored = rows.groupBy("pack").cogroup(found.groupBy("pack")).applyInArrow(score, schema)
+    return scored.withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
 
 
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
