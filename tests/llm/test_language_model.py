@@ -47,3 +47,15 @@ def test_rare_words_dont_share_counts(spark):
 
 def test_a_larger_vocabulary_has_more_classes():
     assert language_model.half_of_classes(20_000_000) > language_model.half_of_classes(4_000_000) > language_model.half_of_classes(100)
+
+
+def test_probabilities_of_all_words_sum_to_one(spark):
+    """Also if one ending is far more common than the others."""
+    draw = random.Random(3)
+    ending = lambda: "on" if draw.random() < 0.6 else draw.choice("abcdefgh") + draw.choice("abcdefghijklmnop")
+    every = [f"{i}{ending()}" for i in range(4000)]
+    docs = spark.createDataFrame([(w,) for w in every for _ in range(draw.randrange(1, 9))], "text string")
+    each = spark.createDataFrame([(w,) for w in every], "text string")
+    total = language_model.score_texts(each, language_model.fit_scorer(docs)).agg(F.sum(F.exp("log_likelihood"))).first()[0]
+    # Endings that no word has keep a little.
+    assert 0.9 < total < 1.0001

@@ -77,7 +77,7 @@ class Vocabulary:
     frequent: np.ndarray  # hashes in order
     own_class: np.ndarray  # of each frequent word
     ending_class: np.ndarray  # of each ending
-    log_rest: float  # mean size of the classes of endings
+    log_size: np.ndarray  # log of the number of words in each class of endings
 
     @property
     def classes(self) -> int:
@@ -85,16 +85,18 @@ class Vocabulary:
 
     @classmethod
     def build(cls, counts: DataFrame) -> Vocabulary:
-        n_words, total = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("count"), F.lit(0))).first()
-        half = half_of_classes(n_words)
+        by_ending = counts.groupBy("ending").agg(F.count(F.lit(1)).alias("words"), F.sum("count").alias("count")).toArrow()
+        half = half_of_classes(sum(by_ending.column("words").to_pylist()))
         top = counts.orderBy(F.desc("count"), "word").limit(half).toArrow()
         # Places that a small vocabulary leaves free never match a word.
         frequent = np.full(half, np.iinfo(np.int64).max)
         frequent[: len(top)] = top.column("word").to_numpy()
         order = np.argsort(frequent, kind="stable")
-        endings = words.mix(np.arange(1, (1 << 16) + 1, dtype=np.uint64)) % np.uint64(half)
-        rest = total - sum(top.column("count").to_pylist())
-        return cls(frequent[order], order, half + endings.astype(np.int64), np.log(max(rest / half, 1)))
+        endings = (words.mix(np.arange(1, (1 << 16) + 1, dtype=np.uint64)) % np.uint64(half)).astype(np.int64)
+        size = np.zeros(half, np.int64)
+        np.add.at(size, endings[by_ending.column("ending").to_numpy()], by_ending.column("count").to_numpy())
+        np.subtract.at(size, endings[top.column("ending").to_numpy()], top.column("count").to_numpy())
+        return cls(frequent[order], order, half + endings, np.log(np.maximum(size, 1)))
 
     def read(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Hash, class and context classes of every word, and the number of words before each text."""
@@ -188,12 +190,13 @@ def _score(texts: pa.Array, known: np.ndarray, counts: np.ndarray, vocabulary: V
     """Number of words and summed log-probability of each text; words that aren't ``known`` count once."""
     order = np.argsort(known)
     known, log_counts = np.append(known[order], 0), np.append(np.log(counts[order]), 0)
+    log_size = np.concatenate([np.zeros(len(vocabulary.frequent)), vocabulary.log_size])
     sizes, sums = [np.zeros(0, np.int64)], [np.zeros(0)]
     for data, offsets in words.batches(texts):
         hashes, classes, context, first = vocabulary.read(data, offsets)
         at = np.searchsorted(known[:-1], hashes)
         own = np.where(known[at] == hashes, log_counts[at], 0)
-        logs = np.where(classes < len(vocabulary.frequent), 0, own - np.maximum(vocabulary.log_rest, own))
+        logs = np.where(classes < len(vocabulary.frequent), 0, own - log_size[classes])
         for start in range(0, len(classes), _BATCH):
             part = slice(start, start + _BATCH)
             likely = network.run(context[:, part])[1]
