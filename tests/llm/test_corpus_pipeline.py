@@ -5,6 +5,14 @@ import corpus_pipeline
 from tideflow.sinks.fs import stage
 
 
+def test_texts_with_many_edits_are_no_near_duplicates(spark):
+    """A change in every 20th word leaves 82 % of the word pairs, but only 59 % of the runs of five words."""
+    texts = [" ".join(f"{'x' if own and i % 20 == 10 else 'w'}{i}" for i in range(200)) for own in (False, True)]
+    docs = spark.createDataFrame([(1, texts[0]), (2, texts[1]), (3, texts[1] + " end")], "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
 def test_every_stage_takes_effect(spark, tmp_out):
     """All texts are made up; the insults are invented words."""
     draw = random.Random(8)

@@ -7,12 +7,12 @@ from tideflow.llm import near_duplicates
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def brute(docs):
+def brute(docs, width):
     """Shingle count and least linked key of each document, comparing all pairs."""
     sets = []
     for _, text in docs:
         own = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        sets.append(set(zip(own, own[1:])) if len(own) > 1 else set(own))
+        sets.append({tuple(own[i : i + width]) for i in range(max(len(own) - width, 0) + 1)} if own else set())
     least = [key for key, _ in docs]
     changed = True
     while changed:
@@ -40,13 +40,13 @@ def test_components_match_brute_force(spark, monkeypatch):
     texts = ["a b", "A  b", "", None, " \n", "one", "one", "two", "b a", *edited(150, 1), *edited(2, 2), "long " * 50_000]
     docs = [(7 * i % 1009, t) for i, t in enumerate(texts)]
     df = spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, n string")
-    for tile in (near_duplicates.TILE, 3000):
+    for tile, width in ((near_duplicates.TILE, 2), (3000, 2), (3000, 5)):
         monkeypatch.setattr(near_duplicates, "TILE", tile)
-        got = {r.key: (r.n_shingles, r.component, r.kept) for r in near_duplicates.near_duplicates(df).collect()}
-        assert got == brute(docs)
-    kept = near_duplicates.drop_near_duplicates(df)
+        got = {r.key: (r.n_shingles, r.component, r.kept) for r in near_duplicates.near_duplicates(df, width=width).collect()}
+        assert got == brute(docs, width)
+    kept = near_duplicates.drop_near_duplicates(df, width=2)
     assert kept.columns == df.columns
-    assert sorted(r.doc_id for r in kept.collect()) == sorted(key for key, own in brute(docs).items() if own[2])
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(key for key, own in brute(docs, 2).items() if own[2])
 
 
 def test_repeated_rows_and_null_keys(spark):

@@ -1,7 +1,7 @@
 """MinHash near-duplicate detection with odd sketches.
 
-1. Every document becomes the set of its two-word shingles.  Documents with
-   equal sets form one class and go on as one.
+1. Every document becomes the set of its shingles, its runs of ``width`` words; a
+   shorter document has one shingle.  Documents with equal sets form one class and go on as one.
 2. ``HASHES`` MinHash values of the set make the keys of ``BANDS`` bands.
    They also fold into an odd sketch, a bitmap that each value flips one bit of.  Sets
    that agree in any band are candidates.
@@ -36,6 +36,8 @@ from tideflow.operators.components import connected_components
 from tideflow.sinks.fs import stage
 from tideflow.sources.tables import read_table
 
+#: Words of a shingle.
+WIDTH = 5
 #: Percentage of shared shingles from which on two documents are linked.
 PERCENT = 80
 BANDS, ROWS = 32, 4
@@ -58,15 +60,18 @@ _ORDINALS = np.arange(HASHES, dtype=np.uint64) << np.uint64(32)
 _SKETCH = "struct<n: bigint, node: binary, bands: array<bigint>, sketch: array<bigint>>"
 
 
-def shingle_sets(texts: pa.Array):
+def shingle_sets(texts: pa.Array, width: int = WIDTH):
     """The sorted distinct hashes of each text's shingles, one array after another."""
     for data, offsets in words.batches(texts):
         data = words.LOWER[data]
         starts, ends, first = words.find_words(data, offsets, words.NOT_SPACE)
         single = words.hash_words(data, starts, ends)
-        pairs = words.mix(single[:-1] * np.uint64(3) + single[1:])
+        runs = [single]  # of one word, of two words, and so on
+        for more in range(1, width):
+            runs.append(words.mix(runs[-1][:-1] * np.uint64(3) + single[more:]))
         for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
-            yield np.unique(pairs[a : b - 1]) if b - a > 1 else single[a:b]
+            own = min(b - a, width)
+            yield np.unique(runs[own - 1][a : b - own + 1]) if own else single[a:b]
 
 
 def _signature(shingles: np.ndarray) -> np.ndarray:
@@ -80,9 +85,9 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
     return low
 
 
-def _sketched(texts: pa.Array) -> pa.Array:
+def _sketched(texts: pa.Array, width: int) -> pa.Array:
     sizes, nodes, signatures = [], [], []
-    for shingles in shingle_sets(texts):
+    for shingles in shingle_sets(texts, width):
         sizes.append(len(shingles))
         nodes.append(xxhash.xxh3_128_digest(shingles.tobytes()))
         signatures.append(_signature(shingles))
@@ -101,10 +106,10 @@ def _sketched(texts: pa.Array) -> pa.Array:
     )
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _full_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The full set of each node, from one document that has it."""
     for batch in batches:
-        for node, shingles in zip(batch.column("node").to_pylist(), shingle_sets(batch.column("text"))):
+        for node, shingles in zip(batch.column("node").to_pylist(), shingle_sets(batch.column("text"), width)):
             if xxhash.xxh3_128_digest(shingles.tobytes()) == node:
                 yield pa.RecordBatch.from_arrays([pa.array([node], pa.binary()), pa.array([shingles.tobytes()], pa.binary())], names=["node", "shingles"])
 
@@ -195,15 +200,19 @@ def _stray_links(members: DataFrame, hubs: DataFrame, labels: DataFrame, nodes:
     )
 
 
-def near_duplicates(docs: DataFrame, key: Column | str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, key: Column | str = "doc_id", text: str = "text", width: int = WIDTH) -> DataFrame:
     """``key``, ``n_shingles``, ``component`` (the least key reachable over links) and ``kept`` for every row of ``docs``.
 
     Null, empty and blank texts have no shingles and are linked with nothing.
     Rows with equal keys and texts get equal results.  Null keys are passed
     over as the least key of a component unless it has no other.
     """
+
+    def sketched(texts: pa.Array) -> pa.Array:
+        return _sketched(texts, width)
+
     docs = docs.select((F.col(key) if isinstance(key, str) else key).alias("key"), F.col(text).alias("text"))
-    rows = stage(docs.select("key", F.arrow_udf(_sketched, _SKETCH)("text").alias("own")).select("key", "own.*"), "sketches")
+    rows = stage(docs.select("key", F.arrow_udf(sketched, _SKETCH)("text").alias("own")).select("key", "own.*"), "sketches")
     nodes = stage(
         rows.where("n > 0").groupBy("node").agg(F.min("key").alias("key"), F.first("n").alias("n"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")),
         "near-nodes",
@@ -214,7 +223,7 @@ def near_duplicates(docs: DataFrame, key: Column | str = "doc_id", text: str = "
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stage(members.join(shared, "bucket"), "near-buckets")
     wanted = members.select("node").distinct().join(nodes, "node").select("node", "key")
-    sets = stage(docs.join(wanted, "key").select("node", "text").mapInArrow(_full_sets, "node binary, shingles binary"), "near-sets")
+    sets = stage(docs.join(wanted, "key").select("node", "text").mapInArrow(lambda batches: _full_sets(batches, width), "node binary, shingles binary"), "near-sets")
 
     central = members.groupBy("node").agg(F.sum("size").alias("weight"))
     ranked = members.join(central, "node").select("bucket", F.struct("weight", "node").alias("rank"))
@@ -237,7 +246,7 @@ def near_duplicates(docs: DataFrame, key: Column | str = "doc_id", text: str = "
     )
 
 
-def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = WIDTH) -> DataFrame:
     """One row of each group of near duplicates, the one with the least ``key``, with its columns as they were.
 
     Documents without words all stay.  Repeated rows count as copies.
@@ -245,11 +254,11 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     # Written once: numbers given anew in a later scan could differ after the loss of an executor.
     rows = stage(docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("at")), "numbered")
     named = rows.select(F.struct(F.col(f"row.{key}").isNull().alias("unnamed"), f"row.{key}", "at").alias("name"), F.col(f"row.{text}").alias("text"))
-    kept = near_duplicates(named, "name").where("kept").select(F.col("key.at").alias("at"))
+    kept = near_duplicates(named, "name", width=width).where("kept").select(F.col("key.at").alias("at"))
     return rows.join(kept, "at", "left_semi").select("row.*")
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Shingle count, near-duplicate component and whether it stays, for every document."""
-    found = near_duplicates(read_table(spark, folder, "documents"))
+    """Shingle count, near-duplicate component and whether it stays, for every document, by pairs of words."""
+    found = near_duplicates(read_table(spark, folder, "documents"), width=2)
     return found.select(F.col("key").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), "kept")
