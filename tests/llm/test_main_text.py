@@ -20,6 +20,20 @@ def test_short_blocks_follow_their_neighbours():
     assert main_text(page) == f"{text} So be it. {text}"
 
 
+def test_unmarked_pages_in_any_language():
+    menu = "".join(f'<li><a href="/{i}">Entry {i}</a></li>' for i in range(9))
+    finnish = "Talvella järvi jäätyy, ja kylän lapset luistelevat sen yli kouluun joka aamu ennen auringonnousua. " * 3
+    chinese = "冬天湖面结冰，村里的孩子们每天早晨在日出之前滑冰穿过湖面去上学。"
+    for text in (finnish.strip(), chinese):
+        assert main_text(f"<body><ul>{menu}</ul><p>{text}</p><p>{text}</p><ul>{menu}</ul></body>") == f"{text} {text}"
+
+
+def test_names_and_figures_among_text():
+    names = "Smith 12, Jones 14, Miller 9, Brown 31, Taylor 8, Wilson 17, Davies 22, Evans 5, Thomas 11, Roberts 3."
+    text = " ".join(LONG.split())
+    assert main_text(f"<p>{LONG}</p><p>{names}</p><p>{LONG}</p>") == f"{text} {names} {text}"
+
+
 def test_unclosed_and_cut_off_pages():
     assert main_text('<div class="ad">Buy<article><p>One<p>Two &am') == "One Two &am"
     assert main_text("<article><nav>Menu</article><p><a>x</a>") == ""

@@ -6,9 +6,9 @@ scripts, reader comments) are left out, going by their tag, role, class or id.
 
 The first pass looks at each block alone.  Many link characters mean boilerplate.
 A page that marks its article says itself where the text is.  Elsewhere long blocks with
-many stop words are text, and long ones with few are not; the rest stay
-undecided.  In the second pass undecided blocks take the label of the nearest decided
-neighbour.
+many stop words are text, and the rest stay undecided.  If no block of a page has them, as in
+a language that the list lacks, all blocks of some length with few links are text.  In the
+second pass undecided blocks take the label of the nearest decided neighbour.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tideflow.sources.tables import read_table
 
-#: Frequent function words of English, French, German and Spanish.
+#: Frequent function words of English, French, German, Spanish, Italian, Portuguese, Dutch, Polish and Russian.
 STOP_WORDS = frozenset(
     """
     a an and are as at be been but by for from had has have he her his i in is it its my no not of on or our
@@ -33,6 +33,12 @@ STOP_WORDS = frozenset(
     aber als am auch auf aus bei das dem den der die ein eine einen einer er es für hat ich im ist mit nach nicht
     oder sich sie sind und von war wie wir zu zum zur
     al como con de del el ella en esta este ha las lo los más no para pero por se sin sobre su sus una y
+    al alla anche che ci come da dal dalla degli dei della delle di e ed gli i il le lo nel nella non più si sono un
+    ao aos as com da das do dos em foi mais mas na nas nos não o os ou pela pelo são um uma à é
+    aan dat de deze die door een en het hij ik is maar met naar niet of om ook op te uit van voor werd wordt zijn
+    ale był była być co dla do i jak jest je już na nie o od po przez się są tak to w z za ze że
+    а без был была были было в во все для до его ее за и из или к как когда на не но о об он она они от по при с со
+    так то у что это я
     """.split()
 )
 
@@ -60,6 +66,8 @@ SHORT, LONG, STOP_SHARE, LINK_SHARE = 70, 200, 0.3, 0.2
 #: The same share inside a marked article, where a block may well hold links.
 LINK_SHARE_IN_ARTICLE = 0.9
 
+#: Signs that say about as much as three letters.
+_DENSE = re.compile("[\u2e80-\ud7ff\uf900-\ufaff]")
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -76,12 +84,13 @@ class Block:
             return share <= LINK_SHARE_IN_ARTICLE
         if share > LINK_SHARE:
             return False
-        if len(self.text) < SHORT:
+        if len(self.text) <= LONG:
             return None
         found = [w.lower() in STOP_WORDS for w in _WORD.findall(self.text)]
-        if sum(found) >= STOP_SHARE * max(len(found), 1):
-            return True if len(self.text) > LONG else None
-        return False
+        return True if sum(found) >= STOP_SHARE * max(len(found), 1) else None
+
+    def has_length(self) -> bool:
+        return len(self.text) + 2 * len(_DENSE.findall(self.text)) >= SHORT
 
 
 class Page(HTMLParser):
@@ -159,6 +168,8 @@ def main_text(html: str | None) -> str:
     """The text blocks of a page, in order, joined by single spaces."""
     blocks = Page(html or "").blocks
     labels = [b.label() for b in blocks]
+    if True not in labels:
+        labels = [True if x is None and b.has_length() else x for b, x in zip(blocks, labels)]
     decided = [i for i, x in enumerate(labels) if x is not None]
     text, at = [], 0
     for i, (block, label) in enumerate(zip(blocks, labels)):
@@ -167,7 +178,7 @@ def main_text(html: str | None) -> str:
         if label is None:
             after, before = decided[at : at + 1], decided[max(at - 1, 0) : at]
             near = sorted((abs(i - j), not labels[j]) for j in before + after)
-            label = not near[0][1] if near else len(block.text) >= SHORT
+            label = bool(near) and not near[0][1]
         if label:
             text.append(block.text)
     return " ".join(text)
