@@ -40,6 +40,14 @@ def test_unclosed_and_cut_off_pages():
     assert main_text(f"<p>{LONG}<!-- never closed") == " ".join(LONG.split())
 
 
+def test_left_out_elements_without_end_tag():
+    assert main_text('<article><p class="notice">Note<p>One</p><p>Two</p></article>') == "One Two"
+    assert main_text('<article><ul><li class="ad">Buy<ul><li>now</ul><li>One</ul><p>Two</article>') == "One Two"
+    assert main_text('<article><ul><li>One<li class="ad">Buy</ul><p>Two</article>') == "One Two"
+    assert main_text('<article><table><tr><td class="ad">Buy<td>One<tr class="ad"><td>Buy<tr><td>Two</table>Three</article>') == "One Two Three"
+    assert main_text('<article><div id="comments"><article>Nice</article>Yes</div><p>One</article>') == "One"
+
+
 def test_odd_rows(spark):
     long = "<article>" + "<p>word " * 50_000
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "<p></p>"), (4, long)], "page_id long, html string")

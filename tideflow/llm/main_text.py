@@ -14,6 +14,7 @@ second pass undecided blocks take the label of the nearest decided neighbour.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -61,6 +62,23 @@ INLINE = frozenset(
     """.split()
 )
 
+ARTICLE = ("article", "main")
+
+#: Elements that a start tag closes if their own end tag is missing, up to the next element that holds such ones.
+_BLOCKS = """
+    address article aside blockquote details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6
+    header hr main menu nav ol p pre section table ul
+    """.split()
+ENDED_BY = (
+    dict.fromkeys(_BLOCKS, ("p", "head"))
+    | {"li": ("p", "li")}
+    | dict.fromkeys(("dt", "dd"), ("p", "dt", "dd"))
+    | dict.fromkeys(("td", "th"), ("p", "td", "th"))
+    | {"tr": ("p", "td", "th", "tr")}
+    | dict.fromkeys(("thead", "tbody", "tfoot"), ("p", "td", "th", "tr", "thead", "tbody"))
+)
+HOLDERS = frozenset("article body button dl main menu object ol table ul".split())
+
 #: Characters of a short and of a long block, share of stop words in running text, most link characters in a block.
 SHORT, LONG, STOP_SHARE, LINK_SHARE = 70, 200, 0.3, 0.2
 #: The same share inside a marked article, where a block may well hold links.
@@ -100,21 +118,26 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self.pieces: list[str] = []
-        self.linked = self.link = self.article = 0
-        self.left_out, self.depth = "", 0  # the element being left out, and how many of its kind are open
+        self.linked = self.link = 0
+        self.open: list[str] = []
+        self.count: Counter[str] = Counter()  # of open elements by tag
+        self.left_out: int | None = None  # number of the open element that is being left out
         comment = html.rfind("<!--")
         self.feed(html if comment < 0 or html.find("-->", comment) > 0 else html[:comment])
         self.close()
         self.end_block()
 
+    def in_article(self) -> bool:
+        return any(self.count[tag] for tag in ARTICLE)
+
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            self.blocks.append(Block(text, min(self.linked, len(text)), self.article > 0))
+            self.blocks.append(Block(text, min(self.linked, len(text)), self.in_article()))
         self.pieces, self.linked = [], 0
 
     def is_boilerplate(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in NO_TEXT or tag in AROUND or tag == "header" and not self.article:
+        if tag in NO_TEXT or tag in AROUND or tag == "header" and not self.in_article():
             return True
         if tag in ("html", "body", "main"):
             return False
@@ -122,43 +145,66 @@ class Page(HTMLParser):
         marks = re.split(r"[^a-z]+", " ".join(named.get(n) or "" for n in ("role", "class", "id")).lower())
         return "hidden" in named or not MARKS.isdisjoint(marks)
 
+    def close_from(self, at: int) -> None:
+        """Close the open elements from number ``at`` on."""
+        self.count.subtract(self.open[at:])
+        del self.open[at:]
+        if self.left_out is not None and at <= self.left_out:
+            self.left_out = None
+
+    def close_implied(self, tag: str) -> None:
+        """Close the elements whose end tag may be missing before ``tag``."""
+        ended = ENDED_BY.get(tag, ())
+        if any(self.count[t] for t in ended):
+            for at in range(len(self.open) - 1, -1, -1):
+                if self.open[at] in ended:
+                    self.close_from(at)
+                elif self.open[at] in HOLDERS:
+                    break
+
+    def opened_at(self, tag: str) -> int | None:
+        """The number of the open element that an end tag closes."""
+        if self.count[tag]:
+            for at in range(len(self.open) - 1, -1, -1):
+                own, inside = self.open[at], self.left_out is not None and at >= self.left_out
+                if own == tag:
+                    return at
+                if tag in INLINE and own not in INLINE and not inside:
+                    break
+                # Only its own end tag, or the page's, ends an article.
+                if own in ARTICLE and not inside and tag not in (*ARTICLE, "body", "html"):
+                    break
+        return None
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.close_implied(tag)
         boilerplate = tag not in VOID and self.is_boilerplate(tag, attrs)
-        if self.left_out:
-            # An article ends what was never closed before it.
-            if tag not in ("article", "main", "body") or boilerplate or self.article:
-                self.depth += tag == self.left_out
-                return
-            self.left_out = ""
-        if tag not in INLINE:
-            self.end_block()
-        if boilerplate:
-            self.left_out, self.depth = tag, 1
-        elif tag in ("article", "main"):
-            self.article += 1
-        elif tag == "a":
-            self.link = 1
+        # An article ends what was never closed before it.
+        if self.left_out is not None and tag in (*ARTICLE, "body") and not boilerplate and not self.in_article():
+            self.close_from(self.left_out)
+        if self.left_out is None:
+            if tag not in INLINE:
+                self.end_block()
+            if boilerplate:
+                self.left_out = len(self.open)
+            elif tag == "a":
+                self.link = 1
+        if tag not in VOID:
+            self.open.append(tag)
+            self.count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self.left_out:
-            if tag == self.left_out:
-                self.depth -= 1
-                if not self.depth:
-                    self.left_out = ""
-            elif self.article and tag in ("article", "main"):
-                self.left_out = ""
-                self.article -= 1
-            return
-        if tag not in INLINE:
-            self.end_block()
-            self.link = 0
-        if tag == "a":
-            self.link = 0
-        elif tag in ("article", "main"):
-            self.article = max(0, self.article - 1)
+        at = self.opened_at(tag)
+        if self.left_out is None or at is not None and at < self.left_out:
+            if tag not in INLINE:
+                self.end_block()
+            if tag not in INLINE or tag == "a":
+                self.link = 0
+        if at is not None:
+            self.close_from(at)
 
     def handle_data(self, data: str) -> None:
-        if not self.left_out:
+        if self.left_out is None:
             self.pieces.append(data)
             if self.link:
                 self.linked += len(data)
