@@ -40,6 +40,11 @@ def test_unclosed_and_cut_off_pages():
     assert main_text(f"<p>{LONG}<!-- never closed") == " ".join(LONG.split())
 
 
+def test_comment_signs_that_open_no_comment():
+    for head in ('<script>var t="<!--";</script>', "<script><!-- f();</script>", '<meta content="<!--">'):
+        assert main_text(f"<head>{head}</head><article><p>One</article>") == "One"
+
+
 def test_left_out_elements_without_end_tag():
     assert main_text('<article><p class="notice">Note<p>One</p><p>Two</p></article>') == "One Two"
     assert main_text('<article><ul><li class="ad">Buy<ul><li>now</ul><li>One</ul><p>Two</article>') == "One Two"

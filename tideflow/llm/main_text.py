@@ -122,8 +122,9 @@ class Page(HTMLParser):
         self.open: list[str] = []
         self.count: Counter[str] = Counter()  # of open elements by tag
         self.left_out: int | None = None  # number of the open element that is being left out
-        comment = html.rfind("<!--")
-        self.feed(html if comment < 0 or html.find("-->", comment) > 0 else html[:comment])
+        self.feed(html)
+        if self.rawdata.startswith("<!--"):  # what is left to parse is a comment without end
+            self.rawdata = ""
         self.close()
         self.end_block()
 
