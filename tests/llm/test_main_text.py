@@ -45,6 +45,12 @@ def test_comment_signs_that_open_no_comment():
         assert main_text(f"<head>{head}</head><article><p>One</article>") == "One"
 
 
+def test_links_and_ids_inside_an_article():
+    page = """<article><h1><a href="/1">Title</a></h1><h2 id="social-impact">Impact</h2><p>One<p><a href="/2">Source</a><p>Two
+    <h2 id="related-work">Work</h2><section id="share-prices">Three</section><ul><li><a href="/3">More</a><li><a href="/4">News</a></ul></article>"""
+    assert main_text(page) == "Title Impact One Source Two Work Three"
+
+
 def test_left_out_elements_without_end_tag():
     assert main_text('<article><p class="notice">Note<p>One</p><p>Two</p></article>') == "One Two"
     assert main_text('<article><ul><li class="ad">Buy<ul><li>now</ul><li>One</ul><p>Two</article>') == "One Two"

@@ -63,6 +63,7 @@ INLINE = frozenset(
 )
 
 ARTICLE = ("article", "main")
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 #: Elements that a start tag closes if their own end tag is missing, up to the next element that holds such ones.
 _BLOCKS = """
@@ -81,7 +82,7 @@ HOLDERS = frozenset("article body button dl main menu object ol table ul".split(
 
 #: Characters of a short and of a long block, share of stop words in running text, most link characters in a block.
 SHORT, LONG, STOP_SHARE, LINK_SHARE = 70, 200, 0.3, 0.2
-#: The same share inside a marked article, where a block may well hold links.
+#: The same share inside a marked article, where only several such blocks in a row are left out.
 LINK_SHARE_IN_ARTICLE = 0.9
 
 #: Signs that say about as much as three letters.
@@ -94,13 +95,16 @@ class Block:
     text: str
     linked: int  # characters inside links
     in_article: bool
+    heading: bool
+
+    def only_links(self) -> bool:
+        return self.in_article and not self.heading and self.linked > LINK_SHARE_IN_ARTICLE * len(self.text)
 
     def label(self) -> bool | None:
         """True for text, False for boilerplate, None if undecided."""
-        share = self.linked / len(self.text)
         if self.in_article:
-            return share <= LINK_SHARE_IN_ARTICLE
-        if share > LINK_SHARE:
+            return True
+        if self.linked > LINK_SHARE * len(self.text):
             return False
         if len(self.text) <= LONG:
             return None
@@ -134,7 +138,7 @@ class Page(HTMLParser):
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            self.blocks.append(Block(text, min(self.linked, len(text)), self.in_article()))
+            self.blocks.append(Block(text, min(self.linked, len(text)), self.in_article(), any(self.count[tag] for tag in HEADINGS)))
         self.pieces, self.linked = [], 0
 
     def is_boilerplate(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
@@ -143,7 +147,12 @@ class Page(HTMLParser):
         if tag in ("html", "body", "main"):
             return False
         named = dict(attrs)
-        marks = re.split(r"[^a-z]+", " ".join(named.get(n) or "" for n in ("role", "class", "id")).lower())
+        names = " ".join(named.get(n) or "" for n in ("role", "class", "id")).lower()
+        if self.in_article():
+            # Headings have ids made of their words, so only whole names of other blocks count here.
+            marks = [] if tag in INLINE or tag in HEADINGS else names.split()
+        else:
+            marks = re.split(r"[^a-z]+", names)
         return "hidden" in named or not MARKS.isdisjoint(marks)
 
     def close_from(self, at: int) -> None:
@@ -215,6 +224,10 @@ def main_text(html: str | None) -> str:
     """The text blocks of a page, in order, joined by single spaces."""
     blocks = Page(html or "").blocks
     labels = [b.label() for b in blocks]
+    links = [False, *(b.only_links() for b in blocks), False]
+    for i in range(len(blocks)):
+        if links[i + 1] and (links[i] or links[i + 2]):
+            labels[i] = False
     if True not in labels:
         labels = [True if x is None and b.has_length() else x for b, x in zip(blocks, labels)]
     decided = [i for i, x in enumerate(labels) if x is not None]
