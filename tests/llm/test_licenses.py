@@ -10,7 +10,7 @@ def walk(text):
     found = []
     for number, rule in enumerate(licenses.license_rules()):
         for m in re.finditer(f"(?<= )(?:{rule.pattern})(?= )", line):
-            assert rule.keyword in m[0]
+            assert rule.keyword in m[0] and any(stem in m[0] for stem in licenses.STEMS)
             start = line[: m.start()].count(" ") - 1
             found.append((start, start + m[0].count(" ") + 1, rule.level, number, rule.label))
     holds = lambda a, b: a[0] <= b[0] and b[1] <= a[1] and (a[2] < b[2] or a[2] == b[2] and (a[:2] != b[:2] or a[3] < b[3]))

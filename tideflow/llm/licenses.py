@@ -13,6 +13,7 @@ Everything runs in built-in functions.  Only the places of matches are shuffled,
 
 from __future__ import annotations
 
+import json
 import string
 from dataclasses import dataclass
 
@@ -112,6 +113,9 @@ COMMONS = ("by", "by-sa", "by-nc", "by-nd", "by-nc-sa", "by-nc-nd")
 COMMONS_VERSIONS = "1.0 2.0 2.5 3.0 4.0"
 ELEMENTS = {"by": "attribution", "sa": "share ?alike", "nc": "non ?commercial", "nd": "no ?deriv(?:ative)?s?(?: works)?"}
 
+#: Every match holds one of these, so texts without any are passed over.
+STEMS = ("licen", "gpl", "cc by", "cc0", "creative commons", "clause", "public domain", "rights reserved", "cecill", "mulan psl", "nasa open", "proprietary and", "wtfpl")
+
 #: How notices begin.
 UNDER = (
     "(?:licen[cs]ed|released|distributed|published|available|provided|covered|governed|redistribute it|used) (?:under|by|with) "
@@ -147,30 +151,41 @@ def plain_words(text: Column) -> Column:
 
     Words hold digits, letters and all characters outside ASCII.
     """
-    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " ")
-    lower = F.translate(F.trim(spaced), string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(lower == "", " ").otherwise(F.concat(F.lit(" "), lower, F.lit(" ")))
+    padded = F.concat(F.lit(" "), F.coalesce(text, F.lit("")), F.lit(" "))
+    spaced = F.regexp_replace(padded, r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " ")
+    return F.translate(spaced, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def _spaces(text: Column) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "), F.lit("")))
 
 
+def _constant(rows: list[dict], fields: str) -> Column:
+    """An array of structs that is made once; one by one, thousands of literals take seconds to plan."""
+    return F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
+
+
 def find_matches(words: Column, rules: list[Rule]) -> Column:
     """For each rule that matches: its number, the words before each match (since the last one), and the words of each match."""
-    whole = [F.struct(F.lit(i).alias("rule"), F.lit(r.keyword).alias("keyword"), F.lit(f"(?<= )(?:{r.pattern})(?= )").alias("pattern")) for i, r in enumerate(rules)]
-    keywords = F.array(*[F.lit(k) for k in sorted({r.keyword for r in rules})])
-    held = F.filter(keywords, lambda k: F.contains(words, k))
-    near = F.filter(F.array(*whole), lambda r: F.array_contains(held, r["keyword"]))
+    groups = [
+        {"keyword": keyword, "rules": [{"rule": i, "pattern": f" (?:{r.pattern})(?= )"} for i, r in enumerate(rules) if r.keyword == keyword]}
+        for keyword in sorted({r.keyword for r in rules})
+    ]
+    near = F.filter(_constant(groups, "keyword: string, rules: array<struct<rule: int, pattern: string>>"), lambda g: F.contains(words, g["keyword"]))
+    matching = F.filter(F.flatten(F.transform(near, lambda g: g["rules"])), lambda r: F.rlike(words, r["pattern"]))
+    # A match begins with the space before its first word.
     found = F.transform(
-        near,
+        matching,
         lambda r: F.struct(
             r["rule"].alias("rule"),
-            F.transform(F.split(words, r["pattern"], -1), lambda part: _spaces(part) - 1).alias("gaps"),
-            F.transform(F.regexp_extract_all(words, r["pattern"], F.lit(0)), lambda part: _spaces(part) + 1).alias("sizes"),
+            F.transform(F.split(words, r["pattern"], -1), _spaces).alias("gaps"),
+            F.transform(F.regexp_extract_all(words, r["pattern"], F.lit(0)), _spaces).alias("sizes"),
         ),
     )
-    return F.filter(found, lambda m: F.size(m["sizes"]) > 0)
+    worth_a_look = F.lit(False)
+    for stem in STEMS:
+        worth_a_look = worth_a_look | F.contains(words, F.lit(stem))
+    return F.when(worth_a_look, found)
 
 
 def _placed(found: DataFrame) -> DataFrame:
@@ -183,7 +198,7 @@ def _placed(found: DataFrame) -> DataFrame:
     return matches.select("at", "rule", end.alias("end"), (end - F.col("run.sizes")).alias("start"))
 
 
-def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
+def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_words`` and ``matches`` for every row of ``docs``.
 
     ``matches`` lists all places where a rule's words stand, in order: label, level, start and end (counted in words
@@ -191,14 +206,15 @@ def scan_licenses(docs: DataFrame, rules: list[Rule] | None = None, key: str = "
 
     Null and empty texts have no words and no matches.  Rows with null or repeated keys each get their own result.
     """
-    rules = license_rules() if rules is None else rules
+    rules = license_rules()
     spark = docs.sparkSession
     # Written once: numbers given anew in a later scan could differ after the loss of an executor.
     texts = docs.select(F.col(key).alias("key"), plain_words(F.col(text)).alias("words"), F.monotonically_increasing_id().alias("at"))
     rows = fs.stage(texts.select("key", "at", (_spaces(F.col("words")) - 1).cast("bigint").alias("n_words"), find_matches(F.col("words"), rules).alias("found")), "license-matches")
 
-    listed = spark.range(1).select(F.posexplode(F.array(*[F.struct(F.lit(r.label).alias("label"), F.lit(r.level).alias("level")) for r in rules])).alias("rule", "own"))
-    placed = _placed(rows.where(F.size("found") > 0)).join(F.broadcast(listed.select("rule", "own.*")), "rule")
+    listed = [{"rule": i, "label": r.label, "level": r.level} for i, r in enumerate(rules)]
+    listed = spark.range(1).select(F.inline(_constant(listed, "rule: int, label: string, level: int")))
+    placed = _placed(rows.where(F.size("found") > 0)).join(F.broadcast(listed), "rule")
     # Whatever holds a match comes before it in this order.
     earlier = Window.partitionBy("at").orderBy("start", F.desc("end"), "level", "rule").rowsBetween(Window.unboundedPreceding, -1)
     reach = F.lit(-1).cast("bigint")
