@@ -18,7 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideflow.functions import geo
@@ -201,6 +201,32 @@ def outside(points: DataFrame, index: DistrictIndex, x: str = "longitude", y: st
     return candidates.join(cells, inside, "left_anti").drop("_gx", "_gy")
 
 
+# The district rows of a cell that contain point (x, y).
+_CONTAINING_SQL = "filter(_near, d -> d.whole OR {parity} % 2 = 1)"
+
+
+def with_districts(points: DataFrame, index: DistrictIndex, name: str, x: str = "longitude", y: str = "latitude") -> DataFrame:
+    """Every point row once, with the array ``name`` of the district rows (``drow, objectid, district_id``) that contain it.
+
+    The districts of a cell stand in one row, so a left join on the cell neither repeats nor drops a point and needs no
+    aggregate afterwards.  Points in no district, or without a position, get an empty array.
+    """
+    ids = ["drow", "objectid", "district_id"]
+    near = index.cells.join(index.attributes.select(*ids), "drow").groupBy(F.col("gx").alias("_gx"), F.col("gy").alias("_gy"))
+    near = near.agg(F.collect_list(F.struct(*ids, "whole", "edges")).alias("_near"))
+    near = F.broadcast(near) if index.broadcast else near
+    inside = F.expr(_CONTAINING_SQL.format(parity=geo.PARITY_SQL.format(edges="d.edges", x=f"`{x}`", y=f"`{y}`")))
+    found = F.transform(inside, lambda d: F.struct(*[d[c].alias(c) for c in ids]))
+    located = points.withColumns({"_gx": geo.cell_index(F.col(x), index.cell_size), "_gy": geo.cell_index(F.col(y), index.cell_size)})
+    located = located.join(near, ["_gx", "_gy"], "left").withColumn(name, F.when(F.col("_near").isNull(), F.array()).otherwise(found))
+    return located.drop("_gx", "_gy", "_near")
+
+
+def smallest_id(districts: str) -> Column:
+    """The smallest non-null district id in an array that ``with_districts`` added, NULL if there is none."""
+    return F.array_min(F.transform(districts, lambda d: d["district_id"]))
+
+
 def _empty_tag(points: DataFrame, index: DistrictIndex) -> DataFrame:
     """No polygon at all: no point is contained; keep the output schema."""
     types = {f.name: f.dataType for f in index.attributes.schema.fields}

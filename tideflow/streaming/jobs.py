@@ -190,6 +190,34 @@ def read_result(spark: SparkSession, path: str, schema: str, columns: list[str])
     return sinks.read_table(spark, path, schema).select(*columns)
 
 
+# -- live positions ------------------------------------------------------------------
+
+FLEET_COLUMNS = ["car_id", "receive_time", "longitude", "latitude", "is_empty", "speed", "district_id"]
+FLEET_SCHEMA = "car_id double, receive_time timestamp_ntz, longitude double, latitude double, is_empty double, speed double, district_id int, part int"
+#: Parts of the table of positions; a batch rewrites only the parts of its taxis.
+FLEET_PARTS = 64
+
+
+def fleet_positions_stream(pings: DataFrame, districts: DataFrame, out: str, checkpoint: str, once: bool = True):
+    """Each taxi's latest usable ping by the time it was received, with its district, upserted into ``out``.
+
+    The state is one row a taxi.  Of pings received at the same moment the one with the smallest position, state and speed counts
+    (NULLs last), so neither the order nor the size of batches matters.
+    """
+    index = spatial.build_index(_static_districts(districts))
+    age = -F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("receive_time"))
+    nulls_last = [c for name in ("is_empty", "speed") for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))]
+    latest = F.min(F.struct(age.alias("age"), "longitude", "latitude", *nulls_last, "receive_time"))
+    state = quality.usable(pings).groupBy("car_id").agg(latest.alias("p"))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        located = spatial.with_districts(batch.select("car_id", "p.*"), index, "inside").withColumn("district_id", spatial.smallest_id("inside"))
+        part = F.pmod(F.xxhash64("car_id"), F.lit(FLEET_PARTS)).cast("int")
+        sinks.upsert_partitions(located.select(*FLEET_COLUMNS, part.alias("part")), out, ["car_id"], ["part"])
+
+    return _run(state.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, once)
+
+
 # -- row routing -------------------------------------------------------------------------
 
 
@@ -255,6 +283,13 @@ def stream_od_flow(spark: SparkSession, folder: str) -> DataFrame:
     return read_flow_table(spark, out)
 
 
+def stream_fleet_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each taxi was last, and with or without a passenger."""
+    out, ck = _work(spark, "stream_fleet_positions")
+    fleet_positions_stream(_ping_source(spark, folder), read_districts(spark, folder), out, ck)
+    return read_result(spark, out, FLEET_SCHEMA, FLEET_COLUMNS)
+
+
 def stream_ping_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     out, ck = _work(spark, "stream_ping_quarantine")
     clean_out, quarantine_out = out + "_clean", out + "_quarantine"
