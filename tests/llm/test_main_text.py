@@ -51,6 +51,27 @@ def test_links_and_ids_inside_an_article():
     assert main_text(page) == "Title Impact One Source Two Work Three"
 
 
+def test_names_that_only_hold_a_mark():
+    for start in ('article class="post has-sidebar"', 'article class="post related-post"', 'article id="share-prices"', 'article class="comment"'):
+        assert main_text(f"<{start}><h1>Title</h1><p>One</p><p>{LONG}</p></article>") == f"Title One {' '.join(LONG.split())}"
+    for start in ('div class="content has-sidebar"', 'div class="ad-free-page"', 'div id="search-for-truth"'):
+        assert main_text(f"<{start}><p>{LONG}</p></div>") == " ".join(LONG.split())
+
+
+def test_comments_adverts_and_notices_inside_an_article():
+    for name in ("comment-list", "comments-section", "user-comments", "ad-banner", "cookie-notice", "commentList", "related-posts", "share-buttons"):
+        for attribute in ("class", "id"):
+            assert main_text(f'<article><p>One</p><div {attribute}="x {name}"><p>{LONG}</p></div><p>Two</p></article>') == "One Two"
+    assert main_text('<article><p>One</p></article><article class="comment"><p>Nice!</p></article>') == "One"
+
+
+def test_neighbours_decide_inside_an_article():
+    links = "".join(f'<li><a href="/{i}">Entry {i}</a></li>' for i in range(3))
+    page = f"<article><p>Short</p><p>{LONG}</p><ul>{links}</ul><p>And more</p><ul>{links}</ul><p>{LONG}</p></article>"
+    text = " ".join(LONG.split())
+    assert main_text(page) == f"Short {text} {text}"
+
+
 def test_left_out_elements_without_end_tag():
     assert main_text('<article><p class="notice">Note<p>One</p><p>Two</p></article>') == "One Two"
     assert main_text('<article><ul><li class="ad">Buy<ul><li>now</ul><li>One</ul><p>Two</article>') == "One Two"

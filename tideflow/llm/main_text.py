@@ -4,11 +4,13 @@ A page is cut into blocks at its block-level tags.  Elements that never hold the
 article (menus, page headers and footers, sidebars, adverts, notices, forms,
 scripts, reader comments) are left out, going by their tag, role, class or id.
 
-The first pass looks at each block alone.  Many link characters mean boilerplate.
-A page that marks its article says itself where the text is.  Elsewhere long blocks with
+The first pass looks at each block alone.  Many link characters mean boilerplate, long blocks with
 many stop words are text, and the rest stay undecided.  If no block of a page has them, as in
 a language that the list lacks, all blocks of some length with few links are text.  In the
 second pass undecided blocks take the label of the nearest decided neighbour.
+
+A page that marks its article says itself where the text is.  Inside it only several linked blocks in a row are
+boilerplate, and an undecided block is text unless it stands between such rows.
 """
 
 from __future__ import annotations
@@ -54,6 +56,14 @@ MARKS = frozenset(
     popup promo related reply replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget
     """.split()
 )
+#: Words that may stand beside a mark in a name, as in comment-list; other words give the name another meaning, as in has-sidebar.
+PARTS = frozenset(
+    """
+    area articles bar block body bottom box button buttons container content customer element footer form global group head header
+    holder icons inner item items left line link links list main mobile navigation outer page panel placeholder popup posts
+    primary reader readers right row secondary section site slot text thread title top unit user users wrap wrapper
+    """.split()
+)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     """
@@ -88,6 +98,14 @@ LINK_SHARE_IN_ARTICLE = 0.9
 #: Signs that say about as much as three letters.
 _DENSE = re.compile("[\u2e80-\ud7ff\uf900-\ufaff]")
 _WORD = re.compile(r"[^\W\d_]+")
+#: Words of a name: runs of letters, with a new one at a capital after a small letter.
+_PART = re.compile(r"[A-Z]*[a-z]+|[A-Z]+")
+
+
+def names_boilerplate(name: str) -> bool:
+    """Whether a class, id or role says that its element isn't part of the article."""
+    words = [w.lower() for w in _PART.findall(name)]
+    return not MARKS.isdisjoint(words) and (MARKS | PARTS).issuperset(words)
 
 
 @dataclass
@@ -102,10 +120,8 @@ class Block:
 
     def label(self) -> bool | None:
         """True for text, False for boilerplate, None if undecided."""
-        if self.in_article:
-            return True
         if self.linked > LINK_SHARE * len(self.text):
-            return False
+            return None if self.in_article else False
         if len(self.text) <= LONG:
             return None
         found = [w.lower() in STOP_WORDS for w in _WORD.findall(self.text)]
@@ -125,6 +141,7 @@ class Page(HTMLParser):
         self.linked = self.link = 0
         self.open: list[str] = []
         self.count: Counter[str] = Counter()  # of open elements by tag
+        self.seen_article = False
         self.left_out: int | None = None  # number of the open element that is being left out
         self.feed(html)
         if self.rawdata.startswith("<!--"):  # what is left to parse is a comment without end
@@ -147,13 +164,12 @@ class Page(HTMLParser):
         if tag in ("html", "body", "main"):
             return False
         named = dict(attrs)
-        names = " ".join(named.get(n) or "" for n in ("role", "class", "id")).lower()
-        if self.in_article():
-            # Headings have ids made of their words, so only whole names of other blocks count here.
-            marks = [] if tag in INLINE or tag in HEADINGS else names.split()
-        else:
-            marks = re.split(r"[^a-z]+", names)
-        return "hidden" in named or not MARKS.isdisjoint(marks)
+        if "hidden" in named:
+            return True
+        # Headings have ids made of their words.  A page's first article is the text, whatever it is called.
+        if tag in HEADINGS or tag in INLINE and self.in_article() or tag == "article" and not self.seen_article:
+            return False
+        return any(names_boilerplate(name) for n in ("role", "class", "id") for name in (named.get(n) or "").split())
 
     def close_from(self, at: int) -> None:
         """Close the open elements from number ``at`` on."""
@@ -195,6 +211,7 @@ class Page(HTMLParser):
         if self.left_out is None:
             if tag not in INLINE:
                 self.end_block()
+            self.seen_article |= tag == "article"
             if boilerplate:
                 self.left_out = len(self.open)
             elif tag == "a":
@@ -220,6 +237,19 @@ class Page(HTMLParser):
                 self.linked += len(data)
 
 
+def nearest_decided(labels: list[bool | None]) -> list[list[tuple[int, bool]]]:
+    """For each block the distance and label of the closest decided blocks before and after it."""
+    near: list[list[tuple[int, bool]]] = [[] for _ in labels]
+    for order in (range(len(labels)), range(len(labels) - 1, -1, -1)):
+        last = None
+        for i in order:
+            if last is not None:
+                near[i].append((abs(i - last), labels[last]))
+            if labels[i] is not None:
+                last = i
+    return near
+
+
 def main_text(html: str | None) -> str:
     """The text blocks of a page, in order, joined by single spaces."""
     blocks = Page(html or "").blocks
@@ -228,20 +258,16 @@ def main_text(html: str | None) -> str:
     for i in range(len(blocks)):
         if links[i + 1] and (links[i] or links[i + 2]):
             labels[i] = False
+    inside = [x if b.in_article else None for b, x in zip(blocks, labels)]
+    for i, near in enumerate(nearest_decided(inside)):
+        if blocks[i].in_article and labels[i] is None:
+            labels[i] = len(near) < 2 or any(label for _, label in near)
     if True not in labels:
         labels = [True if x is None and b.has_length() else x for b, x in zip(blocks, labels)]
-    decided = [i for i, x in enumerate(labels) if x is not None]
-    text, at = [], 0
-    for i, (block, label) in enumerate(zip(blocks, labels)):
-        while at < len(decided) and decided[at] < i:
-            at += 1
-        if label is None:
-            after, before = decided[at : at + 1], decided[max(at - 1, 0) : at]
-            near = sorted((abs(i - j), not labels[j]) for j in before + after)
-            label = bool(near) and not near[0][1]
-        if label:
-            text.append(block.text)
-    return " ".join(text)
+    near = nearest_decided(labels)
+    # Of two equally near neighbours text decides.
+    labels = [min(n, key=lambda d: (d[0], not d[1]))[1] if x is None and n else x for x, n in zip(labels, near)]
+    return " ".join(b.text for b, label in zip(blocks, labels) if label)
 
 
 def _main_texts(pages: pa.Array) -> pa.Array:
