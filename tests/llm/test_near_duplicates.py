@@ -54,3 +54,16 @@ def test_repeated_rows_and_null_keys(spark):
     kept = Counter((r.doc_id, r.text) for r in near_duplicates.drop_near_duplicates(df).collect())
     assert kept == {(5, "a b"): 1, (9, "c d"): 1, (None, "e"): 1, (None, None): 1}
     assert near_duplicates.near_duplicates(df.limit(0)).count() == 0
+
+
+def test_links_between_rows_without_a_key(spark):
+    near = list(edited(3, 5))
+    texts = [*near, *near[:2], "one two", "three four"]
+    for keys in ([None] * 7, [None, 8, None, None, 8, None, 3]):
+        df = spark.createDataFrame(list(zip(keys, texts)), "doc_id long, text string")
+        got = near_duplicates.near_duplicates(df, width=1).collect()
+        own = next((k for k in keys[:5] if k), None)
+        group = [(r.key, r.component, r.kept) for r in got if r.n_shingles > 2]
+        assert len(group) == 5 and {g[1] for g in group} == {own}
+        assert sum(g[2] for g in group) == (1 if own is None else keys.count(own))
+        assert all(r.kept for r in got if r.n_shingles == 2)

@@ -205,16 +205,19 @@ def near_duplicates(docs: DataFrame, key: Column | str = "doc_id", text: str = "
 
     Null, empty and blank texts have no shingles and are linked with nothing.
     Rows with equal keys and texts get equal results.  Null keys are passed
-    over as the least key of a component unless it has no other.
+    over as the least key of a component unless it has no other; then one of its rows is kept.
     """
 
     def sketched(texts: pa.Array) -> pa.Array:
         return _sketched(texts, width)
 
     docs = docs.select((F.col(key) if isinstance(key, str) else key).alias("key"), F.col(text).alias("text"))
-    rows = stage(docs.select("key", F.arrow_udf(sketched, _SKETCH)("text").alias("own")).select("key", "own.*"), "sketches")
+    # Rows without a key are found again by their text.
+    unnamed = F.when(F.col("key").isNull(), F.xxhash64("text")).alias("unnamed")
+    own = docs.select("key", unnamed, F.monotonically_increasing_id().alias("at"), F.arrow_udf(sketched, _SKETCH)("text").alias("own"))
+    rows = stage(own.select("key", "unnamed", "at", "own.*"), "sketches")
     nodes = stage(
-        rows.where("n > 0").groupBy("node").agg(F.min("key").alias("key"), F.first("n").alias("n"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")),
+        rows.where("n > 0").groupBy("node").agg(F.min("key").alias("key"), F.min("unnamed").alias("unnamed"), F.first("n").alias("n"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")),
         "near-nodes",
     )
 
@@ -222,8 +225,10 @@ def near_duplicates(docs: DataFrame, key: Column | str = "doc_id", text: str = "
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stage(members.join(shared, "bucket"), "near-buckets")
-    wanted = members.select("node").distinct().join(nodes, "node").select("node", "key")
-    sets = stage(docs.join(wanted, "key").select("node", "text").mapInArrow(lambda batches: _full_sets(batches, width), "node binary, shingles binary"), "near-sets")
+    wanted = members.select("node").distinct().join(nodes, "node").select("node", "key", "unnamed")
+    full = lambda found: found.select("node", "text").mapInArrow(lambda batches: _full_sets(batches, width), "node binary, shingles binary")
+    without = docs.where("key is null").select("text", F.xxhash64("text").alias("unnamed")).join(wanted.where("key is null").drop("key"), "unnamed")
+    sets = stage(full(docs.join(wanted, "key")).union(full(without).dropDuplicates(["node"])), "near-sets")
 
     central = members.groupBy("node").agg(F.sum("size").alias("weight"))
     ranked = members.join(central, "node").select("bucket", F.struct("weight", "node").alias("rank"))
@@ -235,14 +240,15 @@ def near_duplicates(docs: DataFrame, key: Column | str = "doc_id", text: str = "
 
     alone = F.col("n") == 0
     labelled = rows.join(labels, "node", "left").select(
-        "key", "n", F.when(alone, F.md5(F.concat_ws(" ", F.lit("alone"), F.xxhash64("key"))).cast("binary")).otherwise(F.coalesce("component", "node")).alias("component")
+        "key", "at", "n", F.when(alone, F.md5(F.concat_ws(" ", F.lit("alone"), "at")).cast("binary")).otherwise(F.coalesce("component", "node")).alias("component")
     )
-    least = labelled.groupBy("component").agg(F.min("key").alias("least"))
+    least = labelled.groupBy("component").agg(F.min(F.struct(F.col("key").isNull().alias("unnamed"), "key", "at")).alias("least"))
+    first = F.when(F.col("key").isNull(), F.col("least.unnamed") & (F.col("at") == F.col("least.at"))).otherwise(F.col("key").eqNullSafe(F.col("least.key")))
     return labelled.join(least, "component").select(
         "key",
         F.col("n").alias("n_shingles"),
-        F.when(alone, F.col("key")).otherwise(F.col("least")).alias("component"),
-        (alone | F.col("key").eqNullSafe(F.col("least"))).alias("kept"),
+        F.when(alone, F.col("key")).otherwise(F.col("least.key")).alias("component"),
+        (alone | first).alias("kept"),
     )
 
 
