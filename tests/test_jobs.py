@@ -78,19 +78,25 @@ def test_a_stopped_run_goes_on_with_the_missing_days(spark, data_dir, tmp_out, m
     folder = os.path.join(data_dir, "sf0.001")
     write, seen = day_run.write_products, []
 
-    def stops_on_the_second_day(city, out_root, day):
-        seen.append(day)
+    def stops_amid_the_second_group(city, out_root, day=None):
+        seen.append(city.days)
         if len(seen) == 2:
+            for _, action in day_run.product_writes(city, out_root, day)[:12]:
+                action()
             raise RuntimeError("stopped")
         write(city, out_root, day)
 
-    monkeypatch.setattr(day_run, "write_products", stops_on_the_second_day)
+    monkeypatch.setattr(day_run, "DAYS_AT_ONCE", 2)
+    monkeypatch.setattr(day_run, "write_products", stops_amid_the_second_group)
     with pytest.raises(RuntimeError):
         day_run.city_flow_day_run(spark, folder, tmp_out)
-    finished = _mtimes(tmp_out, seen[0])
+    finished = [_mtimes(tmp_out, day) for day in seen[0]]
     ranges = day_run.city_flow_day_run(spark, folder, tmp_out)
-    assert seen[2] == seen[1] and _mtimes(tmp_out, seen[0]) == finished
+    assert seen[2:] == [[day] for day in seen[1]]  # half-written days are replaced one by one
+    assert finished[0] and [_mtimes(tmp_out, day) for day in seen[0]] == finished
     assert _same(ranges, queries.product_value_range(spark, folder))
+    written = spark.read.schema("i string, c double, day date, slot string").json(f"{tmp_out}/district_ping_count_by_id")
+    assert _same(written.select("day", "slot", "i", "c"), queries.district_ping_count_by_id(spark, folder))
 
 
 def test_refresh_merges_once_and_only_touched_slots(spark, data_dir, tmp_out):
