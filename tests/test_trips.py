@@ -35,14 +35,14 @@ def test_dwell_credits_gaps_inside_one_district(spark):
         (2.0, ts(10, 30, 5), *IN_A),  # next slot: no stay across slots
     ]
     c = CityFlow(make_pings(spark, pings), make_districts(spark, AB))
-    got = sorted((r.slot, r.district_id, r.cars, r.dwell_minutes) for r in trips.district_dwell(c.slotted, c.tagged).collect())
+    got = sorted((r.slot, r.district_id, r.cars, r.dwell_minutes) for r in trips.district_dwell(c.located).collect())
     assert got == [("100", 1, 1, 10 / 60), ("100", 2, 1, 20 / 60)]
 
 
 def test_dwell_counts_each_car_once_per_district(spark):
     pings = [(1.0, ts(8, 0, s), *IN_A) for s in (1, 2, 4)] + [(2.0, ts(8, 0, s), *IN_A) for s in (10, 20)]
     c = CityFlow(make_pings(spark, pings), make_districts(spark, AB))
-    got = [(r.district_id, r.cars, r.dwell_minutes) for r in trips.district_dwell(c.slotted, c.tagged).collect()]
+    got = [(r.district_id, r.cars, r.dwell_minutes) for r in trips.district_dwell(c.located).collect()]
     assert got == [(1, 2, 13 / 60)]
 
 

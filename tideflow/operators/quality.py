@@ -140,24 +140,18 @@ def car_daily_activity(pings: DataFrame) -> DataFrame:
     )
 
 
-def car_slot_presence(slotted: DataFrame, tagged: DataFrame) -> DataFrame:
-    """Per taxi and slot: pings, first and last whole second, distinct districts touched."""
-    keys = ["day", "slot", "car_id"]
+def car_slot_presence(located: DataFrame) -> DataFrame:
+    """Per taxi and slot: pings, first and last whole second, distinct districts touched.
+
+    ``located`` holds slotted pings with the array ``inside`` of their districts (``spatial.with_districts``).
+    The sets of districts seen are bounded by the map.
+    """
     sec = times.epoch_second(F.col("receive_time"))
-    presence = (
-        slotted.filter(F.col("car_id").isNotNull())
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("pings"), F.min(sec).alias("first_sec"), F.max(sec).alias("last_sec"))
-    )
-    touched = (
-        tagged.filter(F.col("car_id").isNotNull() & F.col("district_id").isNotNull())
-        .select(*keys, "district_id")
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("districts"))
-    )
-    return presence.join(touched, keys, "left").select(
-        *keys, "pings", "first_sec", "last_sec", F.coalesce(F.col("districts"), F.lit(0)).cast("int").alias("districts")
+    touched = F.array_distinct(F.flatten(F.collect_set(spatial.known_ids("inside"))))
+    return (
+        located.filter(F.col("car_id").isNotNull())
+        .groupBy("day", "slot", "car_id")
+        .agg(F.count(F.lit(1)).alias("pings"), F.min(sec).alias("first_sec"), F.max(sec).alias("last_sec"), F.size(touched).alias("districts"))
     )
 
 
@@ -172,23 +166,17 @@ def distinct_cars_per_district(tagged: DataFrame) -> DataFrame:
     return per_car.groupBy(*keys).agg(F.count(F.lit(1)).alias("cars"), F.sum("n").alias("pings"))
 
 
-def untagged_share(calendar: DataFrame, slotted: DataFrame, index) -> DataFrame:
+def untagged_share(calendar: DataFrame, located: DataFrame) -> DataFrame:
     """Per calendar slot: slotted pings, pings in no district, and their share.
 
-    Containment depends on the position only, so slotted rows are first
-    reduced to (day, slot, position, rows); only distinct positions meet the
-    district index, through a left anti join that keeps the positions no
-    district contains (NULL positions included).  Both sums are per-slot
-    partial aggregates over the same reduced positions.
+    ``located`` holds slotted pings with the array ``inside`` of their districts (``spatial.with_districts``),
+    so pings are counted where they are read and only sums are shuffled.
     """
-    keys = ["day", "slot", "longitude", "latitude"]
-    positions = slotted.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    total = positions.groupBy("day", "slot").agg(F.sum("n").alias("pings"))
-    missed = spatial.outside(positions, index).groupBy("day", "slot").agg(F.sum("n").alias("untagged"))
-    per_slot = total.join(missed, ["day", "slot"], "left")
+    per_slot = located.groupBy("day", "slot").agg(
+        F.count(F.lit(1)).alias("pings"), F.count(F.when(F.size("inside") == 0, 1)).alias("untagged")
+    )
     out = calendar.select("day", "slot").join(per_slot, ["day", "slot"], "left")
-    pings = F.coalesce(F.col("pings"), F.lit(0)).cast("long")
-    untagged = F.coalesce(F.col("untagged"), F.lit(0)).cast("long")
+    pings, untagged = (F.coalesce(F.col(c), F.lit(0)).cast("long") for c in ("pings", "untagged"))
     return out.select(
         "day", "slot", pings.alias("pings"), untagged.alias("untagged"), F.when(pings > 0, untagged / pings).alias("share")
     )
@@ -241,29 +229,15 @@ def shared_shape_districts(prepared: DataFrame) -> DataFrame:
     )
 
 
-def position_hits(pings: DataFrame, index) -> DataFrame:
-    """(longitude, latitude, n, drow, objectid): every district row containing each
-    distinct non-null position, with ``n`` the ping rows at that position."""
-    positions = (
-        pings.filter(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
-        .groupBy("longitude", "latitude")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return spatial.tag(positions, index).select("longitude", "latitude", "n", "drow", "objectid")
-
-
-def district_overlap_pairs(hits: DataFrame) -> DataFrame:
+def district_overlap_pairs(located: DataFrame) -> DataFrame:
     """Pairs of district rows that both contain the same ping rows.
 
-    ``hits`` comes from ``position_hits``.  Containment depends on the position
-    only, so pairs are formed per distinct position (as many rows as districts
-    overlap there, a handful) and weighted by the ping rows at that position.
+    ``located`` holds pings with the array ``inside`` of their districts (``spatial.with_districts``).  Pings are counted for each
+    combination of two or more districts, and only these few combinations are paired.
     A pair is reported per pair of district *rows*, ordered by objectid.
     """
-    per_position = hits.groupBy("longitude", "latitude").agg(
-        F.first("n").alias("n"),
-        F.array_sort(F.collect_list(F.struct("objectid", "drow"))).alias("rows"),
-    ).filter(F.size("rows") >= 2)
+    rows = F.array_sort(F.transform("inside", lambda d: F.struct(d["objectid"].alias("objectid"), d["drow"].alias("drow"))))
+    per_position = located.filter(F.size("inside") >= 2).groupBy(rows.alias("rows")).agg(F.count(F.lit(1)).alias("n"))
     pairs = per_position.select(
         "n",
         F.explode(

@@ -227,6 +227,11 @@ def smallest_id(districts: str) -> Column:
     return F.array_min(F.transform(districts, lambda d: d["district_id"]))
 
 
+def known_ids(districts: str) -> Column:
+    """The different non-null district ids in an array that ``with_districts`` added, in order."""
+    return F.array_sort(F.array_distinct(F.array_compact(F.transform(districts, lambda d: d["district_id"]))))
+
+
 def _empty_tag(points: DataFrame, index: DistrictIndex) -> DataFrame:
     """No polygon at all: no point is contained; keep the output schema."""
     types = {f.name: f.dataType for f in index.attributes.schema.fields}

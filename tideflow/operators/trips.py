@@ -17,10 +17,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from tideflow.functions import times
+from tideflow.operators import spatial
 
 _SLOT = ["day", "slot"]
 _CAR = ["day", "slot", "car_id"]
@@ -37,28 +37,20 @@ def occupied(pings: DataFrame) -> DataFrame:
     return pings.filter(F.col("is_empty") == 0)
 
 
-def seconds_in_districts(slotted: DataFrame, tagged: DataFrame) -> DataFrame:
+def seconds_in_districts(located: DataFrame) -> DataFrame:
     """One row per (day, slot, car, whole second) with a position: ``districts`` seen then.
 
+    ``located`` holds slotted pings with the array ``inside`` of their districts (``spatial.with_districts``).
     ``districts`` is the set of non-null district ids containing any of the
     car's pings in that second; empty when every such ping lies in no district.
     Pings without a car or a position carry no location and are left out.
     """
-    sec = times.epoch_second(F.col("receive_time")).alias("sec")
-    located = slotted.filter(
-        F.col("car_id").isNotNull() & F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
-    ).select(*_CAR, sec, F.lit(None).cast(T.IntegerType()).alias("district_id"))
-    inside = tagged.filter(F.col("car_id").isNotNull() & F.col("district_id").isNotNull()).select(
-        *_CAR, sec, "district_id"
-    )
-    return (
-        located.unionByName(inside)
-        .groupBy(*_CAR, "sec")
-        .agg(F.array_sort(F.collect_set("district_id")).alias("districts"))
-    )
+    known = F.col("car_id").isNotNull() & F.col("longitude").isNotNull() & F.col("latitude").isNotNull()
+    seen = located.filter(known).select(*_CAR, times.epoch_second(F.col("receive_time")).alias("sec"), spatial.known_ids("inside").alias("ids"))
+    return seen.groupBy(*_CAR, "sec").agg(F.array_distinct(F.flatten(F.collect_set("ids"))).alias("districts"))
 
 
-def district_dwell(slotted: DataFrame, tagged: DataFrame) -> DataFrame:
+def district_dwell(located: DataFrame) -> DataFrame:
     """Per (day, slot, district id): taxis that stayed in it and the minutes they stayed.
 
     For each car and slot, its located seconds are taken in order; between two
@@ -66,7 +58,7 @@ def district_dwell(slotted: DataFrame, tagged: DataFrame) -> DataFrame:
     the map (a second in no district) breaks its stay.  ``cars`` counts the
     cars credited with some time, ``dwell_minutes`` the credited seconds / 60.
     """
-    per_second = seconds_in_districts(slotted, tagged)
+    per_second = seconds_in_districts(located)
     order = Window.partitionBy(*_CAR).orderBy("sec")
     steps = per_second.select(
         *_CAR,

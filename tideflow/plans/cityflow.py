@@ -77,6 +77,11 @@ class CityFlow:
         """Slotted pings with every containing district row attached."""
         return spatial.tag(self.slotted, self.index)
 
+    @cached_property
+    def located(self) -> DataFrame:
+        """Every slotted ping once, with the array ``inside`` of the district rows that contain it."""
+        return spatial.with_districts(self.slotted, self.index, "inside")
+
     def tag_pings(self) -> DataFrame:
         return self.tagged.select(
             *slots.SLOT_COLUMNS, "district_id", "name", "cx", "cy"

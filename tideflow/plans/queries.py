@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideflow.operators import graph, quality, rollups, slots, tracks, trips
+from tideflow.operators import graph, quality, rollups, slots, spatial, tracks, trips
 from tideflow.plans.cityflow import CityFlow
 from tideflow.sinks import fs, writers
 from tideflow.sources import districts as district_src
@@ -115,7 +115,7 @@ def shared_shape_districts(spark: SparkSession, folder: str) -> DataFrame:
 
 def district_overlap_pairs(spark: SparkSession, folder: str) -> DataFrame:
     city = _city(spark, folder)
-    return quality.district_overlap_pairs(quality.position_hits(city.pings, city.index))
+    return quality.district_overlap_pairs(spatial.with_districts(city.pings.select("longitude", "latitude"), city.index, "inside"))
 
 
 # -- slots and tagging ------------------------------------------------------------
@@ -143,12 +143,11 @@ def tag_pings(spark: SparkSession, folder: str) -> DataFrame:
 
 def untagged_ping_share(spark: SparkSession, folder: str) -> DataFrame:
     city = _city(spark, folder)
-    return quality.untagged_share(city.calendar, city.slotted, city.index)
+    return quality.untagged_share(city.calendar, city.located)
 
 
 def car_slot_presence(spark: SparkSession, folder: str) -> DataFrame:
-    city = _city(spark, folder)
-    return quality.car_slot_presence(city.slotted, city.tagged)
+    return quality.car_slot_presence(_city(spark, folder).located)
 
 
 def distinct_cars_per_district(spark: SparkSession, folder: str) -> DataFrame:
@@ -296,13 +295,13 @@ def occupied_od_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def district_dwell_minutes(spark: SparkSession, folder: str) -> DataFrame:
-    city = _city(spark, folder)
-    return trips.district_dwell(city.slotted, city.tagged)
+    return trips.district_dwell(_city(spark, folder).located)
 
 
 def hub_share_by_slot(spark: SparkSession, folder: str) -> DataFrame:
     city = _city(spark, folder)
-    return trips.hub_share(city.od_counts_by_id, city.calendar)
+    # The day's hubs and the shares both read the counts: compute them once.
+    return trips.hub_share(fs.stage(city.od_counts_by_id, "od_counts"), city.calendar)
 
 
 def od_trip_durations(spark: SparkSession, folder: str) -> DataFrame:

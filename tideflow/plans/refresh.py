@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from tideflow.plans.cityflow import CityFlow
 from tideflow.sinks import fs
+from tideflow.streaming import sinks
 
 _SLOT = ["day", "slot"]
 
@@ -71,7 +72,12 @@ def merge_batch(spark: SparkSession, path: str, counts: DataFrame, batch: str) -
     name = F.lit(batch)
     counts, batch_stage = fs.stage_at(counts.select(*_SLOT, "i", "c"), "refresh_batch")
     touched = counts.select(*_SLOT).distinct()
-    existing = read_store_rows(spark, path).join(touched, _SLOT, "left_semi")
+    partitions = touched.collect()  # bounded by the calendar
+    if not partitions:
+        fs.remove(spark, batch_stage)
+        return
+    # The days and slots stand in the filter, so other partitions of the store aren't read.
+    existing = sinks.in_partitions(read_store_rows(spark, path), partitions, _SLOT)
     done = existing.filter(F.array_contains("applied", name)).select(*_SLOT).distinct()
     todo = touched.join(done, _SLOT, "left_anti")
     old = existing.join(todo, _SLOT, "left_semi")
