@@ -48,3 +48,11 @@ def test_an_empty_benchmark_leaves_all_clean(spark):
     items = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.measure(docs, items).where("contaminated or n_hit > 0").count() == 0
     assert decontamination.measure(docs.limit(0), items).count() == 0
+
+
+def test_strings_that_items_and_texts_repeat(spark):
+    same = "one two " * 400
+    items = spark.createDataFrame([("a", same), ("b", "x " + same), ("c", "One, two!"), (None, same)], "item_id string, text string")
+    docs = spark.createDataFrame([(1, same * 3), (2, "two one two"), (3, "two two")], "doc_id long, text string")
+    got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in decontamination.measure(docs, items).collect()}
+    assert got == {1: (2400, 2400, ["a", "b", "c"]), 2: (3, 2, ["c"]), 3: (2, 0, [])}

@@ -5,7 +5,7 @@ items; an item with fewer words is one shorter string.  For each string length
 a shift table tells, from the last three words under the cursor, how many
 positions can hold no string's end and are skipped.  Where the shift is zero, the
 hash of these words selects a bucket of strings, and direct comparison of the
-words confirms an occurrence.  Many cursors move through a batch of texts side by side,
+words confirms an occurrence.  Strings that several places or items share are kept once.  Many cursors move through a batch of texts side by side,
 so each step is one array operation.
 
 The benchmark is cut into blocks of a bounded size.  Each block is sent to
@@ -16,6 +16,7 @@ pass over the documents.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,26 +48,37 @@ def _combined(hashes: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
+def _ending_at(hashes: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
+    """``_combined`` at the places ``ends`` alone."""
+    out = hashes[ends]
+    for k in range(1, n):
+        out = words.mix(out + hashes[ends - k] * np.uint64(2 * k + 1))
+    return out
+
+
 @dataclass
 class TestStrings:
-    """All test strings of one length, as ranges of the benchmark's words."""
+    """The different test strings of one length, as ranges of the benchmark's words."""
 
     length: int
     shifts: np.ndarray
-    suffixes: np.ndarray  # sorted hashes of the last words
-    firsts: np.ndarray  # first word of each string, in the order of suffixes
-    items: np.ndarray  # the item each string comes from, in the same order
+    suffixes: np.ndarray  # sorted hashes of the last words: the buckets
+    wholes: np.ndarray  # sorted hashes of all words of each string
+    firsts: np.ndarray  # first word of each string, in the order of wholes
+    items: list[list[int]]  # the items that hold each string, in the same order
 
     @classmethod
-    def build(cls, hashes: np.ndarray, firsts: np.ndarray, items: np.ndarray, length: int) -> TestStrings:
+    def build(cls, hashes: np.ndarray, strings: dict[bytes, tuple[int, dict[int, None]]], length: int) -> TestStrings:
+        firsts = np.array([first for first, _ in strings.values()], np.int64)
         block = min(_SUFFIX, length)
         ends = _combined(hashes, block)
         shifts = np.full(_SLOTS, length - block + 1, np.int64)
         for at in range(block - 1, length):
             np.minimum.at(shifts, (ends[firsts + at] % np.uint64(_SLOTS)).astype(np.int64), length - 1 - at)
-        suffixes = ends[firsts + length - 1]
-        order = np.argsort(suffixes, kind="stable")
-        return cls(length, shifts, suffixes[order], firsts[order], items[order])
+        wholes = _ending_at(hashes, firsts + length - 1, length)
+        order = np.argsort(wholes, kind="stable")
+        items = [list(own) for _, own in strings.values()]
+        return cls(length, shifts, np.unique(ends[firsts + length - 1]), wholes[order], firsts[order], [items[i] for i in order.tolist()])
 
     def candidates(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Last words under which a string may end, with the number of that string."""
@@ -85,7 +97,11 @@ class TestStrings:
             inside = at < stop
             at, stop = at[inside], stop[inside]
         ends = np.sort(np.concatenate(found))
-        low, high = (np.searchsorted(self.suffixes, suffixes[ends], side) for side in ("left", "right"))
+        bucket = np.minimum(np.searchsorted(self.suffixes, suffixes[ends]), len(self.suffixes) - 1)
+        ends = ends[self.suffixes[bucket] == suffixes[ends]]
+        # Within a bucket only strings whose words all have the same hashes are compared.
+        wholes = _ending_at(hashes, ends, self.length)
+        low, high = (np.searchsorted(self.wholes, wholes, side) for side in ("left", "right"))
         size = high - low
         number = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size) + np.repeat(low, size)
         return np.repeat(ends, size), number
@@ -99,19 +115,19 @@ class Block:
         self.data, self.ids = words.LOWER[data], ids
         self.starts, self.ends, first = words.find_words(self.data, offsets, words.ALPHANUMERIC)
         self.hashes = words.hash_words(self.data, self.starts, self.ends)
-        by_length: dict[int, list[tuple[int, int]]] = {}
+        own = self.data.tobytes()
+        spelled = [own[a:b] for a, b in zip(self.starts.tolist(), self.ends.tolist())]
+        # Equal strings are kept once, with all their items: texts may repeat a string any number of times.
+        by_length: dict[int, dict[bytes, tuple[int, dict[int, None]]]] = {}
         for item, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
-            if b > a:
-                length = min(WINDOW, b - a)
-                by_length.setdefault(length, []).extend((at, item) for at in range(a, b - length + 1))
-        self.strings = [
-            TestStrings.build(self.hashes, *np.array(found, np.int64).reshape(-1, 2).T, length)
-            for length, found in sorted(by_length.items())
-        ]
-
-    def occurrences(self, data, starts, ends, hashes, document) -> list[tuple[int, int, int]]:
-        """Every confirmed (first word, length, item) in the words of a batch."""
-        out = []
+            length = min(WINDOW, b - a)
+            for at in range(a, b - length + 1) if length else ():
+                _, items = by_length.setdefault(length, {}).setdefault(b" ".join(spelled[at : at + length]), (at, {}))
+                items[item] = None
+        self.strings = [TestStrings.build(self.hashes, strings, length) for length, strings in sorted(by_length.items())]
+
+    def occurrences(self, data, starts, ends, hashes, document) -> Iterator[tuple[int, int, list[int]]]:
+        """Every confirmed occurrence in the words of a batch: first word, length, and items not yet named for its document."""
         text, own = data.tobytes(), self.data.tobytes()
         for strings in self.strings:
             length = strings.length
@@ -122,12 +138,13 @@ class Block:
                 first, mine, number = first[same], mine[same], number[same]
                 same = hashes[first + k] == self.hashes[mine + k]
             first, mine, number = first[same], mine[same], number[same]
-            for a, b, item in zip(first.tolist(), mine.tolist(), strings.items[number].tolist()):
+            named = set()
+            for a, b, string, doc in zip(first.tolist(), mine.tolist(), number.tolist(), document[first].tolist()):
                 if all(
                     text[starts[a + k] : ends[a + k]] == own[self.starts[b + k] : self.ends[b + k]] for k in range(length)
                 ):
-                    out.append((a, length, item))
-        return out
+                    yield a, length, [] if (doc, string) in named else strings.items[string]
+                    named.add((doc, string))
 
     def search(self, texts: pa.Array, earlier: pa.Array) -> pa.Array:
         """For each text its number of words, the hit words as [start, end, ...] and the items found."""
@@ -140,11 +157,11 @@ class Block:
             document = np.repeat(np.arange(len(n_words)), n_words)
             edges = np.zeros(len(starts) + 1, np.int64)
             named: dict[int, set[str]] = {}
-            for at, length, item in self.occurrences(data, starts, ends, words.hash_words(data, starts, ends), document):
+            for at, length, own in self.occurrences(data, starts, ends, words.hash_words(data, starts, ends), document):
                 edges[at] += 1
                 edges[at + length] -= 1
-                if self.ids[item] is not None:
-                    named.setdefault(int(document[at]), set()).add(self.ids[item])
+                if own:
+                    named.setdefault(int(document[at]), set()).update(self.ids[i] for i in own if self.ids[i] is not None)
             before = earlier[done : done + len(n_words)]
             for i, found in enumerate(before):
                 if found and found["hits"]:

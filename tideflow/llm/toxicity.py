@@ -28,8 +28,6 @@ from tideflow.sources.tables import read_table
 
 #: Most labelled documents that the model is fitted on.
 MAX_LABELLED = 20_000
-#: Most features with a weight.
-MAX_FEATURES = 8192
 #: Least log-likelihood ratio of a feature's counts in toxic and other texts.
 LEAST_RATIO = 25.0
 #: Occurrences of weighted words from which on a toxic text has the higher grade.
@@ -184,8 +182,6 @@ def fit_grader(labelled: DataFrame) -> Grader | None:
         counts.where(F.col("a") / toxic > 2 * F.col("b") / other)
         .withColumn("ratio", ratio)
         .where(F.col("ratio") >= LEAST_RATIO)
-        .orderBy(F.desc("ratio"), "feature")
-        .limit(MAX_FEATURES)
     )
     features = np.sort(np.array([r["feature"] for r in chosen.select("feature").collect()], np.int64).view(np.uint64))
     counter = Counter(features)
