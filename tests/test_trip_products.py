@@ -1,4 +1,4 @@
-"""Open trip data and travel times against plain computations over the same trips and points."""
+"""Open trip data, travel times and arrival estimates against plain computations over the same trips and points."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from tideflow.operators import open_data, passenger_trips, spatial, tracks, travel_times
+from tideflow.operators import arrivals, open_data, passenger_trips, spatial, tracks, travel_times
 from tideflow.plans import trip_queries
 from tideflow.plans.cityflow import CityFlow
 from tideflow.sources.tables import read_pings
@@ -107,3 +107,42 @@ def test_routes_take_the_quickest_of_many_hops(spark):
     got = {(r.o_id, r.d_id): r.minutes for r in travel_times.quickest_routes(spark.createDataFrame(hops, "o_id int, d_id int, minutes double")).collect()}
     assert got[0, 12] == 12 and got[12, 11] == 14 and got[20, 21] == 2 and len(got) == 13 * 12 + 1
     assert travel_times.quickest_routes(spark.createDataFrame([], "o_id int, d_id int, minutes double")).count() == 0
+
+
+def test_arrival_estimates_learn_from_earlier_days_only(spark, folder, tmp_out):
+    trips = trip_queries.taxi_trips(spark, folder)
+    got = trip_queries.arrival_estimates(spark, folder, out=f"{tmp_out}/models").collect()
+    rows = trips.collect()
+    midnight = lambda t: dt.datetime.combine(t.date(), dt.time())
+    past = {day: [t.minutes for t in rows if t.end_time < day] for day in {midnight(t.start_time) for t in rows}}
+    assert {(r.car_id, r.start_time) for r in got} == {(t.car_id, t.start_time) for t in rows if past[midnight(t.start_time)]}
+    assert len(got) > 500 and all(0 <= r.estimate < math.inf for r in got)
+    plain = sum((np.mean(past[midnight(r.start_time)]) - r.minutes) ** 2 for r in got)
+    assert sum((r.estimate - r.minutes) ** 2 for r in got) < 0.75 * plain
+
+    # Other values of the trips of the last two days, made up here, change no estimate of these days' first.
+    second = sorted(past)[1]
+    late = trips.where(f"end_time >= '{second}'").selectExpr("car_id", "start_time", "end_time + INTERVAL 50 MINUTES AS end_time", "o_x", "o_y", "d_x", "d_y")
+    changed = trips.where(f"end_time < '{second}'").select(*late.columns).union(late)
+    models = arrivals.daily_models(changed)
+    again = {(r.car_id, r.start_time): r.estimate for r in arrivals.estimate(changed, models).where(f"to_date(start_time) = '{second.date()}'").collect()}
+    assert again == {(r.car_id, r.start_time): r.estimate for r in got if midnight(r.start_time) == second} and again
+
+    saved = spark.read.parquet(f"{tmp_out}/models")
+    tomorrow = max(t.end_time for t in rows) + dt.timedelta(days=1)
+    new = spark.createDataFrame([(tomorrow, 121.40, 31.2, 121.45, 31.2)], "start_time timestamp_ntz, o_x double, o_y double, d_x double, d_y double")
+    assert arrivals.estimate(new, saved).first().estimate > 2
+
+
+def test_arrival_models_follow_the_line_of_past_trips(spark):
+    start, rows = dt.datetime(2015, 4, 1, 8), []
+    for i in range(1, 40):  # made-up trips north: 2 minutes and 3 more for each km
+        km = i / 4
+        rows.append((start, start + dt.timedelta(minutes=2 + 3 * km), 121.4, 31.0, 121.4, 31.0 + km / (math.pi * 6371 / 180)))
+    columns = "start_time timestamp_ntz, end_time timestamp_ntz, o_x double, o_y double, d_x double, d_y double"
+    models = arrivals.daily_models(spark.createDataFrame(rows, columns)).collect()
+    assert {m.day for m in models} == {dt.date(2015, 4, 2)} and len(models) == 24
+    assert all((m.at_start, m.per_km) == pytest.approx((2, 3), abs=0.01) for m in models)
+    alone = arrivals.daily_models(spark.createDataFrame(rows[:1], columns)).first()
+    assert (alone.at_start, alone.per_km) == (pytest.approx(2.75), 0)
+    assert arrivals.daily_models(spark.createDataFrame([], columns)).count() == 0
