@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from tideflow.operators import passenger_trips, spatial, tracks
 from tideflow.sinks import fs
 
+#: Rounds in which routes are joined with each other, so that few rounds follow even on large maps.
+DOUBLINGS = 4
+
 
 def passages(points: DataFrame, index: spatial.DistrictIndex) -> DataFrame:
     """``o_id, d_id, minutes, passages``: mean minutes from entering a district to entering the one driven to next, on passenger trips.
@@ -27,26 +30,27 @@ def passages(points: DataFrame, index: spatial.DistrictIndex) -> DataFrame:
 def quickest_routes(hops: DataFrame) -> DataFrame:
     """``o_id, d_id, minutes`` of the quickest chain of hops between all different places that one joins.
 
-    ``hops`` has the same columns, with minutes above 0.  Each round adds a hop to the routes that the round before found or made
-    quicker, until none gets quicker.  There are as many rounds as the longest quickest route has hops, and no more
-    rows than pairs of places.
+    ``hops`` has the same columns, with minutes above 0.  The first ``DOUBLINGS`` rounds join routes with each other, which doubles
+    their hops.  Further rounds add the routes that the last of these joined to those that the round before found or made quicker,
+    until none gets quicker.  No round holds more rows than there are pairs of places and ways to go on from them.
     """
     spark = hops.sparkSession
-    hops, hops_folder = fs.stage_at(hops.select("o_id", "d_id", "minutes").where("o_id <> d_id"), "hops")
-    steps = hops.select(F.col("o_id").alias("via"), F.col("d_id").alias("to"), F.col("minutes").alias("more"))
-    routes, folder = hops.withColumn("quicker", F.lit(True)), hops_folder
+    routes, folder = fs.stage_at(hops.select("o_id", "d_id", "minutes", F.lit(True).alias("quicker")).where("o_id <> d_id"), "hops")
+    folders = [folder]
     while True:
+        if len(folders) <= DOUBLINGS:
+            steps = routes.select(F.col("o_id").alias("via"), F.col("d_id").alias("to"), F.col("minutes").alias("more"))
         longer = routes.where("quicker").join(steps, F.col("d_id") == F.col("via")).where("o_id <> to")
         longer = longer.select("o_id", F.col("to").alias("d_id"), (F.col("minutes") + F.col("more")).alias("new"))
         known = routes.select("o_id", "d_id", F.col("minutes").alias("old"))
         best = known.unionByName(longer, allowMissingColumns=True).groupBy("o_id", "d_id").agg(F.min("old").alias("old"), F.min("new").alias("new"))
-        quicker = F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("new") < F.col("old")))
-        routes, new_folder = fs.stage_at(best.select("o_id", "d_id", F.least("old", "new").alias("minutes"), quicker.alias("quicker")), "routes")
-        if folder != hops_folder:
-            fs.remove(spark, folder)
-        folder = new_folder
+        # The same hops added in another order may differ in the last digit.
+        quicker = F.col("new").isNotNull() & (F.col("old").isNull() | (F.col("new") < F.col("old") * (1 - 1e-12)))
+        routes, folder = fs.stage_at(best.select("o_id", "d_id", F.least("old", "new").alias("minutes"), quicker.alias("quicker")), "routes")
+        folders.append(folder)
         if routes.where("quicker").isEmpty():
-            fs.remove(spark, hops_folder)
+            for done in folders[:-1]:
+                fs.remove(spark, done)
             return routes.drop("quicker")
 
 
