@@ -4,11 +4,14 @@ Pings arrive as a file stream.  Each job keeps the running aggregate in
 Spark's state store (exactly-once through the query checkpoint) with output
 mode ``update``, so every micro-batch emits the new absolute values of the
 keys it changed; ``foreachBatch`` upserts those into a parquet result table
-partitioned by (day, slot).  No watermark is set: late pings (hours, even days
+partitioned by day.  No watermark is set: late pings (hours, even days
 late) must still count, so state is kept for every key seen.  The state is
-per (day, slot, district or cell), bounded by the map and the calendar; the
-origin-destination stream keeps per-taxi state, which the state store spills
-to disk (RocksDB provider recommended on a cluster).
+per (day, slot, district or cell), bounded by the map and the calendar.  The
+origin-destination stream needs rows per taxi; as earliest and latest times can be
+merged twice without harm, it keeps them in a table instead of the state store.
+
+A stream plans its batches without adaptive execution.  So each batch is written
+once, and the session that started the stream merges it into the result table.
 
 The district index (cells with polygon edges) is static and joined to the
 stream by broadcast, exactly as in the batch products.
@@ -32,19 +35,26 @@ from tideflow.streaming import sinks
 
 _SLOT = ["day", "slot"]
 
-# Result tables are partitioned by (day, slot); they are always read with their
-# declared schema, since partition discovery would read slot '005' as the number 5.
-SLOT_COUNTS_SCHEMA = "c double, day date, slot string"
-DISTRICT_COUNTS_SCHEMA = "i string, c double, day date, slot string"
-GRID_COUNTS_SCHEMA = "xmin double, ymin double, xmax double, ymax double, c double, day date, slot string"
+#: Waiting files are taken in batches of about this size, so the number of batches doesn't depend on the number of files.
+BATCH_BYTES = 256 * 1024 * 1024
+
+# Tables of counts are partitioned by day: a day's counts are few, and a batch then writes few files.
+# Flows are partitioned by (day, slot); they are always read with their declared
+# schema, since partition discovery would read slot '005' as the number 5.
+_DAY = ["day"]
+SLOT_COUNTS_SCHEMA = "slot string, c double, day date"
+DISTRICT_COUNTS_SCHEMA = "slot string, i string, c double, day date"
+GRID_COUNTS_SCHEMA = "slot string, xmin double, ymin double, xmax double, ymax double, c double, day date"
 FLOW_SCHEMA = "x double, y double, i double, j double, c double, _marker boolean, day date, slot string"
 
 
 def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet file stream over a folder, or over a single file."""
+    """Parquet file stream over a folder, or over a single file, in batches of so many files or of ``BATCH_BYTES``."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if fs.exists(spark, path) and not _is_dir(spark, path):
         # A one-file source: a glob that matches exactly that file.
         path = path[:-1] + "[" + path[-1] + "]"
@@ -113,7 +123,7 @@ def district_counts_stream(pings: DataFrame, districts: DataFrame, out: str, che
             .agg(F.sum("n").cast("double").alias("c"))
             .select(*_SLOT, "i", "c")
         )
-        sinks.upsert_partitions(by_id, out, [*_SLOT, "i"])
+        sinks.upsert_partitions(by_id, out, [*_SLOT, "i"], _DAY, spark=pings.sparkSession)
 
     return _run(per_id.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, once)
 
@@ -186,7 +196,7 @@ def read_flow_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_result(spark: SparkSession, path: str, schema: str, columns: list[str]) -> DataFrame:
-    """A (day, slot)-partitioned result table with its declared schema."""
+    """A result table with its declared schema."""
     return sinks.read_table(spark, path, schema).select(*columns)
 
 
@@ -256,7 +266,7 @@ def _work(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def _ping_source(spark: SparkSession, folder: str) -> DataFrame:
-    return file_stream(spark, table_path(folder, "gps_pings"), PING_SCHEMA, max_files_per_trigger=1)
+    return file_stream(spark, table_path(folder, "gps_pings"), PING_SCHEMA)
 
 
 def stream_slot_tagged_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -300,6 +310,6 @@ def stream_ping_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_feed_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     out, ck = _work(spark, "stream_feed_cleaning")
-    source = file_stream(spark, table_path(folder, "ping_lines"), LINE_SCHEMA, max_files_per_trigger=1)
+    source = file_stream(spark, table_path(folder, "ping_lines"), LINE_SCHEMA)
     feed_cleaning_stream(source, out, ck)
     return sinks.read_table(spark, f"{out}/lines", LINE_SCHEMA).select(*LINE_SCHEMA.names)

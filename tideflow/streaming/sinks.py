@@ -1,6 +1,6 @@
 """Idempotent micro-batch sinks for Structured Streaming.
 
-Parquet tables have no MERGE, so an upsert rewrites only the (day, slot)
+Parquet tables have no MERGE, so an upsert rewrites only the
 partitions a micro-batch touches: existing rows of those partitions whose key
 is not in the batch, plus the batch rows, are staged once in the shared
 checkpoint folder (the partitions are read and then overwritten) and written
@@ -12,7 +12,7 @@ the query checkpoint every input row is counted exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideflow.sinks import fs
@@ -43,26 +43,27 @@ def in_partitions(table: DataFrame, touched: list, partitions=PARTITIONS) -> Dat
     return table
 
 
-def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partitions=PARTITIONS) -> None:
+def overwrite_partitions(rows: DataFrame, path: str, partitions=PARTITIONS) -> None:
+    """Write ``rows`` in place of the partitions they fall in; all others stay."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
+
+
+def upsert_partitions(batch: DataFrame, path: str, keys: list[str], partitions=PARTITIONS, spark: SparkSession | None = None) -> None:
     """Insert or replace ``batch`` rows in the parquet table at ``path`` by ``keys``.
 
     Only the partitions present in the batch are read and rewritten; their list
     is bounded by the calendar.  Key columns may be NULL; NULL keys match NULL
-    keys.  The batch is written once first, so a stateful step behind it runs once.
+    keys.  The batch is written once first, so a stateful step behind it runs once;
+    the session ``spark`` (by default the batch's own) does the rest.
     """
-    spark = batch.sparkSession
-    batch, batch_stage = fs.stage_at(batch, "upsert_batch")
+    spark = spark or batch.sparkSession
+    batch, batch_stage = fs.stage_at(batch, "upsert_batch", reader=spark)
     touched = batch.select(*partitions).distinct().collect()
     if touched:
         in_touched = in_partitions(read_table(spark, path, batch.schema), touched, partitions)
         kept = in_touched.join(batch.select(*keys), _null_safe_keys(in_touched, batch, keys), "left_anti")
-        merged, stage = fs.stage_at(kept.unionByName(batch), "upsert_stage")
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partitions)
-            .parquet(path)
-        )
+        merged, stage = fs.stage_at(kept.unionByName(batch).hint("rebalance", *partitions), "upsert_stage")
+        overwrite_partitions(merged, path, partitions)
         fs.remove(spark, stage)
     fs.remove(spark, batch_stage)
 
@@ -79,13 +80,9 @@ def replace_partitions(rows: DataFrame, touched: DataFrame, path: str, partition
         *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in data_cols],
         F.lit(True).alias("_marker"),
     )
-    out, stage = fs.stage_at(rows.withColumn("_marker", F.lit(False)).unionByName(markers), "replace_stage")
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions)
-        .parquet(path)
-    )
+    marked = rows.withColumn("_marker", F.lit(False)).unionByName(markers)
+    out, stage = fs.stage_at(marked.hint("rebalance", *partitions), "replace_stage")
+    overwrite_partitions(out, path, partitions)
     fs.remove(out.sparkSession, stage)
 
 
