@@ -96,7 +96,7 @@ def slot_counts_stream(pings: DataFrame, districts: DataFrame, out: str, checkpo
     counts = _tagged_stream(pings, districts).groupBy(*_SLOT).agg(F.count(F.lit(1)).cast("double").alias("c"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert_partitions(batch, out, _SLOT)
+        sinks.upsert_partitions(batch, out, _SLOT, _DAY, spark=pings.sparkSession)
 
     return _run(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, once)
 
