@@ -146,7 +146,7 @@ def grid_counts_stream(pings: DataFrame, districts: DataFrame, out: str, checkpo
             ((F.col("gy") + 1) * F.lit(size)).alias("ymax"),
             "c",
         )
-        sinks.upsert_partitions(cells, out, [*_SLOT, "xmin", "ymin"])
+        sinks.upsert_partitions(cells, out, [*_SLOT, "xmin", "ymin"], _DAY, spark=pings.sparkSession)
 
     return _run(counted.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, once)
 
