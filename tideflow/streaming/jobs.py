@@ -221,8 +221,11 @@ def fleet_positions_stream(pings: DataFrame, districts: DataFrame, out: str, che
     state = quality.usable(pings).groupBy("car_id").agg(latest.alias("p"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        located = spatial.with_districts(batch.select("car_id", "p.*"), index, "inside").withColumn("district_id", spatial.smallest_id("inside"))
+        spark = pings.sparkSession
+        batch, stage = fs.stage_at(batch.select("car_id", "p.*"), "fleet_batch", reader=spark)
+        located = spatial.with_districts(batch, index, "inside").withColumn("district_id", spatial.smallest_id("inside"))
         part = F.pmod(F.xxhash64("car_id"), F.lit(FLEET_PARTS)).cast("int")
+        fs.remove(spark, stage)
         sinks.upsert_partitions(located.select(*FLEET_COLUMNS, part.alias("part")), out, ["car_id"], ["part"])
 
     return _run(state.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, once)
