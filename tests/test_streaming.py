@@ -99,3 +99,30 @@ def test_a_stream_without_bad_pings_returns_no_rows(spark, data_dir, tmp_out):
     good = quality.usable(read_pings(spark, os.path.join(data_dir, "sf0.001")))
     good.write.parquet(os.path.join(tmp_out, "gps_pings.parquet"))
     assert jobs.stream_ping_quarantine(spark, tmp_out).count() == 0
+
+
+def test_the_number_of_batches_follows_the_size_of_files_not_their_number(spark, data_dir, tmp_out, monkeypatch):
+    path = os.path.join(tmp_out, "gps_pings.parquet")
+    read_pings(spark, os.path.join(data_dir, "sf0.001")).repartition(9).write.parquet(path)
+
+    def batches(name):
+        taken = []
+        stream = jobs._ping_source(spark, tmp_out)
+        jobs._run(stream.writeStream.foreachBatch(lambda batch, _: taken.append(batch.count())), os.path.join(tmp_out, name))
+        return taken
+
+    assert len(batches("_all")) == 1
+    largest = max(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path) if f.endswith(".parquet"))
+    monkeypatch.setattr(jobs, "BATCH_BYTES", 3 * largest)
+    assert 3 <= len(batches("_some")) <= 5
+
+
+def test_a_replayed_batch_leaves_the_flows_as_they_were(spark, data_dir, tmp_out):
+    folder = os.path.join(data_dir, "sf0.001")
+    out, ck = os.path.join(tmp_out, "flow"), os.path.join(tmp_out, "_ck")
+    run = lambda: jobs.od_flow_stream(jobs._ping_source(spark, folder), read_districts(spark, folder), out, ck)
+    run()
+    for name in os.listdir(os.path.join(ck, "commits")):
+        os.remove(os.path.join(ck, "commits", name))
+    run()
+    assert _same(jobs.read_flow_table(spark, out), CityFlow.from_folder(spark, folder).od_flow)

@@ -157,33 +157,32 @@ def grid_counts_stream(pings: DataFrame, districts: DataFrame, out: str, checkpo
 def od_flow_stream(pings: DataFrame, districts: DataFrame, out: str, checkpoint: str, once: bool = True):
     """Positive net OD flows per slot, revised as pings arrive.
 
-    State: earliest and latest second per (day, slot, car, district, centre).
-    Each batch upserts the changed rows into an endpoint table (``out`` +
-    ``_endpoints``), recomputes the flows of the slots it touched from that
-    table, and replaces those slots' partitions of the flow table.
+    State: earliest and latest second per (day, slot, car, district, centre), in
+    the endpoint table ``out`` + ``_endpoints``.  Each batch merges its own into
+    the slots it touches, recomputes their flows and replaces their partitions of
+    the flow table.  Merging a batch again changes nothing, so a replay is harmless.
     """
+    spark = pings.sparkSession
     endpoints_path = out.rstrip("/") + "_endpoints"
     keys = [*_SLOT, "car_id", "district_id", "cx", "cy"]
-    extremes = (
-        _tagged_stream(pings, districts)
-        .filter(F.col("car_id").isNotNull())
-        .select(*keys, times.epoch_second(F.col("receive_time")).alias("sec"))
-        .groupBy(*keys)
-        .agg(F.min("sec").alias("first_sec"), F.max("sec").alias("last_sec"))
-    )
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch, stage = fs.stage_at(batch, "endpoint_batch")
-        sinks.upsert_partitions(batch, endpoints_path, keys)
-        touched = batch.select(*_SLOT).distinct()
-        stored = sinks.in_partitions(sinks.read_table(spark, endpoints_path, batch.schema), touched.collect())
-        tagged_like = stored.select(*keys, "first_sec", "last_sec")
-        flow = flows.od_flow(flows.od_net(flows.od_counts(_pairs_from_extremes(tagged_like))))
-        sinks.replace_partitions(flow.select(*_SLOT, "x", "y", "i", "j", "c"), touched, out)
+    second = times.epoch_second(F.col("receive_time"))
+    tagged = _tagged_stream(pings, districts).filter(F.col("car_id").isNotNull())
+    seen = tagged.select(*keys, second.alias("first_sec"), second.alias("last_sec"))
+    extremes = lambda rows: rows.groupBy(*keys).agg(F.min("first_sec").alias("first_sec"), F.max("last_sec").alias("last_sec"))
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        batch, stage = fs.stage_at(extremes(batch), "endpoint_batch", reader=spark)
+        touched = batch.select(*_SLOT).distinct().collect()
+        if touched:
+            stored = sinks.in_partitions(sinks.read_table(spark, endpoints_path, batch.schema), touched)
+            merged, merged_stage = fs.stage_at(extremes(stored.unionByName(batch)).hint("rebalance", *_SLOT), "endpoints")
+            sinks.overwrite_partitions(merged, endpoints_path)
+            flow = flows.od_flow(flows.od_net(flows.od_counts(_pairs_from_extremes(merged))))
+            sinks.replace_partitions(flow.select(*_SLOT, "x", "y", "i", "j", "c"), merged.select(*_SLOT).distinct(), out)
+            fs.remove(spark, merged_stage)
         fs.remove(spark, stage)
 
-    return _run(extremes.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, once)
+    return _run(seen.writeStream.foreachBatch(merge), checkpoint, once)
 
 
 def _pairs_from_extremes(extremes: DataFrame) -> DataFrame:
@@ -225,8 +224,8 @@ def fleet_positions_stream(pings: DataFrame, districts: DataFrame, out: str, che
         batch, stage = fs.stage_at(batch.select("car_id", "p.*"), "fleet_batch", reader=spark)
         located = spatial.with_districts(batch, index, "inside").withColumn("district_id", spatial.smallest_id("inside"))
         part = F.pmod(F.xxhash64("car_id"), F.lit(FLEET_PARTS)).cast("int")
-        fs.remove(spark, stage)
         sinks.upsert_partitions(located.select(*FLEET_COLUMNS, part.alias("part")), out, ["car_id"], ["part"])
+        fs.remove(spark, stage)
 
     return _run(state.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, once)
 
