@@ -83,3 +83,13 @@ def test_a_long_track_is_cut_into_pieces(spark):
     assert len(kept) == len(set(kept)) < 1500
     check_line(whole, set(kept), 7)
     assert simplify.simplified_tracks(df.limit(0)).count() == 0
+
+
+def test_lines_simplified_together_keep_what_each_keeps_alone():
+    random = np.random.default_rng(5)
+    sizes = [1, 2, 3, 400, 1, 1000, 50]
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    x, y = 114 + np.cumsum(random.normal(0, 2e-4, bounds[-1])), 22.5 + np.cumsum(random.normal(0, 2e-4, bounds[-1]))
+    together = simplify.kept_points(x, y, bounds)
+    alone = [a + simplify.kept_points(x[a:b], y[a:b], np.array([0, b - a])) for a, b in zip(bounds[:-1], bounds[1:])]
+    assert together.tolist() == np.concatenate(alone).tolist() and len(sizes) < len(together) < len(x)

@@ -19,34 +19,55 @@ PIECE = 1000
 _COLUMNS = ["car_id", "receive_time", "track_start", "longitude", "latitude"]
 
 
-def _off(x: np.ndarray, y: np.ndarray, a: int, b: int) -> np.ndarray:
-    """Distance of the points between ``a`` and ``b`` from the segment that joins these two."""
-    return distances(x[a + 1 : b], y[a + 1 : b], np.array([[x[a], y[a], x[b], y[b]]]))[:, 0]
-
-
-def kept_points(x: np.ndarray, y: np.ndarray, tolerance: float = TOLERANCE_KM) -> np.ndarray:
-    """Places of the points to keep: the ends, and no other that could be dropped alone.
-
-    The line is split at the point that is furthest off until all are close enough.  Later splits can make earlier
-    ones needless, so points are then dropped as long as the line stays close.
+def _farthest(x: np.ndarray, y: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each segment that joins points ``a`` and ``b``: how far off the points between them are at most, and the first so far off."""
+    sizes = b - a - 1
+    begins = np.cumsum(sizes) - sizes
+    points = np.arange(sizes.sum()) + np.repeat(a + 1 - begins, sizes)
+    segments = np.repeat(np.stack([x[a], y[a], x[b], y[b]], axis=1), sizes, axis=0)
+    off = distances(x[points], y[points], segments[:, :, None])[:, 0]
+    most = np.maximum.reduceat(off, begins)
+    as_far = np.flatnonzero(off == np.repeat(most, sizes))
+    return most, points[as_far[np.searchsorted(as_far, begins)]]
+
+
+def kept_points(x: np.ndarray, y: np.ndarray, bounds: np.ndarray, tolerance: float = TOLERANCE_KM) -> np.ndarray:
+    """Which points to keep of the lines that begin at ``bounds``: the ends, and no other that could be dropped alone.
+
+    Each line is split at the point that is furthest off until all are close enough.  Later splits can make earlier
+    ones needless, so points are then dropped as long as the line stays close.  All lines are worked on together.
     """
-    kept, todo = {0, len(x) - 1}, [(0, len(x) - 1)]
-    while todo:
-        a, b = todo.pop()
-        if b - a > 1 and (off := _off(x, y, a, b)).max() > tolerance:
-            middle = a + 1 + int(off.argmax())
-            kept.add(middle)
-            todo += [(a, middle), (middle, b)]
-    own, changed = sorted(kept), True
-    while changed:
-        changed, at = False, 1
-        while at < len(own) - 1:
-            if _off(x, y, own[at - 1], own[at + 1]).max() <= tolerance:
-                del own[at]
-                changed = True
-            else:
-                at += 1
-    return np.array(own)
+    ends = np.zeros(len(x), bool)
+    ends[bounds[:-1]] = ends[bounds[1:] - 1] = True
+    kept, a, b = ends.copy(), bounds[:-1], bounds[1:] - 1
+    while (wide := b - a > 1).any():
+        a, b = a[wide], b[wide]
+        most, middle = _farthest(x, y, a, b)
+        a, b, middle = (v[most > tolerance] for v in (a, b, middle))
+        kept[middle] = True
+        a, b = np.concatenate([a, middle]), np.concatenate([middle, b])
+
+    asked = np.flatnonzero(kept & ~ends)
+    while len(asked):
+        own = np.flatnonzero(kept)
+        at = np.searchsorted(own, asked)
+        needless = at[_farthest(x, y, own[at - 1], own[at + 1])[0] <= tolerance]
+        done, changed = -1, []
+        for i in needless.tolist():
+            if i <= done:
+                continue
+            # Without this point the next one may be needless too.
+            before, done = own[i - 1], i
+            while True:
+                kept[own[done]] = False
+                done += 1
+                if ends[own[done]] or _farthest(x, y, own[i - 1 : i], own[done + 1 : done + 2])[0][0] > tolerance:
+                    break
+            changed += [before, own[done]]
+        # Only points with a new neighbour can have become needless.
+        asked = np.unique(np.array(changed, np.int64))
+        asked = asked[kept[asked] & ~ends[asked]]
+    return np.flatnonzero(kept)
 
 
 def _simplified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,9 +81,11 @@ def _simplified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def simplify(table: pa.Table, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
         x, y, piece = (table.column(c).to_numpy() for c in ("longitude", "latitude", "piece"))
-        rows = [a + kept_points(x[a:b], y[a:b])[int(piece[a] > 0) :] for a, b in zip(bounds[:-1], bounds[1:])]
-        if rows:
-            yield from table.select(_COLUMNS).take(np.concatenate(rows)).to_batches()
+        if len(bounds) > 1:
+            # The piece before has the first point too.
+            shared = bounds[:-1][piece[bounds[:-1]] > 0]
+            rows = np.setdiff1d(kept_points(x[: bounds[-1]], y[: bounds[-1]], bounds), shared)
+            yield from table.select(_COLUMNS).take(rows).to_batches()
 
     waiting = None
     for batch in batches:
